@@ -1,4 +1,4 @@
-"""Lets `python -m jobtide` and spark-submit start the command line."""
+"""Lets `python -m jobtide` start the command line."""
 
 import sys
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.functions.evaluation import evaluated_once
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -18,9 +20,7 @@ def with_json_object(rows: DataFrame, name: str, text: Column, data_type: str) -
     # from_json stops after the first value. Inside a wrapper, trailing text is an error too.
     wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
     schema = f"values array<{data_type}>, closed boolean, troubled string"
-    # Filters are not pushed through a generator, so the text is parsed once however often the
-    # result is tested.
-    parsed = rows.withColumn(name, F.explode(F.array(F.from_json(wrapped, schema, _STRICT))))
+    parsed = rows.withColumn(name, evaluated_once(F.from_json(wrapped, schema, _STRICT)))
 
     wrapper = F.col(name)
     well_formed = wrapper["troubled"].isNull() | F.try_parse_json(text).isNotNull()

@@ -22,7 +22,8 @@ def classify_roles(training: DataFrame, postings: DataFrame, iterations: int = 1
     A multinomial logistic regression sees only title and description. Copies of an advert count
     once per role in training. Without training postings there are no rows.
     """
-    examples = materialize(training.select(*_BUCKETS, "search_role").distinct())
+    texts = training.select(*_BUCKETS, "search_role").distinct()
+    examples = materialize(_with_features(texts).select("search_role", "features"))
     found = collect_bounded(examples.select("search_role").distinct(), "roles", _MOST_ROLES)
     roles = sorted(row.search_role for row in found)
     role_list = F.lit(roles).cast("array<string>")
@@ -34,7 +35,7 @@ def classify_roles(training: DataFrame, postings: DataFrame, iterations: int = 1
         learner = LogisticRegression(
             family="multinomial", maxIter=iterations, regParam=1e-3, standardization=False
         )
-        model = learner.fit(_with_features(examples).withColumn("label", label))
+        model = learner.fit(examples.withColumn("label", label))
         predicted = model.transform(_with_features(postings))
         scored = predicted.withColumn("chances", vector_to_array("probability"))
 

@@ -71,8 +71,9 @@ def build_index(postings: DataFrame, vocabulary: int = 1024, dimensions: int = 6
         return MeaningIndex(groups, [], np.empty((0, 0)))
 
     vectors = with_unit_vectors(groups, weights).select("features")
-    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors))
-    axes = matrix.computeSVD(min(dimensions, len(weights))).V.toArray()
+    product = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeGramianMatrix()
+    strengths, axes = np.linalg.eigh(product.toArray())
+    axes = axes[:, strengths > 1e-9][:, -dimensions:]
     return MeaningIndex(groups, list(weights), axes * np.array(list(weights.values()))[:, None])
 
 

@@ -11,6 +11,7 @@ from jobtide.functions.dates import week_start
 from jobtide.learning.vectors import group_terms, with_unit_vectors
 from jobtide.operators.groups import GROUP
 from jobtide.operators.scale import lookup_join
+from jobtide.operators.sightings import sightings_of
 from jobtide.schemas import POSTING_KEY
 from jobtide.sources.scratch import materialize
 from jobtide.sources.tables import literal_table
@@ -48,14 +49,9 @@ def assign_topics(fingerprinted: DataFrame, topics: int = 8, vocabulary: int = 6
 def topic_demand(observations: DataFrame, groups: DataFrame, topics: DataFrame) -> DataFrame:
     """Distinct postings and opportunities per week, observed role and topic."""
     key = ["week_start", "search_role"]
-    seen = observations.withColumn("week_start", week_start("extract_date"))
-    per_group = (
-        seen.join(groups, POSTING_KEY)
-        .select(*POSTING_KEY, seen["search_role"], "week_start", GROUP)
-        .distinct()
-        .groupBy(*key, GROUP)
-        .count()
-    )
+    weekly = [week_start("extract_date").alias("week_start"), "search_role"]
+    seen = sightings_of(groups.select(*POSTING_KEY, GROUP), observations, per=weekly)
+    per_group = seen.groupBy(*key, GROUP).count()
     return (
         per_group.join(topics, GROUP)
         .groupBy(*key, "topic_no", "topic")

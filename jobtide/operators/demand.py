@@ -11,21 +11,22 @@ from pyspark.sql import functions as F
 from jobtide.functions.keys import digest_key
 from jobtide.functions.numbers import ratio_half_up
 from jobtide.operators.groups import GROUP
-from jobtide.schemas import OBSERVATION_KEY, POSTING_KEY, RUN, SEGMENT
+from jobtide.operators.sightings import sightings_of
+from jobtide.schemas import ARCHIVE_FILE, BY_POSTING, OBSERVATION_KEY, POSTING_KEY, RUN, SEGMENT
 
 SEGMENT_SKILL = ["source", *SEGMENT, "skill"]
 
 
 def grouped_sightings(observations: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each observation with its posting's group, which is null for an uncatalogued posting."""
-    sightings = observations.select(OBSERVATION_KEY)
-    return sightings.join(groups.select(*POSTING_KEY, GROUP), POSTING_KEY, "left")
+    """Each distinct sighting with its posting's group, which is null if it is uncatalogued."""
+    return sightings_of(groups.select(*POSTING_KEY, GROUP), observations, keep_uncatalogued=True)
 
 
 def role_demand_daily(observations: DataFrame, groups: DataFrame) -> DataFrame:
     """Distinct postings and distinct groups per source, date and observed segment."""
-    counts = grouped_sightings(observations, groups).groupBy(RUN).agg(
-        F.count_distinct("job_id").alias("observed_posting_count"),
+    runs = grouped_sightings(observations, groups).groupBy(RUN)
+    counts = runs.agg(
+        F.count("*").alias("observed_posting_count"),
         F.count_distinct(GROUP).alias("deduped_posting_group_count"),
     )
     return counts.select(digest_key(*RUN).alias("role_demand_daily_id"), "*")
@@ -34,10 +35,10 @@ def role_demand_daily(observations: DataFrame, groups: DataFrame) -> DataFrame:
 def skill_lists(tags: DataFrame) -> DataFrame:
     """One row per tagged posting, with its group and its tags as the sorted array `skills`.
 
-    Joining observations to these lists shuffles one row per sighting, where joining them to the
-    tags would shuffle one per sighting and skill. The dictionary bounds the length of a list.
+    Joining observations to these lists gives one row per sighting, where joining them to the tags
+    would give one per sighting and skill. The dictionary bounds the length of a list.
     """
-    return tags.groupBy(POSTING_KEY).agg(
+    return tags.groupBy(BY_POSTING).agg(
         F.min(GROUP).alias(GROUP),
         F.sort_array(F.collect_set(F.struct("skill", "category"))).alias("skills"),
     )
@@ -52,14 +53,15 @@ def skill_demand_daily(
     has the greatest value among the observations counted in the row.
     """
     carried = [F.max(name).alias(name) for name in greatest]
-    sightings = observations.select(*OBSERVATION_KEY, *greatest).join(lists, POSTING_KEY)
-    once = sightings.groupBy(*OBSERVATION_KEY, GROUP, "skills").agg(F.count("*"), *carried)
-    adverts = once.groupBy(*RUN, GROUP, "skills").agg(F.count("*").alias("postings"), *carried)
+    if carried:
+        observations = observations.groupBy(OBSERVATION_KEY).agg(*carried)
+    sightings = sightings_of(lists, observations, per=[*ARCHIVE_FILE, *greatest])
+    adverts = sightings.groupBy(GROUP, *RUN, "skills").agg(F.count("*").alias("postings"), *carried)
 
     # A group nearly always has one list. It can have a few, as a wildcard may match punctuation
     # at the very end of a text; the group then counts with the first list that has the skill.
     earlier = (
-        Window.partitionBy(*RUN, GROUP).orderBy("skills").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(GROUP, *RUN).orderBy("skills").rowsBetween(Window.unboundedPreceding, -1)
     )
     mentions = adverts.withColumn("counted", F.flatten(F.collect_list("skills.skill").over(earlier)))
     first_in_group = ~F.array_contains("counted", F.col("skill"))

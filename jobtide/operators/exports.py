@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from jobtide.functions.keys import any_null
 from jobtide.operators.scale import lookup_join
 from jobtide.schemas import OBSERVATION_KEY, POSTING_KEY
-from jobtide.sources.scratch import materialize
 
 REQUIRED_IN_POSTINGS = [*OBSERVATION_KEY, "raw_json", "loaded_at"]
 REQUIRED_IN_OBSERVATIONS = [*OBSERVATION_KEY, "observed_at"]
@@ -35,19 +34,19 @@ def judge_observations(exported: DataFrame, catalog: DataFrame) -> DataFrame:
     return flagged.withColumn("reason", reason.when(F.col("orphan"), "orphan")).drop("orphan")
 
 
-def merge_outcomes(judged: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
-    """What a merge into `stored` does with each exported id, and how many rows carry that id.
+def merge_outcomes(judged: DataFrame, inserted: DataFrame, key: list[str]) -> DataFrame:
+    """What a merge did with each exported id, and how many rows carry that id.
 
-    The outcome is the row's reason if it has one. Otherwise it is already_present if the key is
-    stored, inserted for the smallest valid id of a key, and superseded for the others.
+    The outcome is the row's reason if it has one. Otherwise it is inserted, superseded if another
+    id was inserted for its key, or already_present if none was.
     """
-    ids = materialize(judged.groupBy("id", *key, "reason").agg(F.count("*").alias("row_count")))
-    winners = ids.where(F.col("reason").isNull()).groupBy(key).agg(F.min("id").alias("winner"))
+    winners = inserted.select(*key, F.col("id").alias("winner"))
     outcome = F.coalesce(
         "reason",
         F.when(F.col("winner").isNull(), "already_present")
         .when(F.col("winner") == F.col("id"), "inserted")
         .otherwise("superseded"),
     )
-    compared = lookup_join(ids, winners.join(stored, key, "left_anti"), key, spread_by=["id"])
+    ids = judged.groupBy("id", *key, "reason").agg(F.count("*").alias("row_count"))
+    compared = lookup_join(ids, winners, key, spread_by=["id"])
     return compared.select("id", *key, "row_count", outcome.alias("outcome"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.keys import digest_key
 from jobtide.operators.groups import GROUP
-from jobtide.schemas import POSTING_KEY, SEGMENT
+from jobtide.schemas import BY_POSTING, POSTING_KEY, SEGMENT
 
 SUMMARY = """
     source string, job_id string, dates array<date>,
@@ -26,14 +26,14 @@ def summarize_sightings(observations: DataFrame, *measures: Column) -> DataFrame
         (-F.unix_micros("observed_at")).alias("time_rank"),
         *SEGMENT,
     )
-    return observations.groupBy(POSTING_KEY).agg(
+    return observations.groupBy(BY_POSTING).agg(
         F.collect_set("extract_date").alias("dates"), F.min(recency).alias("latest"), *measures
     )
 
 
 def merge_summaries(summaries: DataFrame, *measures: Column) -> DataFrame:
     """Make one summary of the few that each posting has."""
-    return summaries.groupBy(POSTING_KEY).agg(
+    return summaries.groupBy(BY_POSTING).agg(
         F.array_distinct(F.flatten(F.collect_list("dates"))).alias("dates"),
         F.min("latest").alias("latest"),
         *measures,
@@ -58,7 +58,7 @@ def latest_postings(observations: DataFrame, grouped_postings: DataFrame) -> Dat
     `country` is where the posting was first seen, `search_country` where it was last seen.
     """
     seen = lifetimes(summarize_sightings(observations))
-    return seen.join(grouped_postings.drop(*SEGMENT), POSTING_KEY).select(
+    return seen.join(grouped_postings.drop(*SEGMENT), BY_POSTING).select(
         digest_key(*POSTING_KEY).alias("latest_posting_id"),
         *POSTING_KEY,
         GROUP,

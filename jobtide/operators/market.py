@@ -7,6 +7,7 @@ from jobtide.functions.dates import week_start
 from jobtide.functions.text import normalize
 from jobtide.operators.groups import GROUP
 from jobtide.operators.scale import lookup_join
+from jobtide.operators.sightings import sightings_of
 from jobtide.operators.skills import group_skills
 from jobtide.schemas import POSTING_KEY, SEGMENT
 from jobtide.sources.scratch import materialize
@@ -21,7 +22,7 @@ def weekly_market(observations: DataFrame, marked_tags: DataFrame) -> DataFrame:
     """
     weekday = F.expr("shiftleft(1, weekday(extract_date))")
     postings = (
-        observations.join(_groups_of(marked_tags), POSTING_KEY)
+        sightings_of(_groups_of(marked_tags), observations)
         .groupBy(*POSTING_KEY, GROUP, week_start("extract_date").alias("week_start"), *SEGMENT)
         .agg(F.bit_or(weekday).alias("weekdays"))
     )
@@ -59,7 +60,7 @@ def weekly_market(observations: DataFrame, marked_tags: DataFrame) -> DataFrame:
 def location_demand(observations: DataFrame, groups: DataFrame) -> DataFrame:
     """Per segment and place: postings, opportunities, and those shared among their places."""
     places = groups.select(*POSTING_KEY, GROUP, normalize("location").alias("location_key"))
-    seen = observations.select(*POSTING_KEY, *SEGMENT).distinct().join(places, POSTING_KEY)
+    seen = sightings_of(places, observations, per=SEGMENT)
     opportunity = [*SEGMENT, GROUP]
     listings = materialize(seen.groupBy(*opportunity, "location_key").count())
 
@@ -82,7 +83,7 @@ def country_skill_comparison(
     """
     countries = [first, second]
     seen = observations.where(F.col("search_country").isin(countries))
-    groups = seen.join(_groups_of(marked_tags), POSTING_KEY).select(*SEGMENT, GROUP).distinct()
+    groups = sightings_of(_groups_of(marked_tags), seen, per=SEGMENT).drop(*POSTING_KEY).distinct()
 
     # Every group also counts under the null skill, which so holds the totals of its role.
     skill = F.explode(F.array_append("skills", F.lit(None).cast("string"))).alias("skill")

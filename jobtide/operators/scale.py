@@ -49,7 +49,7 @@ def lookup_join(
 
     A lookup that measures small is broadcast. Otherwise the rows are salted by `spread_by`,
     which should vary within a key, and each lookup row is copied only to the salts that its key
-    occupies. `rows` is then read twice, so it should be a table or materialised.
+    occupies. `rows` is then computed twice, so materialise it first if it is costly.
     """
     lookup = materialize(lookup)
     if fits_broadcast(lookup):

@@ -10,6 +10,8 @@ such a shingle are compared, and boilerplate, being common, brings none together
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobtide.functions.evaluation import evaluated_once
+from jobtide.functions.text import word_count
 from jobtide.operators.groups import GROUP, fingerprint
 from jobtide.operators.scale import first_per_key, lookup_join
 from jobtide.sources.scratch import materialize
@@ -26,29 +28,27 @@ def near_duplicate_groups(postings: DataFrame, threshold: float = 0.8) -> DataFr
     """Each pair of one employer's groups with at least the given similarity, smaller id first."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    named = fingerprint(postings).where(F.col("normalized_company_name") != "")
-    texts = first_per_key(named.select(GROUP, *_EMPLOYER, "normalized_description"), [GROUP], [GROUP])
+    texts = fingerprint(postings).select("id", GROUP, *_EMPLOYER, "normalized_description")
+    # From here on a group goes by the id of its first posting, which is cheaper to shuffle.
     sets = materialize(
-        texts.select(
-            GROUP,
-            F.xxhash64(*_EMPLOYER).alias("employer"),
-            F.split("normalized_description", " ").alias("words"),
-        )
-        .where(F.size("words") >= 3)
-        .select(GROUP, _shingles(F.col("employer"), F.col("words")).alias("shingles"))
+        first_per_key(texts, [GROUP], ["id"])
+        .where(F.col("normalized_company_name") != "")
+        .where(word_count("normalized_description") >= 3)
+        .withColumn("employer", F.xxhash64(*_EMPLOYER))
+        .withColumn("words", F.split("normalized_description", " "))
+        .select("id", GROUP, _shingles(F.col("employer"), F.col("words")).alias("shingles"))
     )
 
     compared = (
         _candidates(_rare_shingles(sets, threshold), threshold)
-        .join(sets.toDF("group_a", "shingles_a"), "group_a")
-        .join(sets.toDF("group_b", "shingles_b"), "group_b")
+        .join(sets.toDF("a", "one_group", "one_set"), "a")
+        .join(sets.toDF("b", "other_group", "other_set"), "b")
     )
-    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     overlaps = compared.select(
-        "group_a",
-        "group_b",
-        (F.size("shingles_a") + F.size("shingles_b")).alias("both"),
-        F.explode(F.array(common)).alias("common"),
+        F.least("one_group", "other_group").alias("group_a"),
+        F.greatest("one_group", "other_group").alias("group_b"),
+        (F.size("one_set") + F.size("other_set")).alias("both"),
+        evaluated_once(F.size(F.array_intersect("one_set", "other_set"))).alias("common"),
     )
     similarity = F.col("common") / (F.col("both") - F.col("common"))
     pairs = overlaps.select("group_a", "group_b", similarity.alias("similarity"))
@@ -69,13 +69,13 @@ def _rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
     share with another if this is the rarest shingle that they share.
     """
     members = sets.select(
-        GROUP, F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+        "id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
     )
     holders = members.groupBy("shingle").agg(F.count("*").alias("holders"))
     shared = lookup_join(
-        members, holders.where(F.col("holders") > 1), ["shingle"], spread_by=[GROUP], how="inner"
+        members, holders.where(F.col("holders") > 1), ["shingle"], spread_by=["id"], how="inner"
     )
-    commonest_first = Window.partitionBy(GROUP).orderBy(F.desc("holders"), "shingle")
+    commonest_first = Window.partitionBy("id").orderBy(F.desc("holders"), "shingle")
     ranked = shared.withColumn("remaining", F.row_number().over(commonest_first))
     return materialize(ranked.where(F.col("remaining") >= threshold * F.col("size") - _SLACK))
 
@@ -85,15 +85,15 @@ def _candidates(rare: DataFrame, threshold: float) -> DataFrame:
     slices = F.ceil(F.col("holders") / TEXTS_PER_SLICE)
 
     def side(name: str, slice_: Column) -> DataFrame:
-        text = F.struct(F.col(GROUP).alias("id"), "size", "remaining")
+        text = F.struct("id", "size", "remaining")
         return rare.select("shingle", slice_.alias("slice"), text.alias(name))
 
-    one_slice = side("a", F.pmod(F.xxhash64(GROUP), slices))
+    one_slice = side("a", F.pmod(F.xxhash64("id"), slices))
     every_slice = side("b", F.explode(F.sequence(F.lit(0), slices - 1)))
     needed = threshold / (1 + threshold) * (F.col("a.size") + F.col("b.size")) - _SLACK
     return (
         one_slice.join(every_slice, ["shingle", "slice"])
         .where((F.col("a.id") < F.col("b.id")) & (F.least("a.remaining", "b.remaining") >= needed))
-        .select(F.col("a.id").alias("group_a"), F.col("b.id").alias("group_b"))
+        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
         .distinct()
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jobtide.functions.dates import week_start
 from jobtide.operators.demand import grouped_sightings
 from jobtide.operators.groups import GROUP
-from jobtide.schemas import POSTING_KEY, SEGMENT
+from jobtide.schemas import ARCHIVE_FILE, POSTING_KEY, SEGMENT
 
 # 2**14 registers: 16 kB per sketch, and a standard error of 0.8%.
 _PRECISION = 14
@@ -18,15 +18,12 @@ _PRECISION = 14
 
 def daily_sketches(observations: DataFrame, groups: DataFrame) -> DataFrame:
     """Per date and segment: its observations, and sketches of its postings and of their groups."""
-    return (
-        grouped_sightings(observations, groups)
-        .groupBy("extract_date", *SEGMENT)
-        .agg(
-            F.count("*").alias("observations"),
-            F.hll_sketch_agg(F.xxhash64(*POSTING_KEY), _PRECISION).alias("postings"),
-            F.hll_sketch_agg(GROUP, _PRECISION).alias("opportunities"),
-        )
+    sketches = grouped_sightings(observations, groups).groupBy(ARCHIVE_FILE).agg(
+        F.hll_sketch_agg(F.xxhash64(*POSTING_KEY), _PRECISION).alias("postings"),
+        F.hll_sketch_agg(GROUP, _PRECISION).alias("opportunities"),
     )
+    sizes = observations.groupBy(ARCHIVE_FILE).agg(F.count("*").alias("observations"))
+    return sizes.join(sketches, ARCHIVE_FILE)
 
 
 def roll_up(sketches: DataFrame) -> DataFrame:

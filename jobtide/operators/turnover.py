@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from jobtide.functions.numbers import total
 from jobtide.operators.groups import GROUP
 from jobtide.operators.run_dates import complete_dates, on_dates
-from jobtide.schemas import POSTING_KEY, SEGMENT
+from jobtide.schemas import BY_POSTING, SEGMENT
 
 _SERIES = ["source", *SEGMENT]
 
 
 def posting_churn(observations: DataFrame) -> DataFrame:
     """Per source, segment and run: the postings that are new, retained, returning and gone."""
-    steps = _steps(_histories(observations, [*POSTING_KEY, *SEGMENT]), _SERIES)
+    steps = _steps(_histories(observations, [*BY_POSTING, *SEGMENT]), _SERIES)
     by_date = Window.partitionBy(_SERIES).orderBy(F.unix_date("extract_date"))
     previous_run = F.max("extract_date").over(by_date.rangeBetween(Window.unboundedPreceding, -1))
 
@@ -43,8 +43,8 @@ def posting_churn(observations: DataFrame) -> DataFrame:
 def opportunity_spells(observations: DataFrame, groups: DataFrame) -> DataFrame:
     """Each unbroken stretch of complete dates on which a group was observed."""
     dates = complete_dates(observations)
-    histories = _histories(on_dates(observations, dates), POSTING_KEY)
-    steps = _steps(histories.join(groups.select(*POSTING_KEY, GROUP), POSTING_KEY), [GROUP])
+    histories = _histories(on_dates(observations, dates), BY_POSTING)
+    steps = _steps(histories.join(groups.select(*BY_POSTING, GROUP), BY_POSTING), [GROUP])
 
     # One row per complete date, so the calendar bounds both the window and the broadcast.
     runs_ago = F.row_number().over(Window.orderBy(F.desc("extract_date"))) - 1

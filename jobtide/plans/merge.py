@@ -17,17 +17,14 @@ def merge_postings(exported: DataFrame, store: RawStore, quarantine: str) -> Dat
 
     Invalid rows go to the quarantine folder with their reason.
     """
-    judged, before = judge_postings(exported), store.postings()
-    unknown = store.unknown_postings(judged.where(F.col("reason").isNull()), arrival=["id"])
-    outcomes, *_ = run_together(
-        store.spark,
-        [
-            lambda: merge_outcomes(judged, before, POSTING_KEY),
-            lambda: replace_table(judged.dropna(subset="reason"), quarantine, "refused_postings"),
-            lambda: store.append_postings(unknown),
-        ],
-    )
-    return outcomes
+    judged = judge_postings(exported)
+    new = materialize(store.unknown_postings(judged.where(F.col("reason").isNull()), ["id"]))
+    steps = [
+        lambda: replace_table(judged.dropna(subset="reason"), quarantine, "refused_postings"),
+        lambda: store.append_postings(new),
+        lambda: merge_outcomes(judged, new, POSTING_KEY),
+    ]
+    return run_together(store.spark, steps)[-1]
 
 
 def merge_observations(exported: DataFrame, store: RawStore, quarantine: str) -> DataFrame:
@@ -37,15 +34,11 @@ def merge_observations(exported: DataFrame, store: RawStore, quarantine: str) ->
     to the quarantine folder like an incomplete one.
     """
     judged = materialize(judge_observations(exported, store.postings()))
-    before, valid = store.observations(), judged.where(F.col("reason").isNull())
-    unknown = store.unknown_observations(valid, "id", dates_in(valid))
-    refused = judged.dropna(subset="reason")
-    outcomes, *_ = run_together(
-        store.spark,
-        [
-            lambda: merge_outcomes(judged, before, OBSERVATION_KEY),
-            lambda: replace_table(refused, quarantine, "refused_observations"),
-            lambda: store.append_observations(unknown),
-        ],
-    )
-    return outcomes
+    valid = judged.where(F.col("reason").isNull())
+    new = materialize(store.unknown_observations(valid, "id", dates_in(valid)))
+    steps = [
+        lambda: replace_table(judged.dropna(subset="reason"), quarantine, "refused_observations"),
+        lambda: store.append_observations(new),
+        lambda: merge_outcomes(judged, new, OBSERVATION_KEY),
+    ]
+    return run_together(store.spark, steps)[-1]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from jobtide.operators import demand, groups, lifetimes, staging, tagging
 from jobtide.operators.groups import GROUP
 from jobtide.plans.parallel import run_together
-from jobtide.schemas import POSTING_KEY
+from jobtide.schemas import BY_POSTING
 from jobtide.sources.scratch import materialize
 from jobtide.sources.stored import replace_table
 from jobtide.sources.tables import Tables
@@ -38,13 +38,13 @@ class Model:
 
 
 def _skill_demand_daily(observations: DataFrame, grouped: DataFrame, tags: DataFrame) -> DataFrame:
-    with_groups = tags.join(grouped.select(*POSTING_KEY, GROUP), POSTING_KEY)
+    with_groups = tags.join(grouped.select(*BY_POSTING, GROUP), BY_POSTING)
     return demand.skill_demand_daily(observations, demand.skill_lists(with_groups))
 
 
 def _latest_postings(observations: DataFrame, grouped: DataFrame, staged: DataFrame) -> DataFrame:
-    details = staged.select(*POSTING_KEY, "country", "redirect_url")
-    return lifetimes.latest_postings(observations, grouped.join(details, POSTING_KEY))
+    details = staged.select(*BY_POSTING, "country", "redirect_url")
+    return lifetimes.latest_postings(observations, grouped.join(details, BY_POSTING))
 
 
 _SIGHTINGS = ("stage_observations", "posting_groups")

@@ -2,6 +2,8 @@
 
 # One posting. Sources share job ids, so the id alone identifies nothing.
 POSTING_KEY = ["source", "job_id"]
+# The same key for grouping and joining. Sorts are quicker with the selective column first.
+BY_POSTING = ["job_id", "source"]
 # One search: a role in a country.
 SEGMENT = ["search_country", "search_role"]
 # One file of the archive.

@@ -49,12 +49,12 @@ class RawStore:
     def unknown_observations(
         self, candidates: DataFrame, arrival: str, dates: list[date]
     ) -> DataFrame:
-        """Each sighting that the log lacks, with the `observed_at` of its first candidate.
+        """Each sighting that the log lacks, with `observed_at` and `arrival` of its first row.
 
         `dates` holds every extract date of the candidates; no other part of the log is read.
         """
-        first_time = F.min_by("observed_at", arrival).alias("observed_at")
-        firsts = candidates.groupBy(OBSERVATION_KEY).agg(first_time)
+        first = {"observed_at": F.min_by("observed_at", arrival), arrival: F.min(arrival)}
+        firsts = candidates.groupBy(OBSERVATION_KEY).agg(*(first[n].alias(n) for n in first))
         logged = self.observations().where(F.col("extract_date").isin(dates))
         return firsts.join(logged, OBSERVATION_KEY, "left_anti")
 
@@ -71,7 +71,7 @@ class RawStore:
         Their id is a hash of their key, so that no other date of the log has to be read for it.
         """
         (
-            unknown.withColumn("id", F.xxhash64(*OBSERVATION_KEY))
+            unknown.select(F.xxhash64(*OBSERVATION_KEY).alias("id"), *OBSERVATION_KEY, "observed_at")
             .hint("rebalance", "extract_date")
             .write.mode("append")
             .partitionBy("extract_date")

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.sources import files
 
+# Lets the next stage share a working file among several tasks.
+SMALL_ROW_GROUPS = {"parquet.block.size": str(8 * 1024 * 1024)}
+
 # Everything that this process puts into the shared folder lies below this one name.
 _OWN_FOLDER = f"jobtide-{uuid4().hex}"
 
@@ -39,7 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**SMALL_ROW_GROUPS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -8,7 +8,7 @@ change, and stores new counts under its own number. Repeating it gives the same
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide import schemas
@@ -62,7 +62,7 @@ class RoleDemandStream(StreamJob):
             F.count_if(F.col("kind") == "job_id").alias("observed_posting_count"),
             F.count_if(F.col("kind") == GROUP).alias("deduped_posting_group_count"),
         )
-        _add_to(self.counts, batch, RUN, [gains])
+        _add_to(self.counts, batch, RUN, gains)
 
     def read(self) -> DataFrame:
         return with_inflation(self.counts.newest())
@@ -82,7 +82,7 @@ class SkillDemandStream(StreamJob):
 
     @cached_property
     def arrivals(self) -> BatchLog:
-        """Each batch's postings, counted per group, skill and date."""
+        """Each batch's postings, counted per group, date and skill; a null skill stands for all."""
         columns = "extract_date date, search_country string, skill string, new_postings bigint"
         return self.log("arrivals", f"{GROUP} string, {columns}")
 
@@ -93,27 +93,30 @@ class SkillDemandStream(StreamJob):
         return self.log("counts", f"{columns}, new_opportunities bigint")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        tags = tag(fingerprint(rows), self.dictionary, [GROUP, "search_country", "extract_date"])
+        columns = [GROUP, "search_country", "extract_date"]
+        tags = tag(fingerprint(rows), self.dictionary, columns, with_markers=True)
         counted = tags.groupBy(GROUP, *_SKILL_DAY).agg(F.count("*").alias("new_postings"))
         arrived = self.arrivals.write(batch, counted)
         earlier = self.arrivals.read(self.arrivals.batches(before=batch))
+        touched = union_all([arrived, earlier.join(arrived, GROUP, "left_semi")])
 
-        opportunity = [GROUP, "search_country", "skill"]
-        now = arrived.groupBy(opportunity).agg(F.min("extract_date").alias("now"))
-        before = earlier.groupBy(opportunity).agg(F.min("extract_date").alias("before"))
-        moved = now.join(before, opportunity, "left").where("before is null or now < before")
-        steps = (
-            F.struct(F.col(day).alias("extract_date"), F.lit(step).alias("new_opportunities"))
-            for day, step in (("now", 1), ("before", -1))
+        # What the touched groups count for now, less what they counted for before this batch.
+        is_earlier, day = F.col("batch").isNotNull(), F.col("extract_date")
+        days = touched.groupBy(GROUP, *_SKILL_DAY).agg(
+            F.sum(F.when(~is_earlier, F.col("new_postings"))).alias("new_postings"),
+            F.min(F.when(is_earlier, day)).alias("known_day"),
         )
-        moves = moved.select("*", F.inline(F.array(*steps))).dropna(subset="extract_date")
-        _add_to(self.counts, batch, _SKILL_DAY, [arrived, moves])
+        counts_now = day == F.min(day).over(Window.partitionBy(GROUP))
+        counted_before = F.col("known_day") == F.min("known_day").over(Window.partitionBy(GROUP))
+        change = counts_now.cast("int") - F.coalesce(counted_before.cast("int"), F.lit(0))
+        changes = days.withColumn("new_opportunities", change).dropna(subset="skill")
+        _add_to(self.counts, batch, _SKILL_DAY, changes)
 
     def read(self) -> DataFrame:
         return self.counts.newest()
 
 
-def _add_to(counts: BatchLog, batch: int, key: list[str], changes: list[DataFrame]) -> None:
+def _add_to(counts: BatchLog, batch: int, key: list[str], changes: DataFrame) -> None:
     so_far = counts.newest(before=batch)
     sums = (total(name).alias(name) for name in so_far.columns if name not in key)
-    counts.write(batch, union_all([so_far, *changes]).groupBy(key).agg(*sums))
+    counts.write(batch, union_all([so_far, changes]).groupBy(key).agg(*sums))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobtide.sources import files
-from jobtide.sources.scratch import new_folder
+from jobtide.sources.scratch import SMALL_ROW_GROUPS, new_folder
 from jobtide.sources.stored import BatchLog
 
 
@@ -67,7 +67,8 @@ def replay(job: StreamJob, history: DataFrame, order_by: str, batches: int = 3)
     delivery = sum(((moment > end).cast("int") for end in ends[:-1]), F.lit(0))
 
     waiting, landing = new_folder(job.spark, "waiting"), new_folder(job.spark, "landing")
-    history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+    writer = history.withColumn("delivery", delivery).write.options(**SMALL_ROW_GROUPS)
+    writer.partitionBy("delivery").parquet(waiting)
     files.make_folder(job.spark, landing)
     for number in range(batches):
         if files.exists(job.spark, f"{waiting}/delivery={number}"):

@@ -1,0 +1,8 @@
+"""The file to hand to spark-submit. It takes the same arguments as `python -m jobtide`."""
+
+import sys
+
+from jobtide.cli import main
+
+if __name__ == "__main__":
+    sys.exit(main())

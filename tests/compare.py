@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from jobtide.schemas import TABLES
 
@@ -38,14 +39,19 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _kind(data_type: pa.DataType) -> str:
     return str(data_type).removeprefix("large_").partition("[")[0]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
+    columns = sorted(range(table.num_columns), key=lambda n: pa.types.is_floating(table[n].type))
+
     def exact_values_first(row: tuple) -> list:
-        ordered = sorted(zip(table.schema.types, row), key=lambda cell: pa.types.is_floating(cell[0]))
-        return [(value is not None, value) for _, value in ordered]
+        return [(row[index] is not None, row[index]) for index in columns]
 
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=exact_values_first)
 

@@ -5,6 +5,8 @@ import pytest
 
 from jobtide.session import build_session
 from jobtide.sources import scratch
+from tests.builders import write_tables
+from tests.odd_tables import odd_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -28,3 +30,23 @@ def spark():
 def sample_dir() -> str:
     """Generated tables with about 1,800 postings, full of dirty values."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="class")
+def nothing_fits(spark):
+    """Take the paths that large data takes: nothing is small enough to be broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("jobtide.operators.scale.BROADCAST_BYTES", -1)
+        yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -1,12 +1,13 @@
 """Every query whose result SQL can state returns exactly what its SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from jobtide.queries.catalog import QUERIES
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, physical_plan, run_sql
 
 
 def statement_of(name: str) -> str | None:
@@ -14,11 +15,49 @@ def statement_of(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-STATED = [name for name in QUERIES if statement_of(name)]
+@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
+class AgainstSql:
+    expect_rows = True
 
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, data_dir):
+        """The selected queries, started a few at a time: on small tables they mostly wait."""
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    actual = QUERIES[name](spark, sample_dir).toArrow()
-    assert actual.num_rows > 0
-    assert_same_rows(actual, run_sql(statement_of(name), sample_dir))
+        def compute(name: str):
+            rows = QUERIES[name](spark, data_dir)
+            return rows.toArrow(), physical_plan(rows)
+
+        names = [test.callspec.params["name"] for test in request.session.items if test.cls is cls]
+        pool = ThreadPoolExecutor(4)
+        yield {name: pool.submit(compute, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+    def test_query(self, results, data_dir, name):
+        actual, plan = results[name].result()
+        assert_same_rows(actual, run_sql(statement_of(name), data_dir))
+        assert actual.num_rows > 0 or not self.expect_rows
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+class TestOnSampleTables(AgainstSql):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, sample_dir):
+        return sample_dir
+
+
+class TestOnOddTablesWithoutBroadcasts(AgainstSql):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, odd_dir, nothing_fits):
+        return odd_dir
+
+
+class TestOnEmptyTables(AgainstSql):
+    expect_rows = False
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, empty_dir):
+        return empty_dir

@@ -1,13 +1,16 @@
 """Collect, load, model and report on feeds of job postings.
 
-Every command exits with 1 if it found something that needs attention, and with 0 otherwise.
+A command exits with 1 if it found something that needs attention, and with 2 if it could not run.
 """
 
 import argparse
 import datetime as dt
 import inspect
+import sys
+import traceback
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from jobtide.plans.batch_run import raw_freshness, run_batch
 from jobtide.plans.dashboard import publish_dashboard
 from jobtide.plans.dictionary import load_dictionary
 from jobtide.plans.extract import archive_pages
-from jobtide.plans.gated_build import VERDICTS, build_with_test_gate
+from jobtide.plans.gated_build import OUTCOMES, build_with_test_gate
 from jobtide.plans.load import prepare_load, quarantine_bad_lines
 from jobtide.plans.merge import merge_observations, merge_postings
 from jobtide.plans.models import MODELS, build_models, model_inputs
@@ -26,7 +29,7 @@ from jobtide.plans.setup import initialize
 from jobtide.queries.catalog import QUERIES
 from jobtide.queries.market import weekly_market_report
 from jobtide.session import build_session
-from jobtide.sources import scratch
+from jobtide.sources import files, scratch
 from jobtide.sources.archive import Archive, number_lines
 from jobtide.sources.raw_store import RawStore
 from jobtide.sources.search_service import SearchService
@@ -34,6 +37,7 @@ from jobtide.sources.stored import replace_table
 from jobtide.sources.tables import Tables, literal_table
 
 _SHOWN_ROWS = 200
+_SHOWN_WIDTH = 60
 
 
 def _now() -> dt.datetime:
@@ -47,7 +51,7 @@ def _instant(text: str) -> dt.datetime:
 
 def _show(rows: DataFrame, trouble: str | None = None) -> bool:
     """Print a report, and tell whether any of its rows meets the condition `trouble`."""
-    rows.show(_SHOWN_ROWS, truncate=60)
+    rows.orderBy(rows.columns).show(_SHOWN_ROWS, _SHOWN_WIDTH)
     return trouble is not None and not rows.where(trouble).isEmpty()
 
 
@@ -57,6 +61,10 @@ def _fetch(data: Tables, url: str | None, pages: int) -> DataFrame:
     return SearchService.from_environment(url).fetch(data["search_segments"], pages, _now())
 
 
+def _existing_archive(data: Tables, root: str) -> Archive:
+    return Archive(data.spark, files.existing(data.spark, root))
+
+
 def init(data: Tables, import_from: str | None = None) -> None:
     """Create the configuration and the raw tables."""
     initialize(data.spark, data.folder, import_from)
@@ -72,20 +80,21 @@ def extract(
     data: Tables, archive: str, output: str, url: str | None = None, pages: int = 3
 ) -> bool:
     """Fetch every segment's result pages and write them to the archive."""
-    runs = archive_pages(_fetch(data, url, pages), Archive(data.spark, archive), f"{output}/reports")
+    fetched = _fetch(data, url, pages)
+    runs = archive_pages(fetched, Archive(data.spark, archive), f"{output}/reports")
     return _show(runs, "run_failed")
 
 
 def validate(data: Tables, archive: str, output: str) -> bool:
     """Quarantine every archive line that would fail a load."""
-    lines = number_lines(Archive(data.spark, archive).read())
+    lines = number_lines(_existing_archive(data, archive).read())
     return _show(quarantine_bad_lines(lines, f"{output}/quarantine"), "true")
 
 
 def load(data: Tables, archive: str, source: str, date: dt.date | None = None) -> bool:
     """Load one date's archive files in order, stopping at the first that is missing or bad."""
     prepared = prepare_load(
-        Archive(data.spark, archive),
+        _existing_archive(data, archive),
         RawStore(data.spark, data.folder),
         data["search_segments"],
         source,
@@ -97,8 +106,8 @@ def load(data: Tables, archive: str, source: str, date: dt.date | None = None) -
 
 def backfill(data: Tables, archive: str, source: str) -> bool:
     """Load every archive file that has no bad line."""
-    store = RawStore(data.spark, data.folder)
-    prepared = prepare_load(Archive(data.spark, archive), store, data["search_segments"], source)
+    store, segments = RawStore(data.spark, data.folder), data["search_segments"]
+    prepared = prepare_load(_existing_archive(data, archive), store, segments, source)
     return _show(prepared.run().audit(), "status = 'rejected'")
 
 
@@ -119,9 +128,9 @@ def freshness(
     warn_hours: float = checks.WARN_HOURS,
     error_hours: float = checks.ERROR_HOURS,
 ) -> bool:
-    """Judge how stale the catalog and the log are."""
-    verdicts = raw_freshness(data, [as_of or _now()], warn_hours, error_hours)
-    return _show(verdicts, "status = 'error'")
+    """Tell how stale the catalog and the log are."""
+    outcomes = raw_freshness(data, [as_of or _now()], warn_hours, error_hours)
+    return _show(outcomes, "status = 'error'")
 
 
 def build(data: Tables, output: str) -> None:
@@ -141,8 +150,8 @@ def check(data: Tables, output: str) -> bool:
 def gated_build(data: Tables, output: str) -> bool:
     """Build and test the models per source, skipping what lies downstream of a failed test."""
     rules = read_rules(data["quality_rules"])
-    verdicts = build_with_test_gate(model_inputs(data), rules, f"{output}/tested_models")
-    return _show(literal_table(data.spark, verdicts, VERDICTS), "status = 'failed'")
+    outcomes = build_with_test_gate(model_inputs(data), rules, f"{output}/tested_models")
+    return _show(literal_table(data.spark, outcomes, OUTCOMES), "status = 'failed'")
 
 
 def dashboard(data: Tables, output: str) -> None:
@@ -187,7 +196,9 @@ def batch(
 def query(data: Tables, name: str, output: str | None = None) -> None:
     """Run a ready-made query, show its first rows, and store all of them if asked to."""
     rows = QUERIES[name](data.spark, data.folder)
-    _show(rows if output is None else replace_table(rows, f"{output}/queries", name))
+    if output is not None:
+        rows = replace_table(rows, f"{output}/queries", name)
+    rows.show(_SHOWN_ROWS, _SHOWN_WIDTH)
 
 
 COMMANDS: list[Callable[..., bool | None]] = [
@@ -248,7 +259,13 @@ def parse(arguments: Sequence[str] | None = None) -> dict:
 
 def run(spark: SparkSession, command: Callable[..., bool | None], data: str, **options) -> int:
     """Run a parsed command in a session, and return the exit code."""
-    return 1 if command(Tables(spark, data), **options) else 0
+    try:
+        return 1 if command(Tables(spark, data), **options) else 0
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        print(f"jobtide: error: {error}", file=sys.stderr)
+    except Exception:
+        traceback.print_exc()
+    return 2
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -103,7 +103,8 @@ _SEGMENTED = """stage_postings stage_observations posting_groups role_demand_dai
     skill_demand_daily segment_skill_demand deduped_skill_demand latest_postings"""
 # Per parent table and column, the models that must find their values there:
 _CHILDREN = {
-    ("stage_postings", "job_id"): "stage_observations posting_groups posting_skills latest_postings",
+    ("stage_postings", "job_id"): """stage_observations posting_groups posting_skills
+        latest_postings""",
     ("skill_dictionary", "skill"): """posting_skills skill_demand_daily segment_skill_demand
         deduped_skill_demand""",
 }

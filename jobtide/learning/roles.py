@@ -1,6 +1,6 @@
 """Learning a posting's role from its text, to spot postings filed under the wrong search."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -9,22 +9,21 @@ from pyspark.sql import functions as F
 from jobtide.functions.text import normalize, words
 from jobtide.operators.scale import collect_bounded
 from jobtide.schemas import POSTING_KEY
-from jobtide.sources.scratch import materialize
 
 # The hash buckets for the words of each text. They fix the size of the model.
 _BUCKETS = {"job_title": 2**12, "description": 2**14}
+# About the weight that one word of a description has in its unit vector.
+_SMOOTHING = 0.1
 _MOST_ROLES = 1000
 
 
-def classify_roles(training: DataFrame, postings: DataFrame, iterations: int = 12) -> DataFrame:
+def classify_roles(training: DataFrame, postings: DataFrame) -> DataFrame:
     """Each posting's likeliest role among those of `training`, and its probability.
 
-    A multinomial logistic regression sees only title and description. Copies of an advert count
-    once per role in training. Without training postings there are no rows.
+    Naive Bayes sees only title and description, and learns in one pass over the data. Copies of an
+    advert count once per role in training. Without training postings there are no rows.
     """
-    texts = training.select(*_BUCKETS, "search_role").distinct()
-    examples = materialize(_with_features(texts).select("search_role", "features"))
-    found = collect_bounded(examples.select("search_role").distinct(), "roles", _MOST_ROLES)
+    found = collect_bounded(training.select("search_role").distinct(), "roles", _MOST_ROLES)
     roles = sorted(row.search_role for row in found)
     role_list = F.lit(roles).cast("array<string>")
 
@@ -32,10 +31,8 @@ def classify_roles(training: DataFrame, postings: DataFrame, iterations: int = 1
         scored = postings.where(F.lit(bool(roles))).withColumn("chances", F.array(F.lit(1.0)))
     else:
         label = F.array_position(role_list, F.col("search_role")) - 1
-        learner = LogisticRegression(
-            family="multinomial", maxIter=iterations, regParam=1e-3, standardization=False
-        )
-        model = learner.fit(examples.withColumn("label", label))
+        examples = training.select(*_BUCKETS, label.alias("label")).distinct()
+        model = NaiveBayes(smoothing=_SMOOTHING).fit(_with_features(examples))
         predicted = model.transform(_with_features(postings))
         scored = predicted.withColumn("chances", vector_to_array("probability"))
 

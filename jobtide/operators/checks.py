@@ -80,7 +80,7 @@ def freshness(
     warn_hours: float = WARN_HOURS,
     error_hours: float = ERROR_HOURS,
 ) -> DataFrame:
-    """The age of a table's newest row at each check time, and the verdict on it."""
+    """The age of a table's newest row at each check time, and its status."""
     newest = rows.agg(F.max(load_time).alias("newest_at"))
     checks = newest.select(F.explode(F.lit(list(check_times))).alias("as_of"), "newest_at")
     age = hours_between("newest_at", "as_of")

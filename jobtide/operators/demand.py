@@ -63,10 +63,10 @@ def skill_demand_daily(
     earlier = (
         Window.partitionBy(GROUP, *RUN).orderBy("skills").rowsBetween(Window.unboundedPreceding, -1)
     )
-    mentions = adverts.withColumn("counted", F.flatten(F.collect_list("skills.skill").over(earlier)))
     first_in_group = ~F.array_contains("counted", F.col("skill"))
     counts = (
-        mentions.select("*", F.inline("skills"))
+        adverts.withColumn("counted", F.flatten(F.collect_list("skills.skill").over(earlier)))
+        .select("*", F.inline("skills"))
         .groupBy(*RUN, "skill", "category")
         .agg(
             F.sum("postings").alias("posting_count"),

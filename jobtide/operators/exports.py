@@ -1,6 +1,6 @@
-"""Verdicts on rows exported by a collector that enforces no constraints.
+"""Validating rows exported by a collector that enforces no constraints.
 
-Rows with the same id are copies of each other, so verdicts are per id.
+Rows with the same id are copies of each other, so outcomes are per id.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,13 +19,13 @@ def inverted_salaries() -> Column:
     return F.col("salary_min") > F.col("salary_max")
 
 
-def judge_postings(exported: DataFrame) -> DataFrame:
+def validate_postings(exported: DataFrame) -> DataFrame:
     """Add the `reason` for which the catalog refuses a row: missing_value or salary_range."""
     reason = F.when(any_null(REQUIRED_IN_POSTINGS), "missing_value")
     return exported.withColumn("reason", reason.when(inverted_salaries(), "salary_range"))
 
 
-def judge_observations(exported: DataFrame, catalog: DataFrame) -> DataFrame:
+def validate_observations(exported: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the `reason` for which the log refuses a row: missing_value or orphan."""
     mentioned = exported.select(POSTING_KEY).dropna().distinct()
     unknown = mentioned.join(catalog, POSTING_KEY, "left_anti").withColumn("orphan", F.lit(True))
@@ -34,7 +34,7 @@ def judge_observations(exported: DataFrame, catalog: DataFrame) -> DataFrame:
     return flagged.withColumn("reason", reason.when(F.col("orphan"), "orphan")).drop("orphan")
 
 
-def merge_outcomes(judged: DataFrame, inserted: DataFrame, key: list[str]) -> DataFrame:
+def merge_outcomes(validated: DataFrame, inserted: DataFrame, key: list[str]) -> DataFrame:
     """What a merge did with each exported id, and how many rows carry that id.
 
     The outcome is the row's reason if it has one. Otherwise it is inserted, superseded if another
@@ -47,6 +47,6 @@ def merge_outcomes(judged: DataFrame, inserted: DataFrame, key: list[str]) -> Da
         .when(F.col("winner") == F.col("id"), "inserted")
         .otherwise("superseded"),
     )
-    ids = judged.groupBy("id", *key, "reason").agg(F.count("*").alias("row_count"))
+    ids = validated.groupBy("id", *key, "reason").agg(F.count("*").alias("row_count"))
     compared = lookup_join(ids, winners, key, spread_by=["id"])
     return compared.select("id", *key, "row_count", outcome.alias("outcome"))

@@ -15,7 +15,7 @@ from jobtide.sources.scratch import materialize
 EXTRACT_RUN = [*ARCHIVE_FILE, "run_started_at"]
 
 
-def judge_pages(pages: DataFrame) -> DataFrame:
+def validate_pages(pages: DataFrame) -> DataFrame:
     """Per page, its number of jobs and the service's match count.
 
     Both are null for a bad page: no answer, an error status, or a body that is no JSON object.
@@ -35,10 +35,10 @@ def judge_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def summarize_runs(judged_pages: DataFrame) -> DataFrame:
+def summarize_runs(validated_pages: DataFrame) -> DataFrame:
     """Per run: its first page, its jobs, the first match count given, and whether it failed."""
     counted_page = F.when(F.col("page_count").isNotNull(), F.col("page"))
-    return judged_pages.groupBy(EXTRACT_RUN).agg(
+    return validated_pages.groupBy(EXTRACT_RUN).agg(
         F.min("page").alias("first_page"),
         total("page_jobs").alias("run_jobs"),
         F.min_by("page_count", counted_page).alias("reported_count"),
@@ -48,9 +48,9 @@ def summarize_runs(judged_pages: DataFrame) -> DataFrame:
 
 def extract_summary(pages: DataFrame) -> DataFrame:
     """One row per page with its number of jobs, beside the figures of its whole run."""
-    judged = materialize(judge_pages(pages))
-    runs = summarize_runs(judged).drop("first_page")
-    return lookup_join(judged.drop("page_count"), runs, EXTRACT_RUN, spread_by=["page"])
+    validated = materialize(validate_pages(pages))
+    runs = summarize_runs(validated).drop("first_page")
+    return lookup_join(validated.drop("page_count"), runs, EXTRACT_RUN, spread_by=["page"])
 
 
 def page_payloads(body: Column) -> Column:

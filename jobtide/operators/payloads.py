@@ -43,19 +43,19 @@ _DESCRIPTIVE = """
 """
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def validate_lines(lines: DataFrame) -> DataFrame:
     """Drop blank lines, and add `job_id` and `reason`, which is null if the line can be loaded.
 
     The reason is the first that applies of malformed, missing_id, bad_salary, bad_created and
     salary_range.
     """
-    judged = {"job_id": F.col("payload.id"), "reason": _reason()}
-    return _parse(lines, _CHECKED).withColumns(judged).drop("payload")
+    validated = {"job_id": F.col("payload.id"), "reason": _reason()}
+    return _parse(lines, _CHECKED).withColumns(validated).drop("payload")
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, each with its `reason`."""
-    return judge_lines(lines).where(F.col("reason").isNotNull()).drop("job_id")
+    return validate_lines(lines).where(F.col("reason").isNotNull()).drop("job_id")
 
 
 def map_lines(lines: DataFrame, source: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.operators.scale import collect_bounded
@@ -17,15 +17,18 @@ def on_latest_date(rows: DataFrame) -> DataFrame:
 def complete_dates(observations: DataFrame) -> DataFrame:
     """The dates on which as many segments were collected as on any, and the first of them.
 
-    Only these dates can be compared in a trend. The windows run over one row per date.
+    Only these dates can be compared in a trend.
     """
     coverage = observations.groupBy("extract_date").agg(
         F.count_distinct(*SEGMENT).alias("segment_count")
     )
-    all_dates = Window.partitionBy()
-    is_complete = F.col("segment_count") == F.max("segment_count").over(all_dates)
-    complete = coverage.withColumn("complete", is_complete).where("complete").drop("complete")
-    return complete.withColumn("window_start", F.min("extract_date").over(all_dates))
+    dates = F.collect_list("extract_date").alias("dates")
+    fullest = coverage.groupBy("segment_count").agg(dates).orderBy(F.desc("segment_count")).limit(1)
+    return fullest.select(
+        F.explode("dates").alias("extract_date"),
+        "segment_count",
+        F.array_min("dates").alias("window_start"),
+    )
 
 
 def on_dates(rows: DataFrame, dates: DataFrame) -> DataFrame:

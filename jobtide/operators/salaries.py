@@ -59,4 +59,5 @@ def skill_salaries(postings: DataFrame, dictionary: DataFrame, accuracy: int = 1
 
 
 def _with_pay(postings: DataFrame) -> DataFrame:
-    return postings.withColumns({"pay": stated_pay(), "currency": F.upper(trim_to_null("currency"))})
+    currency = F.upper(trim_to_null("currency"))
+    return postings.withColumns({"pay": stated_pay(), "currency": currency})

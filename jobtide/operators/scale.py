@@ -11,7 +11,7 @@ from jobtide.sources.scratch import materialize
 BROADCAST_BYTES = 32 * 1024 * 1024
 # The pieces that the rows of one hot key are split into.
 SALTS = 1024
-# The most rows of settings or verdicts that a job reads into its own process.
+# The most rows of settings or outcomes that a job reads into its own process.
 SETTINGS_ROWS = 100_000
 
 _FIELD_BYTES = 16

@@ -75,7 +75,8 @@ def skill_cooccurrence(marked_tags: DataFrame) -> DataFrame:
     mentions = profiles.select(F.explode("skills").alias("skill"), "groups")
     alone = mentions.groupBy("skill").agg(F.sum("groups"))
     all_groups = profiles.agg(F.sum("groups").cast("double")).scalar()
-    lift = F.col("groups_both") * all_groups / (F.col("groups_a").cast("double") * F.col("groups_b"))
+    product = F.col("groups_a").cast("double") * F.col("groups_b")
+    lift = F.col("groups_both") * all_groups / product
     return (
         _pairs(profiles)
         .join(alone.toDF("skill_a", "groups_a"), "skill_a")

@@ -46,14 +46,14 @@ def opportunity_spells(observations: DataFrame, groups: DataFrame) -> DataFrame:
     histories = _histories(on_dates(observations, dates), BY_POSTING)
     steps = _steps(histories.join(groups.select(*BY_POSTING, GROUP), BY_POSTING), [GROUP])
 
-    # One row per complete date, so the calendar bounds both the window and the broadcast.
-    runs_ago = F.row_number().over(Window.orderBy(F.desc("extract_date"))) - 1
-    calendar = F.broadcast(dates.select("extract_date", runs_ago.alias("runs_ago")))
+    # One row per complete date, which bounds the broadcast.
+    newest_first = dates.agg(F.sort_array(F.collect_list("extract_date"), asc=False).alias("all"))
+    calendar = newest_first.select(F.posexplode("all").alias("runs_ago", "extract_date"))
 
     # Along a spell the group's own dates count up as fast as the runs count down.
     own_number = F.dense_rank().over(Window.partitionBy(GROUP).orderBy("extract_date"))
     in_spells = (
-        steps.join(calendar, "extract_date")
+        steps.join(F.broadcast(calendar), "extract_date")
         .withColumn("spell", own_number + F.col("runs_ago"))
         .withColumn("first_date", F.min("extract_date").over(Window.partitionBy(GROUP, "spell")))
     )

@@ -27,11 +27,11 @@ def raw_freshness(
     error_hours: float = checks.ERROR_HOURS,
 ) -> DataFrame:
     """How stale the catalog and the log are at each check time."""
-    verdicts = {
+    outcomes = {
         name: checks.freshness(raw[name], column, check_times, warn_hours, error_hours)
         for name, column in _LOAD_TIMES.items()
     }
-    return stack("table_name", verdicts)
+    return stack("table_name", outcomes)
 
 
 def run_batch(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import is_blank
-from jobtide.operators.pages import EXTRACT_RUN, judge_pages, page_payloads, summarize_runs
+from jobtide.operators.pages import EXTRACT_RUN, validate_pages, page_payloads, summarize_runs
 from jobtide.operators.scale import lookup_join, stack
 from jobtide.schemas import ARCHIVE_FILE
 from jobtide.sources.archive import Archive
@@ -26,7 +26,7 @@ def fetch_all(
     Use `service.fetch` instead to archive the runs that succeeded and report the others.
     """
     fetched = service.fetch(segments, pages, started_at)
-    bad = judge_pages(fetched).where(F.col("page_jobs").isNull()).first()
+    bad = validate_pages(fetched).where(F.col("page_jobs").isNull()).first()
     if bad:
         raise SearchFailed(f"bad page {bad.page} for {bad.search_country}/{bad.search_role}")
     return fetched
@@ -42,10 +42,10 @@ def archive_pages(pages: DataFrame, archive: Archive, reports: str) -> DataFrame
     """
     good_start = F.when(~F.col("run_failed"), F.col("run_started_at"))
     last_good_start = F.max(good_start).over(Window.partitionBy(ARCHIVE_FILE))
-    judged = summarize_runs(judge_pages(pages)).withColumn(
+    validated = summarize_runs(validate_pages(pages)).withColumn(
         "archived", F.col("run_started_at").eqNullSafe(last_good_start)
     )
-    runs = replace_table(judged, reports, "extract_runs")
+    runs = replace_table(validated, reports, "extract_runs")
 
     chosen = lookup_join(pages, runs.where("archived"), EXTRACT_RUN, ["page"], how="inner")
     lines = F.when(F.col("run_jobs") > 0, page_payloads(F.col("body"))).when(

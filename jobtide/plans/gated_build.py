@@ -1,6 +1,6 @@
 """Building and testing the models together, so that bad data does not travel downstream.
 
-Each source is judged alone, and one source's failure holds back no other. All sources still share
+Each source is tested alone, and one source's failure holds back no other. All sources still share
 one pass per model, because every model keeps its sources apart.
 """
 
@@ -18,10 +18,10 @@ from jobtide.plans.parallel import run_together
 from jobtide.sources.raw_store import CATALOG, LOG
 from jobtide.sources.stored import replace_partitions
 
-VERDICTS = "source string, model_name string, status string, failed_rules bigint, row_count bigint"
+OUTCOMES = "source string, model_name string, status string, failed_rules bigint, row_count bigint"
 
 
-class Verdict(NamedTuple):
+class Outcome(NamedTuple):
     """How one source fared in one input or model: 'passed', 'failed' or 'skipped'."""
 
     source: str
@@ -31,7 +31,7 @@ class Verdict(NamedTuple):
     row_count: int | None = None
 
 
-def build_with_test_gate(inputs: Relations, rules: Sequence[Rule], folder: str) -> list[Verdict]:
+def build_with_test_gate(inputs: Relations, rules: Sequence[Rule], folder: str) -> list[Outcome]:
     """Build each model for the sources that passed in everything it reads, then test it.
 
     The tables in `folder` are partitioned by source, and a skipped source keeps its earlier rows.
@@ -43,20 +43,20 @@ def build_with_test_gate(inputs: Relations, rules: Sequence[Rule], folder: str)
     parents = define_models(inputs)
 
     built = dict(inputs)
-    verdicts = _test(built, dict.fromkeys(inputs, sources), rules, parents)
+    outcomes = _test(built, dict.fromkeys(inputs, sources), rules, parents)
     for layer in LAYERS:
-        passed = {(v.source, v.model_name) for v in verdicts if v.status == "passed"}
+        passed = {(o.source, o.model_name) for o in outcomes if o.status == "passed"}
         ready, builds = {}, []
         for model in layer:
             cleared = [s for s in sources if all((s, name) in passed for name in model.reads)]
-            verdicts += [Verdict(s, model.name, "skipped") for s in sources if s not in cleared]
+            outcomes += [Outcome(s, model.name, "skipped") for s in sources if s not in cleared]
             if cleared:
                 ready[model.name] = cleared
                 builds.append(partial(_build, model, built, cleared, folder))
         if ready:
             built.update(zip(ready, run_together(spark, builds), strict=True))
-            verdicts += _test(built, ready, rules, parents)
-    return verdicts
+            outcomes += _test(built, ready, rules, parents)
+    return outcomes
 
 
 def _build(model: Model, built: Relations, sources: list[str], folder: str) -> DataFrame:
@@ -79,7 +79,7 @@ def _per_source(rows: DataFrame, sources: list[str]) -> DataFrame:
 
 def _test(
     built: Relations, sources: Mapping[str, list[str]], rules: Sequence[Rule], parents: Relations
-) -> list[Verdict]:
+) -> list[Outcome]:
     """Count and test the named relations for their sources, in one job."""
     own = [rule for rule in rules if rule.model_name in sources]
     runnable = [rule for rule in own if rule.can_run(parents)]
@@ -101,13 +101,13 @@ def _test(
     failing = {(row.source, row.rule_id) for row in found}
     row_counts = {(row.source, row.model_name): row["count"] for row in found}
 
-    def verdict(source: str, name: str) -> Verdict:
+    def outcome(source: str, name: str) -> Outcome:
         failed = sum(
             rule not in runnable or (source, rule.rule_id) in failing
             for rule in own
             if rule.model_name == name
         )
         status = "failed" if failed else "passed"
-        return Verdict(source, name, status, failed, row_counts.get((source, name), 0))
+        return Outcome(source, name, status, failed, row_counts.get((source, name), 0))
 
-    return [verdict(source, name) for name in sources for source in sources[name]]
+    return [outcome(source, name) for name in sources for source in sources[name]]

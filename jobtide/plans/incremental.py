@@ -14,7 +14,7 @@ from jobtide import schemas
 from jobtide.operators.demand import skill_demand_daily
 from jobtide.operators.lifetimes import SUMMARY, lifetimes, merge_summaries, summarize_sightings
 from jobtide.operators.run_dates import dates_in
-from jobtide.schemas import OBSERVATION_KEY, POSTING_KEY
+from jobtide.schemas import BY_POSTING, OBSERVATION_KEY
 from jobtide.sources.stored import BatchLog, UpsertTable, read_or_empty, replace_partitions
 
 _FACTS = """
@@ -41,8 +41,8 @@ class SkillFacts:
         touched = log.read().where(F.col("extract_date").isin(dates))
         facts = skill_demand_daily(touched, skill_lists, greatest=["batch"])
         writers = min(len(dates), self.spark.sparkContext.defaultParallelism)
-        by_date = facts.withColumnRenamed("batch", "last_batch").repartition(writers, "extract_date")
-        replace_partitions(by_date, self._facts, "extract_date")
+        facts = facts.withColumnRenamed("batch", "last_batch")
+        replace_partitions(facts.repartition(writers, "extract_date"), self._facts, "extract_date")
 
     def read(self) -> DataFrame:
         """The facts over all batches so far."""
@@ -64,13 +64,14 @@ class LatestPostings:
     def table(self) -> UpsertTable:
         """The stored summaries."""
         schema = f"{SUMMARY}, first_batch int, last_batch int"
-        return UpsertTable(BatchLog(self.spark, f"{self.folder}/versions", schema), POSTING_KEY)
+        return UpsertTable(BatchLog(self.spark, f"{self.folder}/versions", schema), BY_POSTING)
 
     def apply(self, batch: int, observations: DataFrame, catalog: DataFrame) -> None:
         """Merge the batch into the rows of its catalogued postings; only those are written."""
         numbers = (F.lit(batch).alias(name) for name in ("first_batch", "last_batch"))
-        arrived = summarize_sightings(observations, *numbers).join(catalog, POSTING_KEY, "left_semi")
-        known = self.table.read().join(observations, POSTING_KEY, "left_semi")
+        arrived = summarize_sightings(observations, *numbers).join(catalog, BY_POSTING, "left_semi")
+        touched = observations.select(BY_POSTING).distinct()
+        known = self.table.read().join(touched, BY_POSTING, "left_semi")
         merged = merge_summaries(
             arrived.unionByName(known),
             F.min("first_batch").alias("first_batch"),

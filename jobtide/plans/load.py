@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtide.operators.payloads import bad_lines, judge_lines, map_lines
+from jobtide.operators.payloads import bad_lines, validate_lines, map_lines
 from jobtide.operators.scale import collect_bounded
 from jobtide.schemas import ARCHIVE_FILE, SEGMENT
 from jobtide.sources.archive import Archive, ArchiveFile
@@ -96,7 +96,7 @@ def prepare_load(
     """Read and validate the listed segments' files of some dates, or of all archived dates.
 
     A file's status is 'missing', 'rejected' if it has a bad line, or 'loaded'. With
-    `stop_at_failure` the files after a date's first failure are 'not_reached'. These verdicts
+    `stop_at_failure` the files after a date's first failure are 'not_reached'. These statuses
     are kept in the store's `load_reports` folder; the two tables are not written yet.
     """
     archived = archive.files()
@@ -108,13 +108,13 @@ def prepare_load(
     start = dt.datetime.now(dt.timezone.utc)
     visits = [(*file, file in archived, start + n * _TICK) for n, file in enumerate(requested)]
 
-    lines = materialize(judge_lines(archive.read(requested)))
-    verdicts = _judge_files(literal_table(archive.spark, visits, _VISITS), lines, stop_at_failure)
-    files = replace_table(verdicts, f"{store.folder}/load_reports", f"{start:%Y%m%dT%H%M%S%f}")
+    lines = materialize(validate_lines(archive.read(requested)))
+    outcomes = _file_statuses(literal_table(archive.spark, visits, _VISITS), lines, stop_at_failure)
+    files = replace_table(outcomes, f"{store.folder}/load_reports", f"{start:%Y%m%dT%H%M%S%f}")
 
     # At most one row per entry of `requested`, so the size of the broadcast is known.
-    loaded = F.broadcast(files.where(F.col("status") == "loaded").select(*ARCHIVE_FILE, "loaded_at"))
-    records = lines.join(loaded, ARCHIVE_FILE).withColumn("source", F.lit(source))
+    loaded = files.where(F.col("status") == "loaded").select(*ARCHIVE_FILE, "loaded_at")
+    records = lines.join(F.broadcast(loaded), ARCHIVE_FILE).withColumn("source", F.lit(source))
     return Load(store, source, dates, (start, start + len(visits) * _TICK), files, records)
 
 
@@ -127,7 +127,7 @@ def scan_files(archive: Archive, segments: DataFrame, dates: Iterable[dt.date])
     requested, archived = _in_load_order(segments, dates), archive.files()
     requests = literal_table(archive.spark, [(*f, f in archived) for f in requested], _REQUESTS)
     contents = (
-        judge_lines(archive.read(requested))
+        validate_lines(archive.read(requested))
         .groupBy(ARCHIVE_FILE)
         .agg(
             F.max(F.col("reason") == "malformed").alias("malformed"),
@@ -153,7 +153,7 @@ def _in_load_order(segments: DataFrame, dates: Iterable[dt.date]) -> list[Archiv
     return [ArchiveFile(*segment, day) for day in dates for segment in listed]
 
 
-def _judge_files(visits: DataFrame, lines: DataFrame, stop_at_failure: bool) -> DataFrame:
+def _file_statuses(visits: DataFrame, lines: DataFrame, stop_at_failure: bool) -> DataFrame:
     tally = lines.groupBy(ARCHIVE_FILE).agg(
         F.count("*").alias("records"), F.count("reason").alias("bad_lines")
     )
@@ -163,5 +163,5 @@ def _judge_files(visits: DataFrame, lines: DataFrame, stop_at_failure: bool) ->
         same_day = Window.partitionBy("extract_date").orderBy("loaded_at")
         failed_before = F.count(failure).over(same_day.rowsBetween(Window.unboundedPreceding, -1))
         status = F.when(failed_before > 0, "not_reached").otherwise(status)
-    judged = visits.join(tally, ARCHIVE_FILE, "left").fillna(0).withColumn("status", status)
-    return judged.drop("present")
+    validated = visits.join(tally, ARCHIVE_FILE, "left").fillna(0).withColumn("status", status)
+    return validated.drop("present")

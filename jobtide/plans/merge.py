@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.operators.exports import judge_observations, judge_postings, merge_outcomes
+from jobtide.operators.exports import validate_observations, validate_postings, merge_outcomes
 from jobtide.operators.run_dates import dates_in
 from jobtide.plans.parallel import run_together
 from jobtide.schemas import OBSERVATION_KEY, POSTING_KEY
@@ -17,12 +17,12 @@ def merge_postings(exported: DataFrame, store: RawStore, quarantine: str) -> Dat
 
     Invalid rows go to the quarantine folder with their reason.
     """
-    judged = judge_postings(exported)
-    new = materialize(store.unknown_postings(judged.where(F.col("reason").isNull()), ["id"]))
+    validated = validate_postings(exported)
+    new = materialize(store.unknown_postings(validated.where(F.col("reason").isNull()), ["id"]))
     steps = [
-        lambda: replace_table(judged.dropna(subset="reason"), quarantine, "refused_postings"),
+        lambda: replace_table(validated.dropna(subset="reason"), quarantine, "refused_postings"),
         lambda: store.append_postings(new),
-        lambda: merge_outcomes(judged, new, POSTING_KEY),
+        lambda: merge_outcomes(validated, new, POSTING_KEY),
     ]
     return run_together(store.spark, steps)[-1]
 
@@ -33,12 +33,13 @@ def merge_observations(exported: DataFrame, store: RawStore, quarantine: str) ->
     Merge the same collector's postings first: a sighting without a posting is an orphan, and goes
     to the quarantine folder like an incomplete one.
     """
-    judged = materialize(judge_observations(exported, store.postings()))
-    valid = judged.where(F.col("reason").isNull())
+    validated = materialize(validate_observations(exported, store.postings()))
+    valid = validated.where(F.col("reason").isNull())
     new = materialize(store.unknown_observations(valid, "id", dates_in(valid)))
+    refused = validated.dropna(subset="reason")
     steps = [
-        lambda: replace_table(judged.dropna(subset="reason"), quarantine, "refused_observations"),
+        lambda: replace_table(refused, quarantine, "refused_observations"),
         lambda: store.append_observations(new),
-        lambda: merge_outcomes(judged, new, OBSERVATION_KEY),
+        lambda: merge_outcomes(validated, new, OBSERVATION_KEY),
     ]
     return run_together(store.spark, steps)[-1]

@@ -17,7 +17,8 @@ def initialize(spark: SparkSession, folder: str, import_from: str | None = None)
     With `import_from`, the tables found in that folder are taken over. The others start out with
     the default configuration, or empty.
     """
-    target, origin = Tables(spark, folder), Tables(spark, import_from or folder)
+    target = Tables(spark, folder)
+    origin = Tables(spark, files.existing(spark, import_from)) if import_from else target
     for name, default in defaults.configuration(spark).items():
         rows = origin[name] if files.exists(spark, origin.path(name)) else default
         rows.write.mode("ignore").parquet(target.path(name))

@@ -76,7 +76,8 @@ def load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_load(spark: SparkSession, data_dir: str, source: str = ARCHIVED_SOURCE) -> DataFrame:
     """Run each archived date's load, which stops at its first failing file, and audit the files."""
     tables = Tables(spark, data_dir)
-    archive, store, segments = restored_archive(tables), store_copy(tables), tables["search_segments"]
+    archive, store = restored_archive(tables), store_copy(tables)
+    segments = tables["search_segments"]
     return prepare_load(archive, store, segments, source, stop_at_failure=True).run().audit()
 
 
@@ -102,7 +103,8 @@ def backfill_observation_log(
 def load_restart(spark: SparkSession, data_dir: str, source: str = ARCHIVED_SOURCE) -> DataFrame:
     """Stop a load after its postings, run it twice more, and count what the tables then hold."""
     tables = Tables(spark, data_dir)
-    archive, store, segments = restored_archive(tables), store_copy(tables), tables["search_segments"]
+    archive, store = restored_archive(tables), store_copy(tables)
+    segments = tables["search_segments"]
     prepare_load(archive, store, segments, source).store_postings()
     prepare_load(archive, store, segments, source).run()
     prepare_load(archive, store, segments, source).run()

@@ -2,7 +2,8 @@
 
 from jobtide.queries.shared_sql import COMPLETE_DATES, POSTINGS, TAGS, trimmed
 
-_PAY = "if(salary_min > 0 AND salary_min <= salary_max, (salary_min + salary_max)::DOUBLE / 2, NULL)"
+_PAY = """if(salary_min > 0 AND salary_min <= salary_max,
+    (salary_min + salary_max)::DOUBLE / 2, NULL)"""
 _WEEK = "date_trunc('week', extract_date)::DATE"
 
 INFLATION_BREAKDOWN = f"""

@@ -78,7 +78,8 @@ HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*))
 DESCRIPTION_SEARCH = f"""
 WITH {POSTINGS},
 documents AS (
-    SELECT DISTINCT posting_group_id, string_split(text, ' ') AS words FROM postings WHERE text <> ''
+    SELECT DISTINCT posting_group_id, string_split(text, ' ') AS words
+    FROM postings WHERE text <> ''
 ),
 counts AS (
     SELECT posting_group_id, size, word, count(*) AS f, count(*) OVER (PARTITION BY word) AS n

@@ -77,10 +77,9 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_with_test_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test the models per source, skipping what lies downstream of a failed test."""
     tables = Tables(spark, data_dir)
-    verdicts = gated_build.build_with_test_gate(
-        models.model_inputs(tables), read_rules(tables["quality_rules"]), new_folder(spark, "models")
-    )
-    return literal_table(spark, verdicts, gated_build.VERDICTS)
+    inputs, rules = models.model_inputs(tables), read_rules(tables["quality_rules"])
+    outcomes = gated_build.build_with_test_gate(inputs, rules, new_folder(spark, "models"))
+    return literal_table(spark, outcomes, gated_build.OUTCOMES)
 
 
 def recurring_batch_run(
@@ -88,6 +87,7 @@ def recurring_batch_run(
 ) -> DataFrame:
     """Extract, archive, load, check freshness, rebuild and test; then give daily role demand."""
     tables = Tables(spark, data_dir)
-    archive, store, output = restored_archive(tables), store_copy(tables), new_folder(spark, "batch")
+    archive, store = restored_archive(tables), store_copy(tables)
+    output = new_folder(spark, "batch")
     results = run_batch(tables["search_pages"], archive, store, tables, source, output)
     return results["role_demand_daily"].drop("role_demand_daily_id")

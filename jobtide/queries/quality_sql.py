@@ -11,6 +11,17 @@ _CATALOG_OF = {
     "exported_observations": "exported_postings",
 }
 
+# Per test, the failures that quality_report counts. The fields of a rule fill the gaps.
+RULE_FAILURES = {
+    "not_null": "FROM {model_name} WHERE {column_name} IS NULL",
+    "unique": "SELECT 1 FROM {model_name} GROUP BY {column_name} HAVING count({column_name}) > 1",
+    "accepted_values": """SELECT DISTINCT {column_name} FROM {model_name}
+        WHERE NOT list_contains({accepted_values}, {column_name})""",
+    "relationships": """FROM {model_name} child WHERE {column_name} IS NOT NULL AND NOT EXISTS
+        (FROM {other_model} parent WHERE parent.{other_column} = child.{column_name})""",
+    "at_most": "FROM {model_name} WHERE {column_name} > {other_column}",
+}
+
 SOURCE_FRESHNESS = """
 WITH newest AS (
     SELECT 'job_postings' AS table_name, max(loaded_at) AS newest_at FROM job_postings

@@ -47,8 +47,9 @@ SELECT *, (epoch_us(resumed_at) - epoch_us(last_seen_at)) / 3600e6 AS gap_hours,
     if(gap_hours > 48, 'error', 'warn') AS status
 FROM (
     SELECT source, search_country, search_role,
-        lag(observed_at) OVER (PARTITION BY source, search_country, search_role ORDER BY observed_at)
-            AS last_seen_at,
+        lag(observed_at) OVER (
+            PARTITION BY source, search_country, search_role ORDER BY observed_at
+        ) AS last_seen_at,
         observed_at AS resumed_at
     FROM job_posting_observations
 )

@@ -17,6 +17,7 @@ from jobtide.operators.scale import lookup_join
 from jobtide.schemas import ARCHIVE_FILE
 from jobtide.sources import files
 from jobtide.sources.scratch import materialize
+from jobtide.sources.tables import literal_table
 
 _STORED = "value string, country string, search_role string, date date"
 _SPLIT = ["part", "chunk", "part_name", "split_start"]
@@ -82,10 +83,10 @@ class Archive:
         only within one pass, or materialise the lines first.
         """
         chosen = self.files() if wanted is None else self.files().intersection(wanted)
-        reader = self.spark.read.schema(_STORED).option("lineSep", "\n")
         if not chosen:
-            return self.spark.createDataFrame([], _LINES).limit(0)
-        stored = reader.option("basePath", self.root).text([self._folder(f) for f in sorted(chosen)])
+            return literal_table(self.spark, [], _LINES)
+        reader = self.spark.read.schema(_STORED).options(basePath=self.root, lineSep="\n")
+        stored = reader.text([self._folder(file) for file in sorted(chosen)])
         return stored.select(
             F.coalesce("country", F.lit("")).alias("search_country"),
             F.coalesce("search_role", F.lit("")).alias("search_role"),

@@ -21,6 +21,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def existing(spark: SparkSession, path: str) -> str:
+    """The path itself, after making sure that a mistyped one is not taken for an empty one."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"no such file or folder: {path}")
+    return path
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = locate(spark, pattern)

@@ -71,7 +71,8 @@ class RawStore:
         Their id is a hash of their key, so that no other date of the log has to be read for it.
         """
         (
-            unknown.select(F.xxhash64(*OBSERVATION_KEY).alias("id"), *OBSERVATION_KEY, "observed_at")
+            unknown.withColumn("id", F.xxhash64(*OBSERVATION_KEY))
+            .select("id", *OBSERVATION_KEY, "observed_at")
             .hint("rebalance", "extract_date")
             .write.mode("append")
             .partitionBy("extract_date")

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from http.client import HTTPException
 from urllib.error import HTTPError
-from urllib.parse import quote, urlencode
+from urllib.parse import quote, urlencode, urlsplit
 from urllib.request import urlopen
 
 import pandas as pd
@@ -33,7 +33,7 @@ def http_get(url: str, timeout_seconds: float) -> Response:
             return response.status, response.read().decode(errors="replace")
     except HTTPError as error:
         return error.code, None
-    except (OSError, HTTPException):
+    except (OSError, HTTPException, ValueError):
         return None, None
 
 
@@ -50,6 +50,8 @@ class SearchService:
     transport: Callable[[str, float], Response] = http_get
 
     def __post_init__(self) -> None:
+        if urlsplit(self.base_url).scheme not in ("http", "https"):
+            raise ValueError(f"not an http or https address: {self.base_url}")
         if not (self.app_id and self.app_key):
             raise ValueError(f"missing credentials: set {APP_ID_VARIABLE} and {APP_KEY_VARIABLE}")
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide import schemas
-from jobtide.operators.payloads import judge_lines, map_lines
+from jobtide.operators.payloads import validate_lines, map_lines
 from jobtide.operators.run_dates import dates_in
 from jobtide.plans.parallel import run_together
 from jobtide.sources.raw_store import RawStore
@@ -40,7 +40,7 @@ class CatalogStream(StreamJob):
         return self.log("quarantine", f"{schemas.ARCHIVE_LINES}, reason string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return judge_lines(stream).withColumn("source", F.lit(self.source))
+        return validate_lines(stream).withColumn("source", F.lit(self.source))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         run_together(
@@ -84,7 +84,7 @@ class ObservationStream(StreamJob):
             pending = self.store.unknown_observations(self.inserted.read([batch]), "batch", dates)
         else:
             sightings = (
-                judge_lines(rows)
+                validate_lines(rows)
                 .where(F.col("reason").isNull())
                 .withColumns({"source": F.lit(self.source), "observed_at": F.col("written_at")})
             )

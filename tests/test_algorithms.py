@@ -98,7 +98,8 @@ def test_quantiles_are_exact(spark):
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 def test_the_rollup_is_within_five_percent(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    rows = (tuple(r.values()) for r in run_sql(market_sql.EXACT_DEMAND_ROLLUP, data_dir).to_pylist())
+    exact = run_sql(market_sql.EXACT_DEMAND_ROLLUP, data_dir).to_pylist()
+    rows = (tuple(row.values()) for row in exact)
     expected = {row[:5]: pytest.approx(row[5:], rel=0.05, abs=2) for row in rows}
     estimates = values(market.approx_demand_rollup(spark, data_dir))
     assert {row[:5]: row[5:] for row in estimates} == expected

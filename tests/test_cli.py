@@ -73,6 +73,16 @@ def test_init_takes_over_existing_tables_once(spark, run, odd_dir, tmp_path):
         assert values(taken.drop("id")) == values(original.drop("id"))
 
 
+@pytest.mark.parametrize(
+    "command",
+    ["init --import-from ./typo", "backfill --archive ./typo --source a", "build --output ./out"],
+)
+def test_a_missing_folder_is_an_error_of_one_line(run, capsys, command):
+    assert run(command) == 2
+    (complaint,) = capsys.readouterr().err.splitlines()
+    assert complaint.startswith("jobtide: error:")
+
+
 def test_a_missing_option_is_a_usage_error():
     with pytest.raises(SystemExit, match="2"):
         cli.parse(["load", "--data", "somewhere"])

@@ -64,7 +64,7 @@ def test_search_is_literal_and_ignores_case(spark):
 
 
 def test_ratios_take_halves_up_exactly(spark):
-    pairs = [(top, bottom) for top in (0, 1, 17, 201, 10**12 + 5) for bottom in (1, 3, 8, 200, 1000)]
+    pairs = [(a, b) for a in (0, 1, 17, 201, 10**12 + 5) for b in (1, 3, 8, 200, 1000)]
     rows = literal_table(spark, [*pairs, (1, 0)], "a bigint, b bigint")
     actual = [row[0] for row in rows.select(numbers.ratio_half_up(rows.a, rows.b, 2)).collect()]
     exact = [(Decimal(a) / b).quantize(Decimal("0.01"), ROUND_HALF_UP) for a, b in pairs]
@@ -127,5 +127,5 @@ def test_only_one_whole_json_object_parses(spark):
 
     shape = "struct<id: string, pay: variant, company: struct<name: string>>"
     parsed = with_json_object(numbered(spark, inputs), "object", F.col("value"), shape)
-    verdicts = parsed.select("value", F.col("object").isNotNull()).collect()
-    assert [candidate for candidate, parses in verdicts if parses != is_object(candidate)] == []
+    outcomes = parsed.select("value", F.col("object").isNotNull()).collect()
+    assert [candidate for candidate, parses in outcomes if parses != is_object(candidate)] == []

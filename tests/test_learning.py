@@ -106,7 +106,8 @@ def test_discovered_terms_are_mostly_skills_of_the_taxonomy(spark, sample_dir):
 
 def test_discovery_ranks_every_unknown_word_and_counts_its_postings(spark, odd_dir):
     tables = Tables(spark, odd_dir)
-    known = {word for (text,) in values(tables.dictionary, "pattern") for word in search_words(text)}
+    patterns = values(tables.dictionary, "pattern")
+    known = {word for (pattern,) in patterns for word in search_words(pattern)}
     texts = [set(search_words(text or "")) for (text,) in values(tables.postings, "description")]
     expected = {word: sum(word in text for text in texts) for word in set().union(*texts) - known}
 

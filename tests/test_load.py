@@ -91,7 +91,8 @@ def test_one_bad_line_fails_its_whole_file(store, prepare, stop_at_failure, afte
 def test_a_reextract_of_a_loaded_file_only_adds(store, prepare):
     prepare(line({"id": 1, "title": "old"}), line({"id": 2})).run()
     prepare(line({"id": 1, "title": "new"}), line({"id": 3})).run()
-    assert values(store.postings(), "job_id", "job_title") == [("1", "old"), ("2", None), ("3", None)]
+    titles = values(store.postings(), "job_id", "job_title")
+    assert titles == [("1", "old"), ("2", None), ("3", None)]
     assert store.observations().count() == 3
 
 

@@ -1,9 +1,9 @@
-"""Mapping and judging single archive lines."""
+"""Mapping and validating single archive lines."""
 
 import json
 from decimal import Decimal
 
-from jobtide.operators.payloads import judge_lines, map_lines
+from jobtide.operators.payloads import validate_lines, map_lines
 from jobtide.operators.profiles import payload_field_inventory
 from tests.builders import frame, line, posting, values
 
@@ -32,7 +32,7 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
         '{"id": "", "salary_min": null, "created": null, "company": "not an object"}': None,
     }
     lines = frame(spark, "archive_lines", [line(text) for text in [*cases, "", " \t"]])
-    assert dict(values(judge_lines(lines), "line_text", "reason")) == cases
+    assert dict(values(validate_lines(lines), "line_text", "reason")) == cases
 
 
 def test_salaries_are_rounded_from_their_written_digits(spark):

@@ -9,21 +9,12 @@ from jobtide.plans.gated_build import build_with_test_gate
 from jobtide.plans.models import MODELS, model_inputs
 from jobtide.queries import models, quality
 from jobtide.queries.models_sql import STORED_TABLES, VIEWS
+from jobtide.queries.quality_sql import RULE_FAILURES
 from jobtide.schemas import RULES
 from jobtide.sources.tables import Tables, literal_table
 from tests.builders import at, frame, posting, seen, skill, values, write_tables
 from tests.compare import connect
 
-FAILURES = {
-    "not_null": "FROM {model_name} WHERE {column_name} IS NULL",
-    "unique": "SELECT 1 FROM {model_name} GROUP BY {column_name} HAVING count({column_name}) > 1",
-    "accepted_values": """SELECT DISTINCT {column_name} FROM {model_name}
-        WHERE NOT list_contains({accepted_values}, {column_name})""",
-    "relationships": """FROM {model_name} child WHERE {column_name} IS NOT NULL AND NOT EXISTS
-        (FROM {other_model} parent WHERE parent.{other_column} = child.{column_name})""",
-    "at_most": "FROM {model_name} WHERE {column_name} > {other_column}",
-}
-
 
 def modelled(data_dir: str, source: str = "%"):
     """A database with all models, built from the rows of the sources that match."""
@@ -41,7 +32,7 @@ def size(database, statement: str) -> int:
 
 
 def failures(database, rule: Rule) -> int:
-    return size(database, FAILURES[rule.test_name].format(**rule._asdict()))
+    return size(database, RULE_FAILURES[rule.test_name].format(**rule._asdict()))
 
 
 def test_every_kind_of_test_finds_its_planted_fault(spark):
@@ -94,9 +85,9 @@ def test_the_standard_rules_are_those_of_the_sample_tables(spark, sample_dir):
 def test_freshness_thresholds_are_exclusive(spark):
     ages = [-1, 24, 24.001, 48, 48.001]
     log = frame(spark, "job_posting_observations", [seen(1, observed_at=at(1, 0)), seen(1, -5)])
-    verdicts = freshness(log, "observed_at", [at(1, hours) for hours in ages])
+    outcomes = freshness(log, "observed_at", [at(1, hours) for hours in ages])
     statuses = ["pass", "pass", "warn", "warn", "error"]
-    assert values(verdicts, "age_hours", "status") == list(zip(ages, statuses))
+    assert values(outcomes, "age_hours", "status") == list(zip(ages, statuses))
 
 
 def test_the_gate_equals_building_each_source_alone(spark, sample_dir):
@@ -114,9 +105,9 @@ def test_the_gate_equals_building_each_source_alone(spark, sample_dir):
             status = "failed" if failed else "passed"
             expected[source, name] = (status, failed, size(database, f"FROM {name}"))
 
-    verdicts = values(models.build_with_test_gate(spark, sample_dir))
-    assert verdicts == sorted((*node, *verdict) for node, verdict in expected.items())
-    assert {verdict[2] for verdict in verdicts} == {"passed", "failed", "skipped"}
+    outcomes = values(models.build_with_test_gate(spark, sample_dir))
+    assert outcomes == sorted((*node, *outcome) for node, outcome in expected.items())
+    assert {outcome[2] for outcome in outcomes} == {"passed", "failed", "skipped"}
 
 
 def test_a_skipped_source_keeps_its_rows_and_a_built_one_loses_stale_ones(spark, tmp_path):
@@ -128,8 +119,8 @@ def test_a_skipped_source_keeps_its_rows_and_a_built_one_loses_stale_ones(spark,
             skill_dictionary=[skill("sql")],
         )
         rules = [Rule(1, "stage_postings", "job_title", "not_null")]
-        verdicts = build_with_test_gate(model_inputs(Tables(spark, folder)), rules, str(tmp_path))
-        return {v.source: v.status for v in verdicts if v.model_name == "skill_demand_daily"}
+        outcomes = build_with_test_gate(model_inputs(Tables(spark, folder)), rules, str(tmp_path))
+        return {o.source: o.status for o in outcomes if o.model_name == "skill_demand_daily"}
 
     build("first", [posting(1, source=source, description="sql") for source in ("a/1", "b", "c")])
     statuses = build(

@@ -16,7 +16,8 @@ ROWS = 30_000
 @pytest.fixture
 def skewed(spark):
     """Key 0 holds a third of the rows."""
-    return spark.range(ROWS).withColumn("key", F.when(F.col("id") >= ROWS / 3, F.col("id"))).fillna(0)
+    key = F.when(F.col("id") < ROWS / 3, 0).otherwise(F.col("id"))
+    return spark.range(ROWS).withColumn("key", key)
 
 
 @pytest.fixture
@@ -50,12 +51,11 @@ def test_settings_that_are_not_small_are_refused(skewed):
 
 
 @pytest.mark.parametrize(
-    "query",
-    [models.posting_groups, models.posting_skills, models.skill_demand_daily, models.latest_postings],
+    "model", ["posting_groups", "posting_skills", "skill_demand_daily", "latest_postings"]
 )
-def test_descriptions_are_squashed_once_and_payloads_never_read(spark, sample_dir, query):
+def test_descriptions_are_squashed_once_and_payloads_never_read(spark, sample_dir, model):
     spark.conf.set("spark.sql.debug.maxToStringFields", "100")
-    plan = physical_plan(query(spark, sample_dir))
+    plan = physical_plan(getattr(models, model)(spark, sample_dir))
     squashing = [step for step in plan.splitlines() if "trim(description" in step]
     assert len(squashing) == 1 and "Project" in squashing[0]
     assert "raw_json" not in plan and "Python" not in plan

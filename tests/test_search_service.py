@@ -63,6 +63,11 @@ def test_credentials_are_required_and_never_shown(monkeypatch):
     assert "made-up-key" not in repr(SearchService.from_environment(URL))
 
 
+def test_an_address_without_scheme_is_refused_before_any_request():
+    with pytest.raises(ValueError, match="not an http"):
+        SearchService("search.invalid", "id", "key")
+
+
 class Answer(io.BytesIO):
     status = 200
 
@@ -73,6 +78,7 @@ class Answer(io.BytesIO):
         (Answer('{"a": "ö"}'.encode()), (200, '{"a": "ö"}')),
         (HTTPError(URL, 429, "slow down", None, None), (429, None)),
         (TimeoutError(), (None, None)),
+        (ValueError(f"cannot read {URL}?app_key=made-up-key"), (None, None)),
     ],
 )
 def test_http_outcomes_become_status_and_body(monkeypatch, outcome, expected):

@@ -68,8 +68,8 @@ def test_the_catalog_stream_inserts_and_quarantines_once(spark, tables, check_st
 
 def test_the_observation_stream_inserts_once(tables, check_stream):
     store, statement = store_copy(tables), updates_sql.STREAM_OBSERVATION_LOG
-    added = check_stream(ObservationStream, [store, "feed_a"], "archive_lines", "line_id", statement)
-    assert store.observations().count() == tables.observations.count() + added
+    new = check_stream(ObservationStream, [store, "feed_a"], "archive_lines", "line_id", statement)
+    assert store.observations().count() == tables.observations.count() + new
 
 
 def test_role_demand_in_any_order(tables, check_stream):
@@ -95,7 +95,8 @@ def test_gaps_within_and_across_batches(check_stream):
 
 def test_skill_facts_rewrite_only_the_dates_of_a_batch(spark, tmp_path):
     postings = frame(spark, "job_postings", [posting(n, description="sql") for n in (1, 2)])
-    lists = skill_lists(tag(fingerprint(postings), frame(spark, "skill_dictionary", [skill("sql")])))
+    dictionary = frame(spark, "skill_dictionary", [skill("sql")])
+    lists = skill_lists(tag(fingerprint(postings), dictionary))
     facts = SkillFacts(spark, str(tmp_path))
 
     def apply(batch: int, *rows: dict) -> set:

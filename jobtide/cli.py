@@ -24,7 +24,7 @@ from jobtide.plans.extract import archive_pages
 from jobtide.plans.gated_build import OUTCOMES, build_with_test_gate
 from jobtide.plans.load import prepare_load, quarantine_bad_lines
 from jobtide.plans.merge import merge_observations, merge_postings
-from jobtide.plans.models import MODELS, build_models, model_inputs
+from jobtide.plans.models import READS, build_models, model_inputs
 from jobtide.plans.setup import initialize
 from jobtide.queries.catalog import QUERIES
 from jobtide.queries.market import weekly_market_report
@@ -35,6 +35,7 @@ from jobtide.sources.raw_store import RawStore
 from jobtide.sources.search_service import SearchService
 from jobtide.sources.stored import replace_table
 from jobtide.sources.tables import Tables, literal_table
+from jobtide.streaming.catalog import STREAMS, open_stream
 
 _SHOWN_ROWS = 200
 _SHOWN_WIDTH = 60
@@ -136,7 +137,7 @@ def freshness(
 def build(data: Tables, output: str) -> None:
     """Rebuild the nine models."""
     built = build_models(model_inputs(data), f"{output}/models")
-    _show(row_counts("model_name", {model.name: built[model.name] for model in MODELS}))
+    _show(row_counts("model_name", {name: built[name] for name in READS}))
 
 
 def check(data: Tables, output: str) -> bool:
@@ -193,6 +194,21 @@ def batch(
     return any(troubles)
 
 
+def stream(
+    data: Tables,
+    job: str,
+    landing: str,
+    output: str,
+    source: str | None = None,
+    every: str | None = None,
+) -> None:
+    """Run a streaming job on the Parquet files of a landing folder, resuming where it stopped."""
+    streaming = open_stream(job, data, f"{output}/streams/{job}", source)
+    trigger = {"processingTime": every} if every else {}
+    streaming.start(landing, **trigger).awaitTermination()
+    streaming.read().show(_SHOWN_ROWS, _SHOWN_WIDTH)
+
+
 def query(data: Tables, name: str, output: str | None = None) -> None:
     """Run a ready-made query, show its first rows, and store all of them if asked to."""
     rows = QUERIES[name](data.spark, data.folder)
@@ -216,6 +232,7 @@ COMMANDS: list[Callable[..., bool | None]] = [
     dashboard,
     weekly_report,
     batch,
+    stream,
     query,
 ]
 
@@ -237,6 +254,9 @@ _OPTIONS = {
     "as_of": {"type": _instant, "help": "the time of the check, ISO 8601 (default: now)"},
     "warn_hours": {"type": float, "help": "warn above this age (default: %(default)s)"},
     "error_hours": {"type": float, "help": "fail above this age (default: %(default)s)"},
+    "job": {"choices": STREAMS, "help": "what to keep current"},
+    "landing": {"help": "the folder in which new files arrive"},
+    "every": {"help": "keep running, at an interval like '1 minute' (default: stop when done)"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of %(choices)s"},
 }
 

@@ -9,10 +9,23 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.keys import digest_key
 from jobtide.functions.text import normalize, squash, trim_to_null
-from jobtide.operators.scale import fits_broadcast
 from jobtide.schemas import POSTING_KEY, SEGMENT
 
 GROUP = "posting_group_id"
+# What makes two postings the same advert.
+ADVERT = ["search_country", "normalized_company_name", "normalized_job_title", "description_hash"]
+# What the groups model shows of a posting besides its group and its key.
+GROUP_DETAILS = [
+    *SEGMENT,
+    "job_title",
+    "company_name",
+    "location",
+    "normalized_company_name",
+    "normalized_job_title",
+    "description_hash",
+    "posted_date",
+    "extract_date",
+]
 
 
 def fingerprint(postings: DataFrame) -> DataFrame:
@@ -21,7 +34,6 @@ def fingerprint(postings: DataFrame) -> DataFrame:
     There is no shuffle. Squashing the description is the costliest step of most jobs, so it has
     a column of its own that tagging shares; Spark prunes whichever columns go unused.
     """
-    identity = ["source", "search_country", "normalized_company_name", "normalized_job_title"]
     return (
         postings.withColumn("squashed_description", squash(trim_to_null("description")))
         .withColumns(
@@ -32,34 +44,10 @@ def fingerprint(postings: DataFrame) -> DataFrame:
             }
         )
         .withColumn("description_hash", F.md5("normalized_description"))
-        .withColumn(GROUP, digest_key(*identity, "description_hash"))
+        .withColumn(GROUP, digest_key("source", *ADVERT))
     )
 
 
 def posting_groups(staged_postings: DataFrame) -> DataFrame:
     """Every posting with its group, and without its long texts."""
-    return fingerprint(staged_postings).select(
-        GROUP,
-        *POSTING_KEY,
-        *SEGMENT,
-        "job_title",
-        "company_name",
-        "location",
-        "normalized_company_name",
-        "normalized_job_title",
-        "description_hash",
-        "posted_date",
-        "extract_date",
-    )
-
-
-def skip_unobserved(postings: DataFrame, observations: DataFrame) -> DataFrame:
-    """Spare a later join with the observations the work of fingerprinting all postings.
-
-    Postings without one of these observations are dropped if the observed keys measure small
-    enough to broadcast. Otherwise all stay, as dropping them would shuffle their descriptions.
-    """
-    observed = observations.select(POSTING_KEY)
-    if fits_broadcast(observed):
-        return postings.join(F.broadcast(observed), POSTING_KEY, "left_semi")
-    return postings
+    return fingerprint(staged_postings).select(GROUP, *POSTING_KEY, *GROUP_DETAILS)

@@ -1,11 +1,11 @@
-"""Views of the market by week, place and country, counting opportunities beside postings."""
+"""Views of the market by week, place, country and source."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.dates import week_start
 from jobtide.functions.text import normalize
-from jobtide.operators.groups import GROUP
+from jobtide.operators.groups import ADVERT, GROUP
 from jobtide.operators.scale import lookup_join
 from jobtide.operators.sightings import sightings_of
 from jobtide.operators.skills import group_skills
@@ -103,5 +103,22 @@ def country_skill_comparison(
     return compared.dropna(subset="skill")
 
 
+def source_overlap(groups: DataFrame) -> DataFrame:
+    """Per source: its adverts, those that no other source has, and how early it has the rest.
+
+    An advert is what a group is, but across sources. A tie for the first date counts for all.
+    """
+    listings = groups.groupBy(*ADVERT, "source").agg(F.min("extract_date").alias("listed_on"))
+    all_sources = Window.partitionBy(ADVERT)
+    delay = F.datediff("listed_on", F.min("listed_on").over(all_sources))
+    compared = listings.withColumn("delay", F.when(F.count("*").over(all_sources) > 1, delay))
+    return compared.groupBy("source").agg(
+        F.count("*").alias("adverts"),
+        F.count_if(F.col("delay").isNull()).alias("exclusive_adverts"),
+        F.count_if(F.col("delay") == 0).alias("shared_listed_first"),
+        F.avg("delay").alias("shared_mean_delay_days"),
+    )
+
+
 def _groups_of(marked_tags: DataFrame) -> DataFrame:
     return marked_tags.where(F.col("skill").isNull()).select(*POSTING_KEY, GROUP)

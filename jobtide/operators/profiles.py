@@ -1,9 +1,9 @@
-"""Profiles and audits of the raw tables: volumes, faults, and what the loader does not show."""
+"""Profiles of the raw tables: volumes, faults, payload fields and spellings."""
 
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.json_objects import json_type, with_json_object
@@ -11,18 +11,8 @@ from jobtide.functions.numbers import total
 from jobtide.functions.text import normalize, trim_to_null
 from jobtide.operators.exports import inverted_salaries
 from jobtide.operators.payloads import MAPPED_FIELDS
-from jobtide.operators.scale import first_per_key, stack
-from jobtide.schemas import ARCHIVE_FILE, OBSERVATION_KEY, POSTING_KEY, RUN
-
-# The fields in which a later version of a posting is compared with the stored one.
-AUDITED_FIELDS = [
-    "job_title",
-    "company_name",
-    "location",
-    "description",
-    "salary_min",
-    "salary_max",
-]
+from jobtide.operators.scale import stack
+from jobtide.schemas import ARCHIVE_FILE, OBSERVATION_KEY, POSTING_KEY, RUN, SEGMENT
 
 
 def row_counts(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -43,6 +33,20 @@ def segment_volume(observations: DataFrame, day: date) -> DataFrame:
     return on_day.groupBy(ARCHIVE_FILE).agg(F.count("*").alias("observation_count"))
 
 
+def unusual_runs(observations: DataFrame, history: int = 7, factor: float = 2) -> DataFrame:
+    """The runs that brought less than 1 / `factor`, or more than `factor` times, the usual rows.
+
+    Usual is the median of the same source's and segment's last `history` runs before.
+    """
+    runs = observations.groupBy(RUN).agg(F.count("*").alias("observations"))
+    series = Window.partitionBy("source", *SEGMENT).orderBy("extract_date")
+    before = series.rowsBetween(-history, -1)
+    size, usual = F.col("observations"), F.col("usual_observations")
+    finding = F.when(size * factor < usual, "thin").when(size > usual * factor, "swollen")
+    compared = runs.withColumn("usual_observations", F.percentile(size, 0.5).over(before))
+    return compared.withColumn("finding", finding).dropna(subset="finding")
+
+
 def stored_per_run(catalog: DataFrame, observations: DataFrame) -> DataFrame:
     """Per source, date and segment: postings, observations, and those without a posting."""
     orphans = observations.join(catalog, POSTING_KEY, "left_anti")
@@ -110,19 +114,6 @@ def catalog_reconciliation(catalog: DataFrame, observations: DataFrame) -> DataF
     return compared.dropna(subset="issue")
 
 
-def discarded_changes(mapped_lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each field in which a catalogued posting differs from its newest archived version."""
-    values = F.array(*(F.col(name).cast("string") for name in AUDITED_FIELDS))
-    newest = first_per_key(mapped_lines, POSTING_KEY, [F.desc("extract_date"), F.desc("line_id")])
-    versions = newest.select(*POSTING_KEY, "line_id", values.alias("archived_value")).join(
-        catalog.select(*POSTING_KEY, values.alias("catalog_value")), POSTING_KEY
-    )
-    names = F.lit(AUDITED_FIELDS).alias("field_name")
-    fields = F.inline(F.arrays_zip(names, "catalog_value", "archived_value"))
-    unchanged = F.col("catalog_value").eqNullSafe(F.col("archived_value"))
-    return versions.select("job_id", fields, "line_id").where(~unchanged)
-
-
 def payload_field_inventory(postings: DataFrame) -> DataFrame:
     """Each top-level payload field per source and JSON type, and whether the loader maps it."""
     parsed = with_json_object(postings, "members", F.col("raw_json"), "map<string, variant>")

@@ -59,6 +59,23 @@ def lookup_join(
     return salted.join(copies, [*key, "salt"], how).drop("salt")
 
 
+def narrowed(large: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """Prepare a large table for a join with a batch, which needs only the batch's keys.
+
+    If those measure small enough to broadcast, all other rows are dropped where they are read, so
+    a small batch never shuffles a long history. Otherwise the table is returned whole.
+    """
+    keys = batch.select(key)
+    return large.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else large
+
+
+def with_keys_of(large: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """Exactly the rows whose key is in the batch, without a shuffle if the batch measures small."""
+    keys = batch.select(key)
+    wanted = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
+    return large.join(wanted, key, "left_semi")
+
+
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:

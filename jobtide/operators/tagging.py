@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.keys import digest_key
-from jobtide.operators.groups import GROUP, fingerprint
+from jobtide.operators.groups import GROUP, GROUP_DETAILS, fingerprint
 from jobtide.operators.scale import fits_broadcast
 from jobtide.schemas import POSTING_KEY, SEGMENT
+from jobtide.sources.scratch import materialize
 
 # Splitting a padded text always yields the empty word. It anchors the patterns in which every
 # word has a wildcard, and these are therefore tried on all texts.
 _ANY_TEXT = ""
+_SKILL_DETAILS = [*SEGMENT, "posted_date", "extract_date"]
 
 
 def pattern_usable(pattern: Column | str) -> Column:
@@ -62,8 +64,17 @@ def tag(
 
 def posting_skills(staged_postings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """One row per posting and skill, for a dictionary with one pattern per skill."""
-    tags = tag(fingerprint(staged_postings), dictionary, [*SEGMENT, "posted_date", "extract_date"])
-    return tags.select(digest_key(*POSTING_KEY, "skill").alias("job_skill_id"), "*")
+    return _as_posting_skills(tag(fingerprint(staged_postings), dictionary, _SKILL_DETAILS))
+
+
+def groups_and_skills(
+    staged_postings: DataFrame, dictionary: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """`posting_groups` and `posting_skills` from a single pass over the descriptions."""
+    columns = [GROUP, *GROUP_DETAILS]
+    marked = materialize(tag(fingerprint(staged_postings), dictionary, columns, with_markers=True))
+    groups = marked.where(F.col("skill").isNull()).select(GROUP, *POSTING_KEY, *GROUP_DETAILS)
+    return groups, _as_posting_skills(marked.dropna(subset="skill"))
 
 
 def distinct_patterns(taxonomy: DataFrame) -> DataFrame:
@@ -80,6 +91,11 @@ def taxonomy_tags(postings: DataFrame, taxonomy: DataFrame) -> DataFrame:
     )
 
 
+def _as_posting_skills(tags: DataFrame) -> DataFrame:
+    tag_id = digest_key(*POSTING_KEY, "skill").alias("job_skill_id")
+    return tags.select(tag_id, *POSTING_KEY, *_SKILL_DETAILS, "skill", "category")
+
+
 def _compile(dictionary: DataFrame) -> DataFrame:
     """Give each usable pattern its anchor, and the tests that confirm a candidate.
 

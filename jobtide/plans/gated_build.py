@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.operators.rules import Relations, Rule, count_failures
-from jobtide.operators.scale import collect_bounded, union_all
-from jobtide.plans.models import LAYERS, Model, define_models
+from jobtide.operators.scale import collect_bounded, stack, union_all
+from jobtide.plans.models import LAYERS, READS, VIEWS
 from jobtide.plans.parallel import run_together
 from jobtide.sources.raw_store import CATALOG, LOG
 from jobtide.sources.stored import replace_partitions
@@ -39,65 +39,72 @@ def build_with_test_gate(inputs: Relations, rules: Sequence[Rule], folder: str)
     spark = inputs[CATALOG].sparkSession
     named = inputs[CATALOG].select("source").union(inputs[LOG].select("source")).distinct()
     sources = sorted(row.source for row in collect_bounded(named.dropna(), "sources"))
-    # A rule may point at a model that is skipped or not built yet.
-    parents = define_models(inputs)
+    parents = _parents(inputs, rules)
+    outcomes = _test(inputs, dict.fromkeys(inputs, sources), rules, parents)
+
+    def passing(*names: str) -> list[str]:
+        passed = {(o.source, o.model_name) for o in outcomes if o.status == "passed"}
+        return [source for source in sources if all((source, name) in passed for name in names)]
 
     built = dict(inputs)
-    outcomes = _test(built, dict.fromkeys(inputs, sources), rules, parents)
     for layer in LAYERS:
-        passed = {(o.source, o.model_name) for o in outcomes if o.status == "passed"}
-        ready, builds = {}, []
-        for model in layer:
-            cleared = [s for s in sources if all((s, name) in passed for name in model.reads)]
-            outcomes += [Outcome(s, model.name, "skipped") for s in sources if s not in cleared]
-            if cleared:
-                ready[model.name] = cleared
-                builds.append(partial(_build, model, built, cleared, folder))
-        if ready:
-            built.update(zip(ready, run_together(spark, builds), strict=True))
-            outcomes += _test(built, ready, rules, parents)
+        defined = layer({name: _of_sources(rows, passing(name)) for name, rows in built.items()})
+        ready = {name: passing(*READS[name]) for name in defined}
+        writes = [partial(_store, name, defined[name], ready[name], folder) for name in defined]
+        built.update(zip(defined, run_together(spark, writes), strict=True))
+        outcomes += _test(built, ready, rules, parents)
+        for name in defined:
+            outcomes += [Outcome(s, name, "skipped") for s in sources if s not in ready[name]]
     return outcomes
 
 
-def _build(model: Model, built: Relations, sources: list[str], folder: str) -> DataFrame:
-    chosen = F.col("source").isin(sources)
-    rows = model.rows(built).where(chosen)
-    if model.materialized == "view":
-        return model.as_view(rows)
-    path = f"{folder}/{model.name}.parquet"
-    replace_partitions(rows, path, "source", even_if_empty=sources)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return stored.where(chosen).select(rows.columns)
+def _parents(inputs: Relations, rules: Sequence[Rule]) -> Relations:
+    """What the rules point at, made from all rows: it may be skipped, or not built yet."""
+    wanted = {rule.other_model for rule in rules}.intersection([*inputs, *READS])
+    relations = dict(inputs)
+    for layer in LAYERS:
+        if not wanted.issubset(relations):
+            relations.update(layer(relations))
+    return {name: relations[name] for name in wanted}
+
+
+def _of_sources(rows: DataFrame, sources: list[str]) -> DataFrame:
+    """The rows of the given sources. The dictionary has no sources and belongs to all."""
+    return rows.where(F.col("source").isin(sources)) if "source" in rows.columns else rows
 
 
 def _per_source(rows: DataFrame, sources: list[str]) -> DataFrame:
-    """The rows of the given sources. A table without sources belongs to each of them."""
     if "source" in rows.columns:
-        return rows.where(F.col("source").isin(sources))
+        return _of_sources(rows, sources)
     return rows.withColumn("source", F.explode(F.lit(sources).cast("array<string>")))
 
 
+def _store(name: str, rows: DataFrame, sources: list[str], folder: str) -> DataFrame:
+    rows = _of_sources(rows, sources)
+    if name in VIEWS or not sources:
+        return rows
+    path = f"{folder}/{name}.parquet"
+    replace_partitions(rows, path, "source", even_if_empty=sources)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _of_sources(stored, sources).select(rows.columns)
+
+
 def _test(
     built: Relations, sources: Mapping[str, list[str]], rules: Sequence[Rule], parents: Relations
 ) -> list[Outcome]:
     """Count and test the named relations for their sources, in one job."""
-    own = [rule for rule in rules if rule.model_name in sources]
-    runnable = [rule for rule in own if rule.can_run(parents)]
     anywhere = sorted(set().union(*sources.values()))
+    if not anywhere:
+        return []
     tested = {name: _per_source(built[name], sources[name]) for name in sources}
-    pointed_at = {rule.other_model for rule in runnable}.intersection(parents)
-
-    failures = count_failures(
-        runnable,
-        tested,
-        parents={name: _per_source(parents[name], anywhere) for name in pointed_at},
-        within=["source"],
-    )
-    sizes = (
-        rows.groupBy("source").count().withColumn("model_name", F.lit(name))
-        for name, rows in tested.items()
-    )
-    found = collect_bounded(union_all([failures, *sizes]), "test results")
+    own = [rule for rule in rules if rule.model_name in tested]
+    runnable = [rule for rule in own if rule.can_run({**parents, **built})]
+
+    scoped_parents = {name: _per_source(rows, anywhere) for name, rows in parents.items()}
+    failures = count_failures(runnable, tested, scoped_parents, within=["source"])
+    members = stack("model_name", {name: rows.select("source") for name, rows in tested.items()})
+    sizes = members.groupBy("source", "model_name").count()
+    found = collect_bounded(union_all([failures, sizes]), "test results")
     failing = {(row.source, row.rule_id) for row in found}
     row_counts = {(row.source, row.model_name): row["count"] for row in found}
 

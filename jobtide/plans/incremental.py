@@ -14,6 +14,7 @@ from jobtide import schemas
 from jobtide.operators.demand import skill_demand_daily
 from jobtide.operators.lifetimes import SUMMARY, lifetimes, merge_summaries, summarize_sightings
 from jobtide.operators.run_dates import dates_in
+from jobtide.operators.scale import narrowed, with_keys_of
 from jobtide.schemas import BY_POSTING, OBSERVATION_KEY
 from jobtide.sources.stored import BatchLog, UpsertTable, read_or_empty, replace_partitions
 
@@ -39,7 +40,8 @@ class SkillFacts:
         if not dates:
             return
         touched = log.read().where(F.col("extract_date").isin(dates))
-        facts = skill_demand_daily(touched, skill_lists, greatest=["batch"])
+        lists = narrowed(skill_lists, touched, BY_POSTING)
+        facts = skill_demand_daily(touched, lists, greatest=["batch"])
         writers = min(len(dates), self.spark.sparkContext.defaultParallelism)
         facts = facts.withColumnRenamed("batch", "last_batch")
         replace_partitions(facts.repartition(writers, "extract_date"), self._facts, "extract_date")
@@ -69,9 +71,10 @@ class LatestPostings:
     def apply(self, batch: int, observations: DataFrame, catalog: DataFrame) -> None:
         """Merge the batch into the rows of its catalogued postings; only those are written."""
         numbers = (F.lit(batch).alias(name) for name in ("first_batch", "last_batch"))
-        arrived = summarize_sightings(observations, *numbers).join(catalog, BY_POSTING, "left_semi")
-        touched = observations.select(BY_POSTING).distinct()
-        known = self.table.read().join(touched, BY_POSTING, "left_semi")
+        catalogued = narrowed(catalog, observations, BY_POSTING)
+        summaries = summarize_sightings(observations, *numbers)
+        arrived = summaries.join(catalogued, BY_POSTING, "left_semi")
+        known = with_keys_of(self.table.read(), observations, BY_POSTING)
         merged = merge_summaries(
             arrived.unionByName(known),
             F.min("first_batch").alias("first_batch"),

@@ -1,118 +1,92 @@
 """The nine analytical models, and the job that rebuilds them from the raw tables."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from jobtide.operators import demand, groups, lifetimes, staging, tagging
+from jobtide.operators import demand, lifetimes, staging, tagging
 from jobtide.operators.groups import GROUP
+from jobtide.operators.rules import Relations
 from jobtide.plans.parallel import run_together
 from jobtide.schemas import BY_POSTING
-from jobtide.sources.scratch import materialize
 from jobtide.sources.stored import replace_table
 from jobtide.sources.tables import Tables
 
+# Each model, in build order, and what it is made from.
+READS = {
+    "stage_postings": ["job_postings"],
+    "stage_observations": ["job_posting_observations"],
+    "posting_groups": ["stage_postings"],
+    "posting_skills": ["stage_postings", "skill_dictionary"],
+    "role_demand_daily": ["stage_observations", "posting_groups"],
+    "skill_demand_daily": ["stage_observations", "posting_groups", "posting_skills"],
+    "latest_postings": ["stage_observations", "posting_groups", "stage_postings"],
+    "segment_skill_demand": ["skill_demand_daily"],
+    "deduped_skill_demand": ["segment_skill_demand"],
+}
+# These end with the session. The other models are stored tables.
+VIEWS = ["stage_postings", "stage_observations", "posting_skills"]
+
+
+def _staged(built: Relations) -> Relations:
+    return {
+        "stage_postings": staging.stage_postings(built["job_postings"]),
+        "stage_observations": staging.stage_observations(built["job_posting_observations"]),
+    }
 
-@dataclass(frozen=True)
-class Model:
-    """A relation computed from others: a stored 'table', or a 'view' that ends with the session."""
-
-    name: str
-    materialized: str
-    compute: Callable[..., DataFrame]
-    reads: tuple[str, ...]
-    # A costly view is computed once per build, and not again by everything that reads it.
-    costly: bool = False
-
-    def rows(self, relations: Mapping[str, DataFrame]) -> DataFrame:
-        """The model's plan on top of the relations that it reads."""
-        return self.compute(*(relations[name] for name in self.reads))
-
-    def as_view(self, rows: DataFrame) -> DataFrame:
-        """Make the rows available to `spark.sql` under the model's name."""
-        rows = materialize(rows) if self.costly else rows
-        rows.createOrReplaceTempView(self.name)
-        return rows
-
-
-def _skill_demand_daily(observations: DataFrame, grouped: DataFrame, tags: DataFrame) -> DataFrame:
-    with_groups = tags.join(grouped.select(*BY_POSTING, GROUP), BY_POSTING)
-    return demand.skill_demand_daily(observations, demand.skill_lists(with_groups))
-
-
-def _latest_postings(observations: DataFrame, grouped: DataFrame, staged: DataFrame) -> DataFrame:
-    details = staged.select(*BY_POSTING, "country", "redirect_url")
-    return lifetimes.latest_postings(observations, grouped.join(details, BY_POSTING))
-
-
-_SIGHTINGS = ("stage_observations", "posting_groups")
-
-# The models of one layer read only the inputs and earlier layers.
-LAYERS = (
-    (
-        Model("stage_postings", "view", staging.stage_postings, ("job_postings",)),
-        Model(
-            "stage_observations", "view", staging.stage_observations, ("job_posting_observations",)
-        ),
-    ),
-    (
-        Model("posting_groups", "table", groups.posting_groups, ("stage_postings",)),
-        Model(
-            "posting_skills",
-            "view",
-            tagging.posting_skills,
-            ("stage_postings", "skill_dictionary"),
-            costly=True,
-        ),
-    ),
-    (
-        Model("role_demand_daily", "table", demand.role_demand_daily, _SIGHTINGS),
-        Model("skill_demand_daily", "table", _skill_demand_daily, (*_SIGHTINGS, "posting_skills")),
-        Model("latest_postings", "table", _latest_postings, (*_SIGHTINGS, "stage_postings")),
-    ),
-    (Model("segment_skill_demand", "table", demand.segment_skill_demand, ("skill_demand_daily",)),),
-    (
-        Model(
-            "deduped_skill_demand", "table", demand.deduped_skill_demand, ("segment_skill_demand",)
-        ),
-    ),
-)
-MODELS = [model for layer in LAYERS for model in layer]
 
+def _from_texts(built: Relations) -> Relations:
+    groups, skills = tagging.groups_and_skills(built["stage_postings"], built["skill_dictionary"])
+    return {"posting_groups": groups, "posting_skills": skills}
 
-def model_inputs(tables: Tables) -> dict[str, DataFrame]:
-    """The three tables that the models are built from."""
+
+def _from_sightings(built: Relations) -> Relations:
+    seen, groups = built["stage_observations"], built["posting_groups"]
+    tags = built["posting_skills"].join(groups.select(*BY_POSTING, GROUP), BY_POSTING)
+    details = built["stage_postings"].select(*BY_POSTING, "country", "redirect_url")
     return {
-        "job_postings": tables.spread("job_postings"),
-        "job_posting_observations": tables["job_posting_observations"],
-        "skill_dictionary": tables["skill_dictionary"],
+        "role_demand_daily": demand.role_demand_daily(seen, groups),
+        "skill_demand_daily": demand.skill_demand_daily(seen, demand.skill_lists(tags)),
+        "latest_postings": lifetimes.latest_postings(seen, groups.join(details, BY_POSTING)),
     }
 
 
-def define_models(inputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The inputs and the plans of all models, by name. Nothing is written."""
-    relations = dict(inputs)
-    for model in MODELS:
-        relations[model.name] = model.rows(relations)
-    return relations
+def _summed(built: Relations) -> Relations:
+    return {"segment_skill_demand": demand.segment_skill_demand(built["skill_demand_daily"])}
+
+
+def _published(built: Relations) -> Relations:
+    return {"deduped_skill_demand": demand.deduped_skill_demand(built["segment_skill_demand"])}
+
+
+# Each layer defines some models on top of the inputs and the layers before it.
+LAYERS = (_staged, _from_texts, _from_sightings, _summed, _published)
+
+
+def model_inputs(tables: Tables) -> dict[str, DataFrame]:
+    """The three tables that the models are built from."""
+    return {
+        "job_postings": tables.postings,
+        "job_posting_observations": tables.observations,
+        "skill_dictionary": tables.dictionary,
+    }
 
 
-def build_models(inputs: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+def build_models(inputs: Relations, folder: str) -> dict[str, DataFrame]:
     """Define the views and replace the tables in `folder`; return inputs and models by name.
 
-    Later models read the stored earlier ones, so no description is fingerprinted twice.
+    Descriptions are read once, and later models read the stored earlier ones. Afterwards
+    `spark.sql` knows every model by its name.
     """
-    relations = dict(inputs)
 
-    def build(model: Model) -> tuple[str, DataFrame]:
-        rows = model.rows(relations)
-        if model.materialized == "view":
-            return model.name, model.as_view(rows)
-        return model.name, replace_table(rows, folder, model.name)
+    def publish(name: str, rows: DataFrame) -> DataFrame:
+        model = rows if name in VIEWS else replace_table(rows, folder, name)
+        model.createOrReplaceTempView(name)
+        return model
 
-    spark = inputs["job_postings"].sparkSession
+    spark, built = inputs["job_postings"].sparkSession, dict(inputs)
     for layer in LAYERS:
-        relations.update(run_together(spark, [partial(build, model) for model in layer]))
-    return relations
+        defined = layer(built)
+        writes = [partial(publish, name, rows) for name, rows in defined.items()]
+        built.update(zip(defined, run_together(spark, writes), strict=True))
+    return built

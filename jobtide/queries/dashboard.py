@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from jobtide.operators import browse, demand, inflation, leaderboard
 from jobtide.operators.browse import Search
-from jobtide.operators.groups import fingerprint, skip_unobserved
+from jobtide.operators.groups import fingerprint
 from jobtide.operators.profiles import row_counts
 from jobtide.operators.run_dates import complete_dates, on_dates, on_latest_date
+from jobtide.operators.scale import narrowed
 from jobtide.operators.staging import stage_postings
 from jobtide.operators.tagging import tag
 from jobtide.plans.dashboard import publish_dashboard
 from jobtide.plans.models import build_models, model_inputs
 from jobtide.queries import models
+from jobtide.schemas import POSTING_KEY
 from jobtide.sources.scratch import materialize, new_folder
 from jobtide.sources.tables import Tables
 
@@ -94,7 +96,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def _latest_run(tables: Tables) -> tuple[DataFrame, DataFrame]:
     """The observations of the latest date, and the groups of at least their postings."""
     observations = on_latest_date(tables.observations)
-    postings = skip_unobserved(tables["job_postings"], observations)
+    postings = narrowed(tables["job_postings"], observations, POSTING_KEY)
     return observations, fingerprint(stage_postings(postings))
 
 

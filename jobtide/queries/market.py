@@ -23,6 +23,11 @@ def company_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     return inflation.company_inflation(_observed(Tables(spark, data_dir)))
 
 
+def source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each source is worth: the adverts only it has, and how early it has the shared ones."""
+    return market.source_overlap(fingerprint(Tables(spark, data_dir).postings))
+
+
 def posting_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """From run to run, the postings that are new, retained, returning or gone in each segment."""
     return turnover.posting_churn(Tables(spark, data_dir).observations)

@@ -32,6 +32,20 @@ FROM (
 WHERE estimated_inflation > 0
 """
 
+SOURCE_OVERLAP = f"""
+WITH {POSTINGS},
+listings AS (
+    SELECT source, [search_country, normalized_company_name, normalized_job_title, text] AS advert,
+        min(extract_date) AS listed_on
+    FROM postings GROUP BY ALL
+),
+adverts AS (SELECT advert, count(*) AS sources, min(listed_on) AS since FROM listings GROUP BY ALL)
+SELECT source, count(*) AS adverts, count(*) FILTER (sources = 1) AS exclusive_adverts,
+    count(*) FILTER (sources > 1 AND listed_on = since) AS shared_listed_first,
+    avg(listed_on - since) FILTER (sources > 1) AS shared_mean_delay_days
+FROM listings JOIN adverts USING (advert) GROUP BY source
+"""
+
 POSTING_CHURN = """
 WITH runs AS (
     SELECT source, search_country, search_role, extract_date, list(DISTINCT job_id) AS jobs

@@ -1,6 +1,7 @@
 """The analytical models, one by one and built together."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobtide.operators import demand, groups, lifetimes, staging, tagging
 from jobtide.operators.groups import fingerprint
@@ -68,10 +69,9 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all nine models, and give each one's form and size."""
     inputs = models.model_inputs(Tables(spark, data_dir))
     built = models.build_models(inputs, new_folder(spark, "models"))
-    forms = {model.name: model.materialized for model in models.MODELS}
-    sizes = row_counts("model_name", {name: built[name] for name in forms})
-    listed = literal_table(spark, forms.items(), "model_name string, materialized string")
-    return listed.join(sizes, "model_name")
+    form = F.when(F.col("model_name").isin(models.VIEWS), "view").otherwise("table")
+    sizes = row_counts("model_name", {name: built[name] for name in models.READS})
+    return sizes.select("model_name", form.alias("materialized"), "row_count")
 
 
 def build_with_test_gate(spark: SparkSession, data_dir: str) -> DataFrame:

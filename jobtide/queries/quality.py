@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.defaults import ACCEPTED_SEGMENTS, CATEGORIES
 from jobtide.functions.text import trim_to_null
-from jobtide.operators import checks, demand, profiles, rules
+from jobtide.operators import checks, demand, profiles, rules, versions
 from jobtide.operators.exports import REQUIRED_IN_OBSERVATIONS, REQUIRED_IN_POSTINGS
 from jobtide.operators.payloads import map_lines
 from jobtide.operators.scale import stack
@@ -134,6 +134,11 @@ def segment_volume(
     return profiles.segment_volume(Tables(spark, data_dir).observations, day)
 
 
+def unusual_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that brought under half, or over twice, what their search usually brings."""
+    return profiles.unusual_runs(Tables(spark, data_dir).observations)
+
+
 def catalog_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings never observed, sightings without a posting, and first dates that disagree."""
     tables = Tables(spark, data_dir)
@@ -145,8 +150,16 @@ def discarded_posting_changes(
 ) -> DataFrame:
     """What keeping first versions hides: fields in which the newest archived version differs."""
     tables = Tables(spark, data_dir)
-    versions = map_lines(tables.spread("archive_lines"), source)
-    return profiles.discarded_changes(versions, tables[CATALOG])
+    archived = map_lines(tables.spread("archive_lines"), source)
+    return versions.discarded_changes(archived, tables[CATALOG])
+
+
+def posting_versions(
+    spark: SparkSession, data_dir: str, source: str = ARCHIVED_SOURCE
+) -> DataFrame:
+    """The history of each archived posting: when it was edited, and in which fields."""
+    lines = Tables(spark, data_dir).spread("archive_lines")
+    return versions.version_history(map_lines(lines, source))
 
 
 def payload_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the queries of `quality` return, in DuckDB SQL."""
 
 from jobtide.defaults import ACCEPTED_SEGMENTS, CATEGORIES
-from jobtide.operators.profiles import AUDITED_FIELDS
+from jobtide.operators.versions import AUDITED_FIELDS
 from jobtide.queries.models_sql import SEGMENT_SKILL_DEMAND, SKILL_DEMAND_DAILY
 from jobtide.queries.shared_sql import LINES, POSTINGS, json_object, trimmed
 
@@ -139,6 +139,19 @@ SELECT search_country, search_role, extract_date, count(*) AS observation_count
 FROM job_posting_observations WHERE extract_date = DATE '2026-01-30' GROUP BY ALL
 """
 
+UNUSUAL_RUNS = """
+SELECT *, if(observations < usual_observations, 'thin', 'swollen') AS finding
+FROM (
+    SELECT source, extract_date, search_country, search_role, count(*) AS observations,
+        median(count(*)) OVER (
+            PARTITION BY source, search_country, search_role ORDER BY extract_date
+            ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
+        ) AS usual_observations
+    FROM job_posting_observations GROUP BY source, extract_date, search_country, search_role
+)
+WHERE observations NOT BETWEEN usual_observations / 2 AND usual_observations * 2
+"""
+
 CATALOG_RECONCILIATION = """
 SELECT source, job_id,
     CASE
@@ -169,6 +182,24 @@ newest AS (
     for field in AUDITED_FIELDS
 )
 
+_DIFFERING = ", ".join(
+    f"if(new.{field} IS DISTINCT FROM old.{field}, '{field}', NULL)" for field in AUDITED_FIELDS
+)
+
+POSTING_VERSIONS = f"""
+WITH {LINES},
+daily AS (FROM good_lines QUALIFY line_id = max(line_id) OVER (PARTITION BY job_id, extract_date)),
+compared AS (
+    SELECT new.*, if(old.line_id IS NULL, NULL, concat_ws(',', {_DIFFERING})) AS changed_fields
+    FROM daily new
+    ASOF LEFT JOIN daily old ON new.job_id = old.job_id AND new.extract_date > old.extract_date
+)
+SELECT source, job_id, row_number() OVER history AS version_no, extract_date AS valid_from,
+    lead(extract_date) OVER history AS valid_until, changed_fields, line_id
+FROM compared WHERE changed_fields IS DISTINCT FROM ''
+WINDOW history AS (PARTITION BY job_id ORDER BY extract_date)
+"""
+
 PAYLOAD_FIELD_INVENTORY = f"""
 WITH members AS (
     SELECT source, extract_date, unnest(json_keys(doc)) AS field_name,

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide import schemas
-from jobtide.operators.scale import first_per_key
-from jobtide.schemas import OBSERVATION_KEY, POSTING_KEY
+from jobtide.operators.scale import first_per_key, narrowed
+from jobtide.schemas import BY_POSTING, OBSERVATION_KEY
 from jobtide.sources.stored import read_or_empty
 from jobtide.sources.tables import Tables
 
@@ -43,8 +43,8 @@ class RawStore:
 
     def unknown_postings(self, candidates: DataFrame, arrival: list[str]) -> DataFrame:
         """The first candidate, by the `arrival` columns, of each key that the catalog lacks."""
-        firsts = first_per_key(candidates, POSTING_KEY, arrival)
-        return firsts.join(self.postings(), POSTING_KEY, "left_anti")
+        known = narrowed(self.postings().select(BY_POSTING), candidates, BY_POSTING)
+        return first_per_key(candidates, BY_POSTING, arrival).join(known, BY_POSTING, "left_anti")
 
     def unknown_observations(
         self, candidates: DataFrame, arrival: str, dates: list[date]

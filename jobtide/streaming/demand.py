@@ -17,9 +17,9 @@ from jobtide.operators.demand import grouped_sightings
 from jobtide.operators.groups import GROUP, fingerprint
 from jobtide.operators.inflation import with_inflation
 from jobtide.operators.run_dates import dates_in
-from jobtide.operators.scale import union_all
+from jobtide.operators.scale import narrowed, union_all, with_keys_of
 from jobtide.operators.tagging import tag
-from jobtide.schemas import RUN
+from jobtide.schemas import POSTING_KEY, RUN
 from jobtide.sources.stored import BatchLog
 from jobtide.streaming.job import StreamJob
 
@@ -50,7 +50,7 @@ class RoleDemandStream(StreamJob):
         return self.log("counts", f"{_RUN}, {measures}")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        sightings = grouped_sightings(rows, self.groups)
+        sightings = grouped_sightings(rows, narrowed(self.groups, rows, POSTING_KEY))
         seen = sightings.unpivot(RUN, ["job_id", GROUP], "kind", "member").dropna().distinct()
         earlier = self.members.read(self.members.batches(before=batch))
         counted = earlier.where(F.col("extract_date").isin(dates_in(rows)))
@@ -98,7 +98,7 @@ class SkillDemandStream(StreamJob):
         counted = tags.groupBy(GROUP, *_SKILL_DAY).agg(F.count("*").alias("new_postings"))
         arrived = self.arrivals.write(batch, counted)
         earlier = self.arrivals.read(self.arrivals.batches(before=batch))
-        touched = union_all([arrived, earlier.join(arrived, GROUP, "left_semi")])
+        touched = union_all([arrived, with_keys_of(earlier, arrived, [GROUP])])
 
         # What the touched groups count for now, less what they counted for before this batch.
         is_earlier, day = F.col("batch").isNotNull(), F.col("extract_date")

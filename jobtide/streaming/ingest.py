@@ -16,6 +16,7 @@ from jobtide.operators.payloads import validate_lines, map_lines
 from jobtide.operators.run_dates import dates_in
 from jobtide.plans.parallel import run_together
 from jobtide.sources.raw_store import RawStore
+from jobtide.sources.scratch import materialize
 from jobtide.sources.stored import BatchLog
 from jobtide.streaming.job import StreamJob
 
@@ -43,13 +44,12 @@ class CatalogStream(StreamJob):
         return validate_lines(stream).withColumn("source", F.lit(self.source))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        run_together(
-            self.spark,
-            [
-                lambda: self.quarantine.write(batch, rows.dropna(subset="reason")),
-                lambda: self._insert(rows.where(F.col("reason").isNull()), batch),
-            ],
-        )
+        lines = materialize(rows)
+        steps = [
+            lambda: self.quarantine.write(batch, lines.dropna(subset="reason")),
+            lambda: self._insert(lines.where(F.col("reason").isNull()), batch),
+        ]
+        run_together(self.spark, steps)
 
     def read(self) -> DataFrame:
         return self.inserted.read().drop("batch")

@@ -5,7 +5,7 @@ import pytest
 from jobtide import cli
 from jobtide.defaults import COUNTRIES, ROLES
 from jobtide.sources.tables import Tables
-from tests.builders import frame, page, posting, seen, values, write_tables
+from tests.builders import frame, line, page, posting, seen, values, write_tables
 
 SEGMENTS = [{"search_country": c, "search_role": role} for c in COUNTRIES for role in ROLES]
 
@@ -65,6 +65,17 @@ def test_a_merged_stray_country_fails_the_gate(run, data, tmp_path):
     assert run("gated-build --output ./out") == 1
 
 
+def test_streams_fill_the_raw_tables_and_count_them(spark, run, data, tmp_path, capsys):
+    lines = [line({"id": n, "description": "Python"}) for n in (1, 2, 2)]
+    frame(spark, "archive_lines", lines).write.parquet(f"{tmp_path}/lines")
+    assert run("stream --job catalog --landing ./lines --output ./out") == 2
+    for job in ("catalog", "log"):
+        assert run(f"stream --job {job} --landing ./lines --output ./out --source feed") == 0
+    data.observations.write.parquet(f"{tmp_path}/sightings")
+    assert run("stream --job role-demand --landing ./sightings --output ./out") == 0
+    assert "|feed|2026-01-01|de|data_engineer|2|1|1|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_init_takes_over_existing_tables_once(spark, run, odd_dir, tmp_path):
     for _ in range(2):
         assert run(f"init --import-from {odd_dir}") == 0

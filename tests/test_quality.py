@@ -6,7 +6,7 @@ from jobtide import defaults
 from jobtide.operators.checks import freshness
 from jobtide.operators.rules import Rule, quality_report, read_rules
 from jobtide.plans.gated_build import build_with_test_gate
-from jobtide.plans.models import MODELS, model_inputs
+from jobtide.plans.models import READS, model_inputs
 from jobtide.queries import models, quality
 from jobtide.queries.models_sql import STORED_TABLES, VIEWS
 from jobtide.queries.quality_sql import RULE_FAILURES
@@ -93,7 +93,7 @@ def test_freshness_thresholds_are_exclusive(spark):
 def test_the_gate_equals_building_each_source_alone(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     rules = read_rules(tables["quality_rules"])
-    reads = dict.fromkeys(model_inputs(tables), ()) | {model.name: model.reads for model in MODELS}
+    reads = dict.fromkeys(model_inputs(tables), ()) | READS
     expected = {}
     for (source,) in values(tables.observations.select("source").distinct()):
         database = modelled(sample_dir, source)

@@ -183,7 +183,7 @@ def batch(
         data,
         source,
         output,
-        dates=date and [date],
+        dates=[date] if date else None,
     )
     troubles = [
         _show(results["extract_runs"], "run_failed"),

@@ -1,5 +1,7 @@
 """Keeping costly expressions from being computed more than once per row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,3 +12,8 @@ def evaluated_once(value: Column) -> Column:
     Spark copies an expression into every filter that tests it, but not across a generator.
     """
     return F.explode(F.array(value))
+
+
+def using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """`expression(value)`, with the value computed once however often the expression uses it."""
+    return F.transform(F.array(value), expression)[0]

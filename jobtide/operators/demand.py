@@ -5,7 +5,7 @@ A date without a run has no rows; it is never filled with zeros. All distinct co
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.keys import digest_key
@@ -86,7 +86,7 @@ def segment_skill_demand(daily: DataFrame) -> DataFrame:
         F.max("extract_date").alias("latest_extract_date"),
     )
 
-    def per_run(mentions: str):
+    def per_run(mentions: str) -> Column:
         return ratio_half_up(F.col(mentions), F.col("active_run_days"), places=2)
 
     return totals.select(

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.operators.scale import fits_broadcast, lookup_join
@@ -47,7 +47,7 @@ def pagerank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
         arcs.groupBy("node").agg(F.count("*").alias("links"), F.sum("weight").alias("total_weight"))
     )
     node_count = max(nodes.count(), 1)
-    as_lookup = F.broadcast if fits_broadcast(nodes) else lambda rows: rows
+    few_nodes = fits_broadcast(nodes)
 
     ranks = nodes.withColumn("rank", F.lit(1 / node_count))
     for done in range(iterations):
@@ -58,7 +58,7 @@ def pagerank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
         )
         received = F.sum(F.col("offer") * F.col("weight"))
         ranks = (
-            arcs.join(as_lookup(offers), "neighbour")
+            arcs.join(F.broadcast(offers) if few_nodes else offers, "neighbour")
             .groupBy("node")
             .agg(
                 F.count("*").alias("links"),
@@ -75,12 +75,16 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 
 def _both_ways(links: DataFrame, *columns: str) -> DataFrame:
-    arcs = (F.struct(F.col(x).alias("node"), F.col(y).alias("neighbour")) for x, y in ("ab", "ba"))
-    return links.select(F.inline(F.array(*arcs)), *columns)
+    def arc(node: str, neighbour: str) -> Column:
+        return F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
+
+    return links.select(F.inline(F.array(arc("a", "b"), arc("b", "a"))), *columns)
 
 
 def _choose_hubs(links: DataFrame, seed: int) -> DataFrame:
-    def ticket(node: str):
+    """Each node's `hub`: itself or a neighbour, whichever draws the smallest hash."""
+
+    def ticket(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("hub"))
 
     winner = F.least(F.min(ticket("neighbour")), ticket("node"))
@@ -93,11 +97,13 @@ def _move_end(links: DataFrame, merge: DataFrame, end: str, other_end: str) -> D
 
 
 def _resolve_remainder(links: DataFrame) -> DataFrame:
+    """Hook each root onto the smallest root linked to it, and flatten, until no link is left."""
+
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if not batches:
             return
-        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches])
+        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches])
         encoded = ends.dictionary_encode()
         nodes, (a, b) = encoded.dictionary, encoded.indices.to_numpy().reshape(2, -1)
         root = np.arange(len(nodes))

@@ -1,6 +1,6 @@
 """Views of the market by week, place, country and source."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.dates import week_start
@@ -20,6 +20,7 @@ def weekly_market(observations: DataFrame, marked_tags: DataFrame) -> DataFrame:
 
     `marked_tags` comes from tagging with markers, and is read twice.
     """
+    # The dates of a week are kept as a bit per weekday.
     weekday = F.expr("shiftleft(1, weekday(extract_date))")
     postings = (
         sightings_of(_groups_of(marked_tags), observations)
@@ -94,7 +95,7 @@ def country_skill_comparison(
         .agg(*(F.count_if(F.col("search_country") == c).alias(f"{c}_groups") for c in countries))
     )
 
-    def share(country: str):
+    def share(country: str) -> Column:
         having = F.col(f"{country}_groups")
         return F.try_divide(having, F.max(having).over(Window.partitionBy("search_role")))
 

@@ -6,6 +6,7 @@ A *run* is the pages of one search, started at one time.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.functions.evaluation import using
 from jobtide.functions.json_objects import with_json_object
 from jobtide.functions.numbers import total
 from jobtide.operators.scale import lookup_join
@@ -25,7 +26,7 @@ def validate_pages(pages: DataFrame) -> DataFrame:
     good = (F.col("http_status") < 400) & F.col("response").isNotNull()
     # The declared shape is the quick way to count; it gives null if an element is no object.
     jobs = F.coalesce(
-        F.array_size("response.results"), F.array_size(_elements(F.col("body"))), F.lit(0)
+        F.array_size("response.results"), F.array_size(_element_texts(F.col("body"))), F.lit(0)
     )
     return parsed.select(
         *EXTRACT_RUN,
@@ -54,18 +55,22 @@ def extract_summary(pages: DataFrame) -> DataFrame:
 
 
 def page_payloads(body: Column) -> Column:
-    """The elements of a page's results list as one line of JSON each, unknown fields included."""
-    lines = F.from_json(body, "results array<string>")["results"]
-    exact = F.transform(_elements(body), lambda item: F.coalesce(F.to_json(item), F.lit("null")))
-    # Reading elements as text is several times faster than reading them as variants, but it
-    # takes the quotes off an element that is itself a string.
-    return F.transform(
-        F.array(lines),
-        lambda quick: F.when(
-            F.forall(quick, lambda line: line.startswith("{")) & ~body.contains('"{'), quick
-        ).otherwise(exact),
-    )[0]
-
-
-def _elements(body: Column) -> Column:
-    return F.from_json(body, "results array<variant>")["results"]
+    """The elements of a page's results list as one line of JSON each, unknown fields included.
+
+    Reading elements as text is several times faster than reading them as variants, but it takes
+    the quotes off a string and passes numbers through a double. Pages on which either could
+    matter take the slow way.
+    """
+    variants = F.from_json(body, "results array<variant>")["results"]
+    exact = F.transform(variants, lambda element: F.coalesce(F.to_json(element), F.lit("null")))
+    at_risk = body.contains('"{') | body.rlike(r"\d[\d.]{16}")
+
+    def choose(texts: Column) -> Column:
+        only_objects = F.forall(texts, lambda text: text.startswith("{"))
+        return F.when(only_objects & ~at_risk, texts).otherwise(F.coalesce(exact, texts))
+
+    return using(_element_texts(body), choose)
+
+
+def _element_texts(body: Column) -> Column:
+    return F.from_json(body, "results array<string>")["results"]

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.dates import parse_instant
+from jobtide.functions.evaluation import evaluated_once
 from jobtide.functions.json_objects import with_json_object
 from jobtide.functions.text import is_blank
 
@@ -50,7 +51,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     salary_range.
     """
     validated = {"job_id": F.col("payload.id"), "reason": _reason()}
-    return _parse(lines, _CHECKED).withColumns(validated).drop("payload")
+    return _parse(lines, _CHECKED).withColumns(validated).drop("payload", "typed")
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
@@ -68,36 +69,38 @@ def map_lines(lines: DataFrame, source: str) -> DataFrame:
         "source": F.lit(source),
         **{column: F.col(f"payload.{path}") for column, path in TEXT_FIELDS.items()},
         "country": F.col("search_country"),
-        "salary_min": _amount("salary_min"),
-        "salary_max": _amount("salary_max"),
-        "created_at": parse_instant(F.col("payload.created")),
+        "salary_min": F.col("typed.salary_min"),
+        "salary_max": F.col("typed.salary_max"),
+        "created_at": F.col("typed.created"),
         "raw_json": F.col("line_text"),
     }
-    return good.withColumns(columns).drop("payload", "line_text")
+    return good.withColumns(columns).drop("payload", "typed", "line_text")
 
 
 def _parse(lines: DataFrame, fields: str) -> DataFrame:
+    """Add each line's `payload`, and in `typed` those of its fields that are not kept as text."""
     text = F.col("line_text")
-    return with_json_object(lines.where(~is_blank(text)), "payload", text, f"struct<{fields}>")
+    parsed = with_json_object(lines.where(~is_blank(text)), "payload", text, f"struct<{fields}>")
+    typed = F.struct(
+        _written("salary_min").try_cast("decimal(12,2)").alias("salary_min"),
+        _written("salary_max").try_cast("decimal(12,2)").alias("salary_max"),
+        parse_instant(_written("created")).alias("created"),
+    )
+    return parsed.withColumn("typed", evaluated_once(typed))
 
 
 def _written(field: str) -> Column:
     return F.col(f"payload.{field}").cast("string")
 
 
-def _amount(field: str) -> Column:
-    return _written(field).try_cast("decimal(12,2)")
-
-
 def _reason() -> Column:
-    def unreadable(field: str, value: Column) -> Column:
-        return _written(field).isNotNull() & value.isNull()
+    def unreadable(field: str) -> Column:
+        return F.col(f"typed.{field}").isNull() & _written(field).isNotNull()
 
-    low, high = _amount("salary_min"), _amount("salary_max")
     return (
         F.when(F.col("payload").isNull(), "malformed")
         .when(F.col("payload.id").isNull(), "missing_id")
-        .when(unreadable("salary_min", low) | unreadable("salary_max", high), "bad_salary")
-        .when(unreadable("created", parse_instant(F.col("payload.created"))), "bad_created")
-        .when(low > high, "salary_range")
+        .when(unreadable("salary_min") | unreadable("salary_max"), "bad_salary")
+        .when(unreadable("created"), "bad_created")
+        .when(F.col("typed.salary_min") > F.col("typed.salary_max"), "salary_range")
     )

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.json_objects import json_type, with_json_object
@@ -71,7 +71,7 @@ def observation_profile(observations: DataFrame, catalog: DataFrame) -> DataFram
     The log is reduced to one row per posting before it meets the catalog.
     """
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return total(F.when(condition, F.col("rows")))
 
     context = ["search_role", "search_country", "extract_date"]

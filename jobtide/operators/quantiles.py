@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from jobtide.functions.keys import any_of
@@ -30,7 +30,7 @@ def exact_quantiles(
     def covers(position: Column) -> Column:
         return (F.col("start") <= position) & (position < F.col("start") + F.col("count"))
 
-    def start_within(window: Window) -> Column:
+    def start_within(window: WindowSpec) -> Column:
         return F.sum("count").over(window) - F.col("count")
 
     positions = {name: fraction * (F.col("n") - 1) for name, fraction in fractions.items()}

@@ -1,13 +1,15 @@
 """Following chains of shared content to find the postings, and the names, that belong together.
 
-Rows that share a value are each linked to the smallest of them, never to one another, so a value
-held by a million rows makes a million links.
+Nodes that share a value are each linked to the smallest of them, never to one another, so a value
+held by a million nodes makes a million links.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.functions.keys import any_of
+from jobtide.functions.keys import any_of, digest_key
 from jobtide.functions.text import normalize, word_count
 from jobtide.operators.graphs import connected_components
 from jobtide.operators.groups import fingerprint
@@ -18,34 +20,35 @@ from jobtide.sources.scratch import materialize
 _COMPANY = "normalized_company_name"
 
 
+class _Measure(NamedTuple):
+    """A figure of a cluster: as an aggregate of its nodes, and for a node that is alone."""
+
+    together: Column
+    alone: Column
+
+
 def opportunity_clusters(postings: DataFrame) -> DataFrame:
     """Each posting with the smallest id in its cluster, and the cluster's size.
 
     Postings of one company and country, from any source, are linked if they share a description,
     or a title and a place. Empty texts link nothing.
     """
-    employer = ["search_country", _COMPANY]
-    texts = fingerprint(postings).withColumn("place", normalize("location"))
+    # Postings that share a description start out as one node.
+    node = F.coalesce(_employer_key("normalized_description"), _compact_key("id"))
+    listing = _employer_key("normalized_job_title", "place")
     keyed = materialize(
-        texts.select(
-            "id",
-            *POSTING_KEY,
-            # Postings that share a description start out as one node.
-            F.coalesce(_content_key(*employer, "normalized_description"), _digest("id")).alias("a"),
-            _content_key(*employer, "normalized_job_title", "place").alias("listing"),
-        )
+        fingerprint(postings)
+        .withColumn("place", normalize("location"))
+        .select("id", *POSTING_KEY, node.alias("node"), listing.alias("listing"))
     )
-    components = connected_components(_star_links(keyed, "listing"))
-
-    nodes = keyed.groupBy("a").agg(F.min("id").alias("first_id"), F.count("*").alias("size"))
     clusters = _with_cluster_measures(
-        nodes,
-        components,
-        cluster_id=(F.min("first_id"), F.col("first_id")),
-        cluster_size=(F.sum("size"), F.col("size")),
+        keyed.groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("size")),
+        connected_components(_links_by(keyed, "listing")),
+        cluster_id=_Measure(F.min("first_id"), alone=F.col("first_id")),
+        cluster_size=_Measure(F.sum("size"), alone=F.col("size")),
     )
-    shared = clusters.where(F.col("cluster_size") > 1).select("a", "cluster_id", "cluster_size")
-    return lookup_join(keyed, shared, ["a"], spread_by=["id"]).select(
+    shared = clusters.where(F.col("cluster_size") > 1).select("node", "cluster_id", "cluster_size")
+    return lookup_join(keyed, shared, ["node"], spread_by=["id"]).select(
         *POSTING_KEY,
         F.coalesce("cluster_id", "id").alias("cluster_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
@@ -60,48 +63,54 @@ def employer_name_clusters(postings: DataFrame, min_words: int = 20) -> DataFram
     """
     advert = F.when(
         word_count("normalized_description") >= min_words,
-        _digest("normalized_job_title", "normalized_description"),
+        _compact_key("normalized_job_title", "normalized_description"),
     )
     adverts = materialize(
         fingerprint(postings)
-        .groupBy(F.col(_COMPANY).alias("a"), advert.alias("advert"))
+        .groupBy(F.col(_COMPANY).alias("node"), advert.alias("advert"))
         .count()
-        .where(F.col("a") != "")
+        .where(F.col("node") != "")
     )
+    commonest = F.min_by("node", F.struct(-F.col("postings"), "node"))
     names = _with_cluster_measures(
-        adverts.groupBy("a").agg(F.sum("count").alias("postings")),
-        connected_components(_star_links(adverts, "advert")),
-        canonical_name=(F.min_by("a", F.struct(-F.col("postings"), "a")), F.col("a")),
-        cluster_names=(F.count("*"), F.lit(1)),
+        adverts.groupBy("node").agg(F.sum("count").alias("postings")),
+        connected_components(_links_by(adverts, "advert")),
+        canonical_name=_Measure(commonest, alone=F.col("node")),
+        cluster_names=_Measure(F.count("*"), alone=F.lit(1)),
     )
-    return names.select(F.col("a").alias(_COMPANY), "postings", "canonical_name", "cluster_names")
+    return names.withColumnRenamed("node", _COMPANY)
 
 
-def _digest(*columns: str) -> Column:
-    return F.unhex(F.md5(F.concat_ws("|", *columns)))
+def _compact_key(*columns: str) -> Column:
+    return F.unhex(digest_key(*columns))
 
 
-def _content_key(country: str, *texts: str) -> Column:
-    return F.when(~any_of(F.col(text) == "" for text in texts), _digest(country, *texts))
+def _employer_key(*texts: str) -> Column:
+    """A key for the texts within one company and country; null if any of them is empty."""
+    has_gap = any_of(F.col(text) == "" for text in (_COMPANY, *texts))
+    return F.when(~has_gap, _compact_key("search_country", _COMPANY, *texts))
 
 
-def _star_links(rows: DataFrame, value: str) -> DataFrame:
-    """Link every node `a` to the smallest node that has the same value."""
-    holders = rows.select("a", value).dropna()
-    hubs = holders.groupBy(value).agg(F.min("a").alias("b"), F.max("a").alias("last"))
-    contested = hubs.where(F.col("b") != F.col("last")).drop("last")
-    return lookup_join(holders, contested, [value], spread_by=["a"], how="inner").select("a", "b")
+def _links_by(rows: DataFrame, value: str) -> DataFrame:
+    """Link every node to the smallest node that has the same value."""
+    holders = rows.select("node", value).dropna()
+    ends = holders.groupBy(value).agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+    hubs = ends.where(F.col("hub") != F.col("last")).drop("last")
+    linked = lookup_join(holders, hubs, [value], spread_by=["node"], how="inner")
+    return linked.select(F.col("node").alias("a"), F.col("hub").alias("b"))
 
 
 def _with_cluster_measures(
-    nodes: DataFrame, components: DataFrame, **measures: tuple[Column, Column]
+    nodes: DataFrame, components: DataFrame, **measures: _Measure
 ) -> DataFrame:
-    """Add measures to nodes `a`: an aggregate over the component, or a value if it is alone."""
-    labelled = materialize(nodes.join(components.toDF("a", "component"), "a", "left"))
+    labelled = materialize(nodes.join(components, "node", "left"))
     totals = (
         labelled.dropna(subset="component")
         .groupBy("component")
-        .agg(*(aggregate.alias(name) for name, (aggregate, _) in measures.items()))
+        .agg(*(measure.together.alias(name) for name, measure in measures.items()))
+    )
+    return (
+        lookup_join(labelled, totals, ["component"], spread_by=["node"])
+        .withColumns({name: F.coalesce(name, measure.alone) for name, measure in measures.items()})
+        .drop("component")
     )
-    joined = lookup_join(labelled, totals, ["component"], spread_by=["a"])
-    return joined.withColumns({n: F.coalesce(n, alone) for n, (_, alone) in measures.items()})

@@ -18,7 +18,8 @@ _PRECISION = 14
 
 def daily_sketches(observations: DataFrame, groups: DataFrame) -> DataFrame:
     """Per date and segment: its observations, and sketches of its postings and of their groups."""
-    sketches = grouped_sightings(observations, groups).groupBy(ARCHIVE_FILE).agg(
+    sightings = grouped_sightings(observations, groups)
+    sketches = sightings.groupBy(ARCHIVE_FILE).agg(
         F.hll_sketch_agg(F.xxhash64(*POSTING_KEY), _PRECISION).alias("postings"),
         F.hll_sketch_agg(GROUP, _PRECISION).alias("opportunities"),
     )

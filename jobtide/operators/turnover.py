@@ -5,7 +5,7 @@ Counting those pairs of dates shrinks any series or group to a size that the cal
 and only then are windows applied.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.numbers import total
@@ -22,7 +22,7 @@ def posting_churn(observations: DataFrame) -> DataFrame:
     by_date = Window.partitionBy(_SERIES).orderBy(F.unix_date("extract_date"))
     previous_run = F.max("extract_date").over(by_date.rangeBetween(Window.unboundedPreceding, -1))
 
-    def postings_where(condition):
+    def postings_where(condition: Column) -> Column:
         return total(F.when(condition, F.col("count")))
 
     seen_before = F.col("seen_before")

@@ -50,8 +50,8 @@ class Load:
 
     def store_observations(self) -> None:
         """Add each unknown sighting, also of postings that were known already."""
-        sightings = self.records.withColumnRenamed("loaded_at", "observed_at")
-        unknown = self.store.unknown_observations(sightings, "observed_at", self.dates)
+        sightings = self.records.withColumn("observed_at", F.col("loaded_at"))
+        unknown = self.store.unknown_observations(sightings, "loaded_at", self.dates)
         self.store.append_observations(unknown)
 
     def stamped(self, load_time: str) -> Column:
@@ -65,15 +65,11 @@ class Load:
             own = table.where(F.col("extract_date").isin(self.dates) & self.stamped(load_time))
             return own.groupBy(ARCHIVE_FILE).agg(F.count("*").alias(name))
 
+        postings = inserted(self.store.postings(), "loaded_at", "postings")
+        observations = inserted(self.store.observations(), "observed_at", "observations")
         counted = (
-            self.files.join(
-                inserted(self.store.postings(), "loaded_at", "postings"), ARCHIVE_FILE, "left"
-            )
-            .join(
-                inserted(self.store.observations(), "observed_at", "observations"),
-                ARCHIVE_FILE,
-                "left",
-            )
+            self.files.join(postings, ARCHIVE_FILE, "left")
+            .join(observations, ARCHIVE_FILE, "left")
             .fillna(0)
         )
         counts = {"read_records": F.col("records")}
@@ -126,20 +122,20 @@ def scan_files(archive: Archive, segments: DataFrame, dates: Iterable[dt.date])
     """
     requested, archived = _in_load_order(segments, dates), archive.files()
     requests = literal_table(archive.spark, [(*f, f in archived) for f in requested], _REQUESTS)
-    contents = (
-        validate_lines(archive.read(requested))
-        .groupBy(ARCHIVE_FILE)
-        .agg(
-            F.max(F.col("reason") == "malformed").alias("malformed"),
-            F.count("*").alias("records"),
-            F.min_by("job_id", "position").alias("first_job_id"),
-            F.max_by("job_id", "position").alias("last_job_id"),
-        )
+    details = {
+        "records": F.count("*"),
+        "first_job_id": F.min_by("job_id", "position"),
+        "last_job_id": F.max_by("job_id", "position"),
+    }
+    lines = validate_lines(archive.read(requested))
+    contents = lines.groupBy(ARCHIVE_FILE).agg(
+        F.max(F.col("reason") == "malformed").alias("malformed"),
+        *(detail.alias(name) for name, detail in details.items()),
     )
     fault = F.when(~F.col("present"), "missing").when(F.col("malformed"), "malformed")
-    details = (F.when(fault.isNull(), F.col(name)).alias(name) for name in contents.columns[-3:])
+    shown = (F.when(fault.isNull(), F.col(name)).alias(name) for name in details)
     scanned = requests.join(contents, ARCHIVE_FILE, "left").fillna(0)
-    return scanned.select(*ARCHIVE_FILE, fault.otherwise("ok").alias("status"), *details)
+    return scanned.select(*ARCHIVE_FILE, fault.otherwise("ok").alias("status"), *shown)
 
 
 def quarantine_bad_lines(lines: DataFrame, folder: str) -> DataFrame:

@@ -13,13 +13,14 @@ RUN = ["source", "extract_date", *SEGMENT]
 # One sighting of a posting.
 OBSERVATION_KEY = [*POSTING_KEY, *SEGMENT, "extract_date"]
 
-POSTINGS = """
-    id bigint, source string, job_id string, job_title string, company_name string,
+POSTING_FIELDS = """
+    source string, job_id string, job_title string, company_name string,
     location string, country string, description string, salary_min decimal(12,2),
     salary_max decimal(12,2), currency string, contract_type string, category string,
     redirect_url string, created_at timestamp, search_role string, search_country string,
     raw_json string, loaded_at timestamp, extract_date date
 """
+POSTINGS = f"id bigint, {POSTING_FIELDS}"
 
 OBSERVATIONS = """
     id bigint, source string, job_id string, search_role string, search_country string,

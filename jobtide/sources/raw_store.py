@@ -53,8 +53,9 @@ class RawStore:
 
         `dates` holds every extract date of the candidates; no other part of the log is read.
         """
-        first = {"observed_at": F.min_by("observed_at", arrival), arrival: F.min(arrival)}
-        firsts = candidates.groupBy(OBSERVATION_KEY).agg(*(first[n].alias(n) for n in first))
+        firsts = candidates.groupBy(OBSERVATION_KEY).agg(
+            F.min_by("observed_at", arrival).alias("observed_at"), F.min(arrival).alias(arrival)
+        )
         logged = self.observations().where(F.col("extract_date").isin(dates))
         return firsts.join(logged, OBSERVATION_KEY, "left_anti")
 

@@ -48,8 +48,10 @@ class FreshnessGapStream(StreamJob):
         stretches = rows.groupBy(*_SERIES, stretch).agg(
             F.min("observed_at").alias("first_at"), F.max("observed_at").alias("last_at")
         )
-        carried = self.activity.newest(before=batch).groupBy(_SERIES)
-        carried = carried.agg(F.max("last_at").alias("first_at"), F.max("last_at").alias("last_at"))
+        earlier = self.activity.newest(before=batch)
+        carried = earlier.groupBy(_SERIES).agg(
+            F.max("last_at").alias("first_at"), F.max("last_at").alias("last_at")
+        )
         active = self.activity.write(batch, carried.unionByName(stretches.drop("stretch")))
 
         in_order = Window.partitionBy(_SERIES).orderBy("first_at", "last_at")

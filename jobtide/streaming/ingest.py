@@ -16,7 +16,6 @@ from jobtide.operators.payloads import validate_lines, map_lines
 from jobtide.operators.run_dates import dates_in
 from jobtide.plans.parallel import run_together
 from jobtide.sources.raw_store import RawStore
-from jobtide.sources.scratch import materialize
 from jobtide.sources.stored import BatchLog
 from jobtide.streaming.job import StreamJob
 
@@ -33,7 +32,7 @@ class CatalogStream(StreamJob):
     @cached_property
     def inserted(self) -> BatchLog:
         """The postings that each batch inserted, under the id of the line they came from."""
-        return self.log("inserted", schemas.POSTINGS.replace("id bigint", "line_id bigint"))
+        return self.log("inserted", f"line_id bigint, {schemas.POSTING_FIELDS}")
 
     @cached_property
     def quarantine(self) -> BatchLog:
@@ -44,12 +43,15 @@ class CatalogStream(StreamJob):
         return validate_lines(stream).withColumn("source", F.lit(self.source))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        lines = materialize(rows)
+        lines = rows.persist()
         steps = [
             lambda: self.quarantine.write(batch, lines.dropna(subset="reason")),
             lambda: self._insert(lines.where(F.col("reason").isNull()), batch),
         ]
-        run_together(self.spark, steps)
+        try:
+            run_together(self.spark, steps)
+        finally:
+            lines.unpersist()
 
     def read(self) -> DataFrame:
         return self.inserted.read().drop("batch")

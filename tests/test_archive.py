@@ -91,6 +91,12 @@ def test_every_element_becomes_one_line_of_equal_json(archive, extract):
     assert "Köln" in lines[0]
 
 
+def test_long_numbers_keep_their_digits_and_repeated_names_lose_no_line(archive, extract):
+    payloads = ['{"id":1,"pay":0.00499999999999999999}', '{"id":2,"title":"{x}","title":"y"}']
+    extract(*(page(n, f'{{"results": [{payload}]}}') for n, payload in enumerate(payloads, 1)))
+    assert [text for _, _, text in texts(archive)] == payloads
+
+
 def test_the_last_good_run_replaces_only_its_own_file(archive, extract):
     extract(page(1, {"results": [{"id": 1}]}), page(1, {"results": [{"id": 2}]}, segment=GB))
     runs = extract(

@@ -9,7 +9,7 @@ from jobtide.schemas import OBSERVATION_KEY, POSTING_KEY
 from jobtide.sources.archive import Archive
 from jobtide.sources.raw_store import RawStore
 from jobtide.sources.tables import Tables
-from tests.builders import DE, GB, day, frame, line, segments, values
+from tests.builders import DE, GB, day, frame, line, seen, segments, values
 from tests.compare import assert_same_rows, physical_plan, run_sql
 
 
@@ -96,9 +96,10 @@ def test_a_reextract_of_a_loaded_file_only_adds(store, prepare):
     assert store.observations().count() == 3
 
 
-def test_a_daily_load_opens_only_its_own_date_of_the_log(store, prepare):
-    sightings = prepare(*VERSIONS).run().records.withColumnRenamed("loaded_at", "observed_at")
-    plan = physical_plan(store.unknown_observations(sightings, "observed_at", [day(2)]))
+def test_a_daily_load_opens_only_its_own_date_of_the_log(spark, store, prepare):
+    prepare(*VERSIONS).run()
+    sightings = frame(spark, "job_posting_observations", [seen(3, on=2)])
+    plan = physical_plan(store.unknown_observations(sightings, "id", [day(2)]))
     assert "PartitionFilters: [isnotnull(extract_date" in plan and "= 2026-01-02)]" in plan
 
 

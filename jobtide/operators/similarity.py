@@ -16,6 +16,8 @@ from jobtide.operators.groups import GROUP, fingerprint
 from jobtide.operators.scale import first_per_key, lookup_join
 from jobtide.sources.scratch import materialize
 
+# An employer with at most this many groups has its shingles ranked within one task.
+GROUPS_PER_TASK = 10_000
 # The texts that meet in one shingle are compared in slices of about this many.
 TEXTS_PER_SLICE = 256
 
@@ -36,13 +38,14 @@ def near_duplicate_groups(postings: DataFrame, threshold: float = 0.8) -> DataFr
         .where(word_count("normalized_description") >= 3)
         .withColumn("employer", F.xxhash64(*_EMPLOYER))
         .withColumn("words", F.split("normalized_description", " "))
-        .select("id", GROUP, _shingles(F.col("employer"), F.col("words")).alias("shingles"))
+        .withColumn("shingles", _shingles(F.col("employer"), F.col("words")))
+        .select("id", GROUP, "shingles", "employer")
     )
 
     compared = (
         _candidates(_rare_shingles(sets, threshold), threshold)
-        .join(sets.toDF("a", "one_group", "one_set"), "a")
-        .join(sets.toDF("b", "other_group", "other_set"), "b")
+        .join(sets.drop("employer").toDF("a", "one_group", "one_set"), "a")
+        .join(sets.drop("employer").toDF("b", "other_group", "other_set"), "b")
     )
     overlaps = compared.select(
         F.least("one_group", "other_group").alias("group_a"),
@@ -68,16 +71,28 @@ def _rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
     `remaining` counts a shingle and the commoner ones of its group: the most that the group can
     share with another if this is the rarest shingle that they share.
     """
-    members = sets.select(
-        "id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-    )
-    holders = members.groupBy("shingle").agg(F.count("*").alias("holders"))
-    shared = lookup_join(
-        members, holders.where(F.col("holders") > 1), ["shingle"], spread_by=["id"], how="inner"
-    )
-    commonest_first = Window.partitionBy("id").orderBy(F.desc("holders"), "shingle")
-    ranked = shared.withColumn("remaining", F.row_number().over(commonest_first))
-    return materialize(ranked.where(F.col("remaining") >= threshold * F.col("size") - _SLACK))
+    giants = sets.groupBy("employer").count().where(F.col("count") > GROUPS_PER_TASK)
+    sized = lookup_join(sets, giants, ["employer"], spread_by=["id"])
+    is_shared = F.col("holders") > 1
+
+    def members(groups: DataFrame) -> DataFrame:
+        shingle = F.explode("shingles").alias("shingle")
+        return groups.select("id", "employer", F.size("shingles").alias("size"), shingle)
+
+    def rarest(shared: DataFrame) -> DataFrame:
+        commonest_first = Window.partitionBy("id", "employer").orderBy(F.desc("holders"), "shingle")
+        ranked = shared.withColumn("remaining", F.row_number().over(commonest_first))
+        return ranked.where(F.col("remaining") >= threshold * F.col("size") - _SLACK)
+
+    # Most employers are shuffled once, a row per group; both windows then need no shuffle.
+    ordinary = members(sized.where(F.col("count").isNull()).repartition("employer"))
+    holders = F.count("*").over(Window.partitionBy("shingle", "employer"))
+    counted_in_place = ordinary.withColumn("holders", holders).where(is_shared)
+
+    large = members(sized.dropna(subset="count"))
+    counts = large.groupBy("shingle").agg(F.count("*").alias("holders")).where(is_shared)
+    counted_across = lookup_join(large, counts, ["shingle"], spread_by=["id"], how="inner")
+    return materialize(rarest(counted_in_place).unionByName(rarest(counted_across)))
 
 
 def _candidates(rare: DataFrame, threshold: float) -> DataFrame:

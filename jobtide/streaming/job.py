@@ -12,6 +12,9 @@ from jobtide.sources import files
 from jobtide.sources.scratch import SMALL_ROW_GROUPS, new_folder
 from jobtide.sources.stored import BatchLog
 
+# By default Spark would ignore a file that was written a week before the newest one.
+_EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
@@ -29,9 +32,9 @@ class StreamJob(ABC):
 
     def start(self, landing: str, **trigger) -> StreamingQuery:
         """Start or resume. Without a trigger, the job handles what has landed and then stops."""
-        reader = self.spark.readStream.schema(self.input_schema)
+        reader = self.spark.readStream.schema(self.input_schema).options(**_EVERY_FILE)
         return (
-            self.prepare(reader.option("recursiveFileLookup", "true").parquet(landing))
+            self.prepare(reader.parquet(landing))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
@@ -64,7 +67,7 @@ def replay(job: StreamJob, history: DataFrame, order_by: str, batches: int = 3)
     moment = F.col(order_by).cast("double")
     fractions = [n / batches for n in range(1, batches + 1)]
     ends = history.agg(F.percentile_approx(moment, fractions)).first()[0] or []
-    delivery = sum(((moment > end).cast("int") for end in ends[:-1]), F.lit(0))
+    delivery = sum((F.when(moment > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
 
     waiting, landing = new_folder(job.spark, "waiting"), new_folder(job.spark, "landing")
     writer = history.withColumn("delivery", delivery).write.options(**SMALL_ROW_GROUPS)

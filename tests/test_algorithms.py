@@ -49,6 +49,7 @@ def test_pagerank_equals_matrix_iteration(spark):
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_near_duplicates_are_all_found(spark, monkeypatch, threshold):
     monkeypatch.setattr(similarity, "TEXTS_PER_SLICE", 3)
+    monkeypatch.setattr(similarity, "GROUPS_PER_TASK", 50)
     draw = random.Random(5)
     texts = ["a b c d e f", "a b c d e f g", "too short", "too  short!", None]
     for _ in range(6):
@@ -59,7 +60,7 @@ def test_near_duplicates_are_all_found(spark, monkeypatch, threshold):
     rows = [
         posting(f"{company}{n}", description=text, company_name=company, job_title=str(n))
         for n, text in enumerate(texts)
-        for company in ("Acme", "Other", None)
+        for company in ("Large", "Also large", "Small" if n < 40 else "Smaller", None)
     ]
     postings = frame(spark, "job_postings", rows)
 

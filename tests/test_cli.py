@@ -1,9 +1,12 @@
 """A team's first days with the command line, on made-up recorded responses."""
 
+from pathlib import Path
+
 import pytest
 
 from jobtide import cli
 from jobtide.defaults import COUNTRIES, ROLES
+from jobtide.queries.catalog import QUERIES
 from jobtide.sources.tables import Tables
 from tests.builders import frame, line, page, posting, seen, values, write_tables
 
@@ -94,6 +97,12 @@ def test_a_missing_folder_is_an_error_of_one_line(run, capsys, command):
     assert complaint.startswith("jobtide: error:")
 
 
+def test_the_documentation_describes_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    for name, query in QUERIES.items():
+        assert f"| `{name}` | {query.__doc__} |" in listing
+
+
 def test_a_missing_option_is_a_usage_error():
     with pytest.raises(SystemExit, match="2"):
         cli.parse(["load", "--data", "somewhere"])

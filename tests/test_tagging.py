@@ -73,6 +73,7 @@ def test_markers_stand_for_every_posting_once(spark):
 
 def test_a_dictionary_survives_csv_exactly(spark, tmp_path):
     names = ['a,"b"', " padded ", "", "back\\slash\\", "#hash", "two\nlines", "Größe", "skill"]
+    names += ["two\r\nlines", "carriage\rreturn", '"', '""', "\ttab", "null"]
     entries = [skill(name, category="category" if name == "skill" else "bi") for name in names]
     dictionary = frame(spark, "skill_dictionary", entries)
     write_dictionary_csv(dictionary, f"{tmp_path}/csv")

@@ -1,5 +1,8 @@
 """Streams and incremental jobs end with the batch result, whatever happens on the way."""
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -93,6 +96,18 @@ def test_gaps_within_and_across_batches(check_stream):
     check_stream(FreshnessGapStream, [], "job_posting_observations", "observed_at", statement)
 
 
+def test_a_file_that_was_written_long_ago_still_counts(spark, tmp_path):
+    groups = fingerprint(frame(spark, "job_postings", [posting(1), posting(2)]))
+    job = RoleDemandStream(spark, str(tmp_path / "job"), groups)
+    for job_id, age_days in ((1, 0), (2, 400)):
+        folder = tmp_path / "landing" / str(job_id)
+        frame(spark, "job_posting_observations", [seen(job_id)]).write.parquet(str(folder))
+        for file in folder.iterdir():
+            os.utime(file, (0, time.time() - age_days * 86_400))
+        job.start(str(folder.parent)).awaitTermination()
+    assert values(job.read(), "observed_posting_count", "estimated_inflation") == [(2, 1)]
+
+
 def test_skill_facts_rewrite_only_the_dates_of_a_batch(spark, tmp_path):
     postings = frame(spark, "job_postings", [posting(n, description="sql") for n in (1, 2)])
     dictionary = frame(spark, "skill_dictionary", [skill("sql")])

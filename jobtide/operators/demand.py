@@ -5,13 +5,15 @@ A date without a run has no rows; it is never filled with zeros. All distinct co
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.keys import digest_key
 from jobtide.functions.numbers import ratio_half_up
 from jobtide.operators.groups import GROUP
+from jobtide.operators.scale import collect_bounded
 from jobtide.operators.sightings import sightings_of
+from jobtide.operators.tagging import pattern_follows_group
 from jobtide.schemas import ARCHIVE_FILE, BY_POSTING, OBSERVATION_KEY, POSTING_KEY, RUN, SEGMENT
 
 SEGMENT_SKILL = ["source", *SEGMENT, "skill"]
@@ -32,16 +34,26 @@ def role_demand_daily(observations: DataFrame, groups: DataFrame) -> DataFrame:
     return counts.select(digest_key(*RUN).alias("role_demand_daily_id"), "*")
 
 
-def skill_lists(tags: DataFrame) -> DataFrame:
-    """One row per tagged posting, with its group and its tags as the sorted array `skills`.
+def skill_lists(tags: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Each tagged posting with its group and its tags as the sorted array `skills`.
 
     Joining observations to these lists gives one row per sighting, where joining them to the tags
     would give one per sighting and skill. The dictionary bounds the length of a list.
+
+    A skill that may differ within a group gets a list of its own. Any two lists of a group are
+    therefore equal or disjoint, and counting distinct lists counts a group once per skill.
     """
-    return tags.groupBy(BY_POSTING).agg(
+    lists = tags.groupBy(BY_POSTING).agg(
         F.min(GROUP).alias(GROUP),
         F.sort_array(F.collect_set(F.struct("skill", "category"))).alias("skills"),
     )
+    unsteady = dictionary.where(~pattern_follows_group("pattern")).select("skill")
+    apart = [row.skill for row in collect_bounded(unsteady, "patterns with open ends")]
+    if not apart:
+        return lists
+    common = F.filter("skills", lambda tag: ~tag.skill.isin(apart))
+    own = F.transform(F.array_except("skills", common), lambda tag: F.array(tag))
+    return lists.withColumn("skills", F.explode(F.array_append(own, common)))
 
 
 def skill_demand_daily(
@@ -57,20 +69,12 @@ def skill_demand_daily(
         observations = observations.groupBy(OBSERVATION_KEY).agg(*carried)
     sightings = sightings_of(lists, observations, per=[*ARCHIVE_FILE, *greatest])
     adverts = sightings.groupBy(GROUP, *RUN, "skills").agg(F.count("*").alias("postings"), *carried)
-
-    # A group nearly always has one list. It can have a few, as a wildcard may match punctuation
-    # at the very end of a text; the group then counts with the first list that has the skill.
-    earlier = (
-        Window.partitionBy(GROUP, *RUN).orderBy("skills").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    first_in_group = ~F.array_contains("counted", F.col("skill"))
     counts = (
-        adverts.withColumn("counted", F.flatten(F.collect_list("skills.skill").over(earlier)))
-        .select("*", F.inline("skills"))
+        adverts.select("*", F.inline("skills"))
         .groupBy(*RUN, "skill", "category")
         .agg(
             F.sum("postings").alias("posting_count"),
-            F.count_if(first_in_group).alias("deduped_posting_group_count"),
+            F.count("*").alias("deduped_posting_group_count"),
             *carried,
         )
     )

@@ -17,8 +17,8 @@ def sightings_of(
     """Each row of `postings`, once for every distinct value of `per` among its observations.
 
     By default that is once per segment and date. The log is condensed to one row per posting
-    before the shuffle, so the join is one to one and no posting can be a hot key in it. `per` must
-    stay within what the calendar and the segments bound.
+    before the shuffle, so no posting can be a hot key in the join. `per` must stay within
+    what the calendar and the segments bound.
     """
     condensed = observations.groupBy(BY_POSTING).agg(F.collect_set(F.struct(*per)).alias("seen"))
     joined = condensed.join(postings, BY_POSTING, "left" if keep_uncatalogued else "inner")

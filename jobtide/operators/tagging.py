@@ -30,6 +30,15 @@ def pattern_usable(pattern: Column | str) -> Column:
     return ~F.lower(pattern).rlike("[^a-z0-9 %_]")
 
 
+def pattern_follows_group(pattern: Column | str) -> Column:
+    """Whether a pattern matches all postings of a group or none.
+
+    That holds if it starts and ends with a letter or digit, '%' aside. Other usable patterns can
+    see punctuation at the very ends of a text, which the fingerprint ignores.
+    """
+    return F.lower(pattern).rlike("^%*[a-z0-9](.*[a-z0-9])?%*$") | ~pattern_usable(pattern)
+
+
 def tag(
     fingerprinted: DataFrame,
     dictionary: DataFrame,

@@ -43,10 +43,11 @@ def _from_texts(built: Relations) -> Relations:
 def _from_sightings(built: Relations) -> Relations:
     seen, groups = built["stage_observations"], built["posting_groups"]
     tags = built["posting_skills"].join(groups.select(*BY_POSTING, GROUP), BY_POSTING)
+    lists = demand.skill_lists(tags, built["skill_dictionary"])
     details = built["stage_postings"].select(*BY_POSTING, "country", "redirect_url")
     return {
         "role_demand_daily": demand.role_demand_daily(seen, groups),
-        "skill_demand_daily": demand.skill_demand_daily(seen, demand.skill_lists(tags)),
+        "skill_demand_daily": demand.skill_demand_daily(seen, lists),
         "latest_postings": lifetimes.latest_postings(seen, groups.join(details, BY_POSTING)),
     }
 

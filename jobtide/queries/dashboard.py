@@ -9,13 +9,13 @@ from jobtide.operators import browse, demand, inflation, leaderboard
 from jobtide.operators.browse import Search
 from jobtide.operators.groups import fingerprint
 from jobtide.operators.profiles import row_counts
-from jobtide.operators.run_dates import complete_dates, on_dates, on_latest_date
+from jobtide.operators.run_dates import complete_dates, dates_in, on_dates, on_latest_date
 from jobtide.operators.scale import narrowed
 from jobtide.operators.staging import stage_postings
-from jobtide.operators.tagging import tag
 from jobtide.plans.dashboard import publish_dashboard
 from jobtide.plans.models import build_models, model_inputs
 from jobtide.queries import models
+from jobtide.queries.workspace import catalog_skill_lists
 from jobtide.schemas import POSTING_KEY
 from jobtide.sources.scratch import materialize, new_folder
 from jobtide.sources.tables import Tables
@@ -62,7 +62,7 @@ def complete_extract_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most demanded skills, deduplicated, over the last 30 days of complete runs."""
     tables = Tables(spark, data_dir)
-    return leaderboard.top_skills(_comparable_skill_facts(tables), tables.labels)
+    return leaderboard.top_skills(_recent_skill_facts(tables), tables.labels)
 
 
 def top_skills_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def top_skills_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def skill_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicated demand per date for each skill on the leaderboard."""
     tables = Tables(spark, data_dir)
-    return leaderboard.skill_trend(materialize(_comparable_skill_facts(tables)), tables.labels)
+    return leaderboard.skill_trend(_recent_skill_facts(tables), tables.labels)
 
 
 def search_postings(
@@ -102,5 +102,19 @@ def _latest_run(tables: Tables) -> tuple[DataFrame, DataFrame]:
 
 def _comparable_skill_facts(tables: Tables) -> DataFrame:
     observations = on_dates(tables.observations, complete_dates(tables.observations))
-    tags = tag(fingerprint(tables.postings), tables.dictionary)
-    return demand.skill_demand_daily(observations, demand.skill_lists(tags))
+    return demand.skill_demand_daily(observations, catalog_skill_lists(tables))
+
+
+def _recent_skill_facts(tables: Tables) -> DataFrame:
+    """At least those comparable facts that the leaderboard's recent window holds.
+
+    The window ends on the newest fact. That is on the last complete date unless nothing seen then
+    had a skill, so the older part of the log rarely has to be counted.
+    """
+    dates = dates_in(complete_dates(tables.observations))
+    recent = [day for day in dates if (dates[-1] - day).days <= leaderboard.RECENT_DAYS]
+    observations = tables.observations.where(F.col("extract_date").isin(recent))
+    facts = materialize(demand.skill_demand_daily(observations, catalog_skill_lists(tables)))
+    if dates_in(facts)[-1:] == dates[-1:]:
+        return facts
+    return materialize(_comparable_skill_facts(tables))

@@ -9,7 +9,12 @@ from jobtide.operators.profiles import row_counts
 from jobtide.operators.rules import read_rules
 from jobtide.plans import gated_build, models
 from jobtide.plans.batch_run import run_batch
-from jobtide.queries.workspace import ARCHIVED_SOURCE, restored_archive, store_copy
+from jobtide.queries.workspace import (
+    ARCHIVED_SOURCE,
+    catalog_skill_lists,
+    restored_archive,
+    store_copy,
+)
 from jobtide.sources.scratch import new_folder
 from jobtide.sources.tables import Tables, literal_table
 
@@ -44,8 +49,7 @@ def role_demand_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def skill_demand_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings and posting groups per source, date, country, role and skill."""
     tables = Tables(spark, data_dir)
-    tags = tagging.tag(fingerprint(tables.postings), tables.dictionary)
-    return demand.skill_demand_daily(tables.observations, demand.skill_lists(tags))
+    return demand.skill_demand_daily(tables.observations, catalog_skill_lists(tables))
 
 
 def segment_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.operators.demand import skill_lists
 from jobtide.operators.groups import GROUP, fingerprint
-from jobtide.operators.tagging import tag
 from jobtide.plans.incremental import LatestPostings, SkillFacts
-from jobtide.queries.workspace import ARCHIVED_SOURCE, store_copy
+from jobtide.queries.workspace import ARCHIVED_SOURCE, catalog_skill_lists, store_copy
 from jobtide.schemas import ARCHIVE_FILE, POSTING_KEY, SEGMENT
 from jobtide.sources.scratch import materialize, new_folder
 from jobtide.sources.tables import Tables
@@ -91,7 +89,7 @@ def incremental_skill_demand(
 ) -> DataFrame:
     """The daily skill facts, kept current by rewriting only the dates that each batch touches."""
     tables, facts = Tables(spark, data_dir), SkillFacts(spark, new_folder(spark, "facts"))
-    lists = materialize(skill_lists(tag(fingerprint(tables.postings), tables.dictionary)))
+    lists = materialize(catalog_skill_lists(tables))
     for batch, observations in _batches(tables.observations, batch_starts):
         facts.apply(batch, observations, lists)
     return facts.read()

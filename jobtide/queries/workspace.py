@@ -1,5 +1,10 @@
-"""Working copies of the input tables, for the queries that run a job which writes."""
+"""What several queries prepare from the input tables: working copies, and skill lists."""
 
+from pyspark.sql import DataFrame
+
+from jobtide.operators.demand import skill_lists
+from jobtide.operators.groups import fingerprint
+from jobtide.operators.tagging import tag
 from jobtide.sources.archive import Archive
 from jobtide.sources.raw_store import RawStore
 from jobtide.sources.scratch import new_folder
@@ -16,6 +21,11 @@ def restored_archive(tables: Tables) -> Archive:
     return archive
 
 
+def catalog_skill_lists(tables: Tables) -> DataFrame:
+    """The skill lists of the whole catalog, from one pass over its descriptions."""
+    return skill_lists(tag(fingerprint(tables.postings), tables.dictionary), tables.dictionary)
+
+
 def store_copy(tables: Tables) -> RawStore:
     """A copy of the two raw tables that a job may append to."""
     return RawStore(tables.spark, new_folder(tables.spark, "store"), copy_of=tables.folder)

@@ -104,7 +104,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """Replace `position` by `line_no`, which counts the lines of each file from 1.
 
     Lines are numbered within each input split, and the sizes of the earlier splits are added,
-    so no task has to see a whole file.
+    so no task has to see a whole file. Pass in the lines as they were read, unfiltered.
     """
     lines = materialize(lines.select("*", "position.*").drop("position"))
     split = [*ARCHIVE_FILE, *_SPLIT]
@@ -117,14 +117,15 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 
 def _position() -> Column:
+    """Spark names parts `part-<task>-<uuid>.c<chunk>.txt`. In other names both numbers are 0."""
     name = F.col("_metadata.file_name")
 
     def number(pattern: str) -> Column:
-        return F.coalesce(F.regexp_substr(name, F.lit(pattern)).try_cast("int"), F.lit(0))
+        return F.concat(F.lit("0"), F.regexp_extract(name, pattern, 1)).try_cast("int")
 
     return F.struct(
-        number(r"(?<=^part-)\d+").alias("part"),
-        number(r"(?<=[.-]c)\d+(?=\.txt)").alias("chunk"),
+        number(r"^part-(\d+)").alias("part"),
+        number(r"^.*c(\d+)\.txt").alias("chunk"),
         name.alias("part_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row"),

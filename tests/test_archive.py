@@ -48,6 +48,18 @@ def test_line_order_survives_many_parts_and_splits(spark, archive, tiny_parts_an
     assert texts(archive) == [("de", n, text) for n, text in enumerate(written, 1)]
 
 
+def test_line_order_survives_constant_folder_columns(spark, archive):
+    lines = spark.range(50).selectExpr(
+        "-id as line_id",
+        "string(id) as line_text",
+        "'de' as search_country",
+        "'role' as search_role",
+        "date '2026-01-01' as extract_date",
+    )
+    archive.restore(lines)
+    assert [int(text) for _, _, text in texts(archive)] == list(range(49, -1, -1))
+
+
 def test_awkward_codes_come_back_as_they_were(spark, archive):
     codes = ["01", "DE", "gb ", "a/b=c%20", "{x}[*]", ""]
     lines = [line("{}", segment={"search_country": code, "search_role": code}) for code in codes]

@@ -8,9 +8,11 @@ import pytest
 from jobtide.operators.groups import fingerprint
 from jobtide.operators.tagging import tag
 from jobtide.plans.dictionary import load_dictionary
+from jobtide.queries import models, models_sql
 from jobtide.sources.dictionary import write_dictionary_csv
 from jobtide.sources.tables import Tables
-from tests.builders import frame, posting, skill, values
+from tests.builders import frame, posting, seen, skill, values, write_tables
+from tests.compare import assert_same_rows, run_sql
 
 
 def matches(description: str | None, pattern: str) -> bool:
@@ -28,14 +30,18 @@ def tags_of(spark, descriptions, patterns, **options) -> list[tuple]:
     return values(tags, "job_id", "skill")
 
 
-def assert_equals_brute_force(spark):
+def random_texts_and_patterns() -> tuple[list[str | None], set[str]]:
     draw = random.Random(7)
 
     def drawn(alphabet: str, longest: int) -> str:
         return "".join(draw.choices(alphabet, k=draw.randint(0, longest)))
 
     descriptions = [None, *(drawn("aabB  -ü", 12) for _ in range(150))]
-    patterns = {drawn("aaabB  %_+", 5) for _ in range(400)}
+    return descriptions, {drawn("aaabB  %_+", 5) for _ in range(400)}
+
+
+def assert_equals_brute_force(spark):
+    descriptions, patterns = random_texts_and_patterns()
     expected = [
         (str(n), p) for n, text in enumerate(descriptions) for p in patterns if matches(text, p)
     ]
@@ -51,6 +57,19 @@ def test_a_shuffled_dictionary_tags_like_brute_force(spark, nothing_fits):
     assert_equals_brute_force(spark)
 
 
+def test_a_group_counts_once_per_skill_whatever_the_pattern(spark, tmp_path):
+    descriptions, patterns = random_texts_and_patterns()
+    texts = [form.format(text) for text in descriptions for form in ("{}", "-{}", "{}.", "({})")]
+    data_dir = write_tables(
+        tmp_path,
+        job_postings=[posting(n, description=text) for n, text in enumerate(texts)],
+        job_posting_observations=[seen(n) for n in range(len(texts))],
+        skill_dictionary=list(map(skill, patterns)),
+    )
+    facts = models.skill_demand_daily(spark, data_dir).toArrow()
+    assert_same_rows(facts, run_sql(models_sql.SKILL_DEMAND_DAILY, data_dir))
+
+
 def test_only_whole_phrases_match(spark):
     text = "JavaScript, NoSQL, C++ and Power-BI; deep machine\nlearning"
     patterns = ["java", "sql", "c++", "Power BI", "power_bi", "machine learning", "deep % learning"]

@@ -111,7 +111,7 @@ def test_a_file_that_was_written_long_ago_still_counts(spark, tmp_path):
 def test_skill_facts_rewrite_only_the_dates_of_a_batch(spark, tmp_path):
     postings = frame(spark, "job_postings", [posting(n, description="sql") for n in (1, 2)])
     dictionary = frame(spark, "skill_dictionary", [skill("sql")])
-    lists = skill_lists(tag(fingerprint(postings), dictionary))
+    lists = skill_lists(tag(fingerprint(postings), dictionary), dictionary)
     facts = SkillFacts(spark, str(tmp_path))
 
     def apply(batch: int, *rows: dict) -> set:

@@ -10,11 +10,24 @@ from jobtide.plans.dashboard import publish_dashboard
 from jobtide.plans.load import prepare_load
 from jobtide.plans.models import build_models, model_inputs
 from jobtide.plans.setup import initialize
+from jobtide.queries.dashboard import skill_trend
 from jobtide.queries.market import weekly_market_report
 from jobtide.sources.archive import Archive
 from jobtide.sources.raw_store import RawStore
 from jobtide.sources.tables import Tables, literal_table
-from tests.builders import DE, GB, day, frame, line, values
+from tests.builders import (
+    DE,
+    GB,
+    day,
+    frame,
+    label,
+    line,
+    posting,
+    seen,
+    skill,
+    values,
+    write_tables,
+)
 
 TITLE, STACK = "Data Engineer (m/w/d)", "Python, SQL and Power-BI."
 SIGHTINGS = [
@@ -137,6 +150,17 @@ def test_the_recent_window_spans_31_dates_up_to_the_chosen_segments_newest(spark
     assert mentions(role="data_engineer", time_window="all") == 111
 
 
+def test_the_recent_window_ends_on_the_last_date_with_a_skill(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        job_postings=[posting(1, description="SQL"), posting(2)],
+        job_posting_observations=[seen(1, 1), seen(1, 2), seen(1, 32), seen(2, 40)],
+        skill_dictionary=[skill("sql", category="bi")],
+        display_labels=[label("category", "bi", "BI")],
+    )
+    assert values(skill_trend(spark, data_dir)) == [("Sql", day(2), 1), ("Sql", day(32), 1)]
+
+
 def test_all_standard_tests_pass(data, models):
     report = quality_report(data["quality_rules"], models)
     assert values(report.groupBy("status").count()) == [("pass", 123)]

@@ -1,4 +1,4 @@
-"""Lets `python -m jobtide` start the command line."""
+"""Starts the command line, under `python -m jobtide` or as the file given to spark-submit."""
 
 import sys
 

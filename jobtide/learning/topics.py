@@ -47,13 +47,16 @@ def assign_topics(fingerprinted: DataFrame, topics: int = 8, vocabulary: int = 6
 
 
 def topic_demand(observations: DataFrame, groups: DataFrame, topics: DataFrame) -> DataFrame:
-    """Distinct postings and opportunities per week, observed role and topic."""
+    """Distinct postings and opportunities per week, observed role and topic.
+
+    Groups without a topic count under the null topic, so a role's rows add up to its demand.
+    """
     key = ["week_start", "search_role"]
     weekly = [week_start("extract_date").alias("week_start"), "search_role"]
     seen = sightings_of(groups.select(*POSTING_KEY, GROUP), observations, per=weekly)
     per_group = seen.groupBy(*key, GROUP).count()
     return (
-        per_group.join(topics, GROUP)
+        per_group.join(topics, GROUP, "left")
         .groupBy(*key, "topic_no", "topic")
         .agg(F.sum("count").alias("postings"), F.count("*").alias("opportunities"))
     )

@@ -1,21 +1,24 @@
 """The most demanded skills and their trend, from the daily skill facts.
 
-Pass in the facts of complete dates only. They are an aggregate with one row per source, date,
-segment and skill, so nothing here grows with the number of postings.
+Pass in the facts of complete dates only, and from a stored table, as they are read more than once.
+They have one row per source, date, segment and skill, so nothing here grows with the postings.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.numbers import scaled_half_even
 from jobtide.operators.browse import in_segment
 from jobtide.operators.labels import with_labels
-from jobtide.operators.scale import top_per_key
+from jobtide.operators.scale import top, top_per_key
 
 RECENT_DAYS = 30
 RECENT, ALL_TIME = "last_30_days", "all"
 
 _CHOICE = ["country_filter", "role_filter", "time_window"]
+_NAMES = ["skill_label", "category_label"]
 
 
 def top_skills(
@@ -27,27 +30,8 @@ def top_skills(
     limit: int = 10,
 ) -> DataFrame:
     """The leaderboard for one choice of country, role and time window. None admits all."""
-    days = _skill_days(_one_choice(facts, country, role, time_window), labels)
-    return _rank(days, limit).drop(*_CHOICE)
-
-
-def top_skills_by_filter(facts: DataFrame, labels: DataFrame, limit: int = 10) -> DataFrame:
-    """The leaderboard for each labelled country or all, labelled role or all, and time window.
-
-    Each fact is repeated for the at most eight choices that admit it.
-    """
-
-    def admitted_by(code: str, label: str):
-        own = F.when(F.col(label).isNotNull(), F.col(code))
-        return F.explode(F.array_distinct(F.array(F.lit(None), own)))
-
-    choices = (
-        with_labels(facts, labels, "country", "role")
-        .withColumn("country_filter", admitted_by("search_country", "country_label"))
-        .withColumn("role_filter", admitted_by("search_role", "role_label"))
-        .withColumn("time_window", F.explode(F.lit([RECENT, ALL_TIME])))
-    )
-    return _rank(_skill_days(choices, labels), limit)
+    days = _skill_days(_chosen(facts, country, role, time_window), labels)
+    return top(_totals(days), _ranking(), limit)
 
 
 def skill_trend(
@@ -59,47 +43,74 @@ def skill_trend(
     limit: int = 10,
 ) -> DataFrame:
     """Groups per date for each skill on the leaderboard. A date without the skill has no row."""
-    days = _skill_days(_one_choice(facts, country, role, time_window), labels)
+    days = _skill_days(_chosen(facts, country, role, time_window), labels)
+    leaders = _totals(days).orderBy(_ranking()).limit(limit)
     return (
-        days.join(_rank(days, limit), "skill_label", "left_semi")
+        days.join(leaders, "skill_label", "left_semi")
         .groupBy("skill_label", "extract_date")
         .agg(F.sum("mentions").alias("deduped_posting_groups"))
         .orderBy("skill_label", "extract_date")
     )
 
 
-def _one_choice(
-    facts: DataFrame, country: str | None, role: str | None, time_window: str
-) -> DataFrame:
+def top_skills_by_filter(facts: DataFrame, labels: DataFrame, limit: int = 10) -> DataFrame:
+    """The leaderboard for each labelled country or all, labelled role or all, and time window.
+
+    The facts are read once, and each is repeated for the at most eight choices that admit it.
+    """
+
+    def admitted_by(code: str, label: str) -> Column:
+        own = F.when(F.col(label).isNotNull(), F.col(code))
+        return F.explode(F.array_distinct(F.array(F.lit(None), own)))
+
+    choices = (
+        with_labels(facts, labels, "country", "role")
+        .withColumn("country_filter", admitted_by("search_country", "country_label"))
+        .withColumn("role_filter", admitted_by("search_role", "role_label"))
+        .withColumn("time_window", F.explode(F.lit([RECENT, ALL_TIME])))
+    )
+    newest = F.max("extract_date").over(Window.partitionBy(_CHOICE))
+    days = _skill_days(choices, labels, _CHOICE).withColumn("is_recent", _is_recent(newest))
+    totals = _totals(days.where(F.col("is_recent") | (F.col("time_window") == ALL_TIME)), _CHOICE)
+    leaders = top_per_key(totals, _CHOICE, _ranking(), limit)
+    return leaders.select(*_CHOICE, "row_no", *totals.drop(*_CHOICE).columns)
+
+
+def _chosen(facts: DataFrame, country: str | None, role: str | None, time_window: str) -> DataFrame:
+    """The facts that a choice admits. The recent window ends on the newest of its segment."""
     if time_window not in (RECENT, ALL_TIME):
         raise ValueError(f"the time window is {RECENT!r} or {ALL_TIME!r}, not {time_window!r}")
-    values = (F.lit(value).cast("string") for value in (country, role, time_window))
     chosen = facts.where(in_segment(country, role))
-    return chosen.withColumns(dict(zip(_CHOICE, values, strict=True)))
+    if time_window == ALL_TIME:
+        return chosen
+    return chosen.where(_is_recent(chosen.agg(F.max("extract_date")).scalar()))
+
+
+def _is_recent(newest: Column) -> Column:
+    return F.col("extract_date") >= F.date_sub(newest, RECENT_DAYS)
 
 
-def _skill_days(choices: DataFrame, labels: DataFrame) -> DataFrame:
-    """Mentions per choice, date and skill. The recent window ends on the choice's newest fact."""
-    days = choices.groupBy(*_CHOICE, "extract_date", "skill", "category").agg(
+def _skill_days(facts: DataFrame, labels: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    days = facts.groupBy(*per, "extract_date", "skill", "category").agg(
         F.sum("deduped_posting_group_count").alias("mentions"), F.count("*").alias("facts")
     )
-    age = F.datediff(F.max("extract_date").over(Window.partitionBy(_CHOICE)), "extract_date")
-    in_window = (F.col("time_window") == ALL_TIME) | (F.col("age") <= RECENT_DAYS)
-    return with_labels(days.withColumn("age", age).where(in_window), labels, "skill", "category")
-
-
-def _rank(days: DataFrame, limit: int) -> DataFrame:
-    measures = {
-        "total_skill_mentions": F.sum("mentions"),
-        "active_run_days": F.count_distinct("extract_date"),
-        "avg_mentions_per_run": scaled_half_even(F.sum("mentions") / F.sum("facts"), places=2),
-        "latest_extract_date": F.max("extract_date"),
-    }
-    names = ["skill_label", "category_label"]
-    totals = (
-        days.where(F.col("category_label").isNotNull())
-        .groupBy(*_CHOICE, *names)
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
+    return with_labels(days, labels, "skill", "category")
+
+
+def _totals(days: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The measures of each skill whose category has a label. The mean is per fact, not per day."""
+    mean = scaled_half_even(F.sum("mentions") / F.sum("facts"), places=2)
+    return (
+        days.dropna(subset="category_label")
+        .groupBy(*per, *_NAMES)
+        .agg(
+            F.sum("mentions").alias("total_skill_mentions"),
+            F.count_distinct("extract_date").alias("active_run_days"),
+            mean.alias("avg_mentions_per_run"),
+            F.max("extract_date").alias("latest_extract_date"),
+        )
     )
-    leaders = top_per_key(totals, _CHOICE, [F.desc("total_skill_mentions"), *names], limit)
-    return leaders.select(*_CHOICE, "row_no", *names, *measures)
+
+
+def _ranking() -> list[Column | str]:
+    return [F.desc("total_skill_mentions"), *_NAMES]

@@ -13,7 +13,10 @@ STREAMS = ["catalog", "log", "role-demand", "skill-demand", "lifetimes", "gaps"]
 
 
 def open_stream(name: str, data: Tables, folder: str, source: str | None = None) -> StreamJob:
-    """The named job on top of a data folder, with its own tables in `folder`."""
+    """The named job on top of a data folder, with its own tables in `folder`.
+
+    The demand jobs see the catalog and the dictionary as they are now, until they are reopened.
+    """
     match name:
         case "catalog" | "log":
             if source is None:

@@ -31,7 +31,7 @@ _SKILL_DAY = ["extract_date", "search_country", "skill"]
 class RoleDemandStream(StreamJob):
     """Distinct postings and groups per source, date and segment, from a stream of observations.
 
-    `groups` maps posting keys to groups. Every batch reads it, so it should be a stored table.
+    `groups` maps posting keys to groups. A large batch reads all of it, so it is best stored.
     """
 
     groups: DataFrame

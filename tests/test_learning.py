@@ -151,6 +151,7 @@ def test_topics_recover_planted_themes_and_follow_their_demand(spark, themed):
     log = [seen("streams-1", on) for on in (5, 6, 12)] + [seen("streams-2", 6), seen("none", 6)]
     demand = topic_demand(frame(spark, "job_posting_observations", log), grouped, topics)
     assert values(demand, "week_start", "topic", "postings", "opportunities") == [
+        (day(5), None, 1, 1),
         (day(5), names["streams-1"], 2, 2),
         (day(12), names["streams-1"], 1, 1),
     ]

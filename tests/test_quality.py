@@ -110,6 +110,23 @@ def test_the_gate_equals_building_each_source_alone(spark, sample_dir):
     assert {outcome[2] for outcome in outcomes} == {"passed", "failed", "skipped"}
 
 
+def test_a_broken_rule_fails_its_node_and_a_skipped_model_still_is_a_parent(spark, tmp_path):
+    folder = write_tables(tmp_path, job_postings=[posting(1)], job_posting_observations=[seen(1)])
+    rules = [
+        Rule(1, "job_postings", "no_such_column", "not_null"),
+        Rule(2, "stage_observations", "job_id", "relationships", None, "posting_groups", "job_id"),
+        Rule(3, "no_such_model", "job_id", "not_null"),
+    ]
+    outcomes = build_with_test_gate(model_inputs(Tables(spark, folder)), rules, f"{folder}/models")
+    assert [outcome[1:] for outcome in outcomes if outcome.status != "skipped"] == [
+        ("job_postings", "failed", 1, 1),
+        ("job_posting_observations", "passed", 0, 1),
+        ("skill_dictionary", "passed", 0, 0),
+        ("stage_observations", "passed", 0, 1),
+    ]
+    assert len(outcomes) == 12 and not (tmp_path / "models").exists()
+
+
 def test_a_skipped_source_keeps_its_rows_and_a_built_one_loses_stale_ones(spark, tmp_path):
     def build(name: str, postings: list[dict]) -> dict:
         folder = write_tables(

@@ -1,39 +1,46 @@
 """Algorithms on undirected graphs, given as tables of links between columns `a` and `b`."""
 
-from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobtide.operators.batches import Batches, map_batches, regrouped
 from jobtide.operators.scale import fits_broadcast, lookup_join
 from jobtide.sources.scratch import materialize
 
-# The most links that one task resolves in memory.
-LINKS_PER_TASK = 500_000
+# The most links that a task holds in memory at a time.
+LINKS_PER_BLOCK = 200_000
 
 _ITERATIONS_PER_PLAN = 5
 
 
-def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
     """Label each `node` that is linked to another with its `component`, named after a member.
 
-    While the graph is larger than `links_per_task`, it is contracted: every node merges into the
-    member of its neighbourhood with the smallest hash. A fresh hash per pass shrinks any graph by
-    a constant factor, so long chains need logarithmically many passes (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", 2020). The remainder, whose size has then
-    been counted, is resolved in memory and the merges are undone.
+    The graph is contracted until no link is left, and the merges are then undone. In a pass,
+    every block of links merges what it connects into the member with the smallest hash. A node
+    that several blocks hold links their choices, and these links are the next graph. So a node
+    reaches the shuffle once per block, however many links it has.
+
+    Two passes with one hash leave only nodes that are the smallest of some neighbourhood. A fresh
+    hash for every two passes thus shrinks any graph by a constant factor (Bögeholz, Brand and
+    Todor, "In-database connected component analysis", 2020).
     """
-    links = materialize(_simplified(links))
     merges = []
-    while links.count() > links_per_task:
-        merge = materialize(_choose_hubs(links, seed=len(merges)))
-        merges.append(merge)
-        half_moved = materialize(_move_end(links, merge, "a", "b").distinct())
-        links = materialize(_simplified(_move_end(half_moved, merge, "b", "a")))
-
-    labels = _resolve_remainder(links)
+    for done in count():
+        members = _merge_blocks(_simplified(links), done // 2, links_per_block)
+        by_draw = Window.partitionBy("node").orderBy("draw", "root")
+        choice = {"hub": F.first("root").over(by_draw), "row_no": F.row_number().over(by_draw)}
+        members = materialize(members.withColumns(choice).drop("draw"))
+        merges.append(members.where(F.col("row_no") == 1).select("node", "hub"))
+        links = members.where(F.col("root") != F.col("hub")).select("root", "hub").toDF("a", "b")
+        if links.isEmpty():
+            break
+
+    labels = merges.pop().toDF("node", "component")
     for merge in reversed(merges):
         labelled = lookup_join(merge, labels.toDF("hub", "component"), ["hub"], ["node"])
         labels = labelled.select("node", F.coalesce("component", "hub").alias("component"))
@@ -81,37 +88,31 @@ def _both_ways(links: DataFrame, *columns: str) -> DataFrame:
     return links.select(F.inline(F.array(arc("a", "b"), arc("b", "a"))), *columns)
 
 
-def _choose_hubs(links: DataFrame, seed: int) -> DataFrame:
-    """Each node's `hub`: itself or a neighbour, whichever draws the smallest hash."""
-
-    def ticket(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("hub"))
-
-    winner = F.least(F.min(ticket("neighbour")), ticket("node"))
-    return _both_ways(links).groupBy("node").agg(winner["hub"].alias("hub"))
+def _merge_blocks(links: DataFrame, seed: int, links_per_block: int) -> DataFrame:
+    """Per block of links, each `node` with the `root` of smallest `draw` that it reaches there."""
 
+    def merge(batches: Batches) -> Batches:
+        for block in regrouped(batches, links_per_block):
+            ends = pa.concat_arrays([block["a"], block["b"]]).dictionary_encode()
+            nodes, indices = ends.dictionary, ends.indices.to_numpy()
+            draws = np.empty(len(nodes), np.int64)
+            draws[indices] = np.concatenate([block["draw_a"], block["draw_b"]])
+            by_draw = np.argsort(draws)
+            roots = by_draw[_roots(*np.argsort(by_draw)[indices].reshape(2, -1), len(nodes))]
+            yield pa.record_batch(
+                {"node": nodes.take(by_draw), "root": nodes.take(roots), "draw": draws[roots]}
+            )
 
-def _move_end(links: DataFrame, merge: DataFrame, end: str, other_end: str) -> DataFrame:
-    moved = lookup_join(links, merge.toDF(end, "hub"), [end], spread_by=[other_end])
-    return moved.select(F.col("hub").alias(end), other_end)
+    drawn = links.withColumns({f"draw_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    node_type = links.schema["a"].dataType.simpleString()
+    return map_batches(drawn, merge, f"node {node_type}, root {node_type}, draw long")
 
 
-def _resolve_remainder(links: DataFrame) -> DataFrame:
+def _roots(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
     """Hook each root onto the smallest root linked to it, and flatten, until no link is left."""
-
-    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches])
-        encoded = ends.dictionary_encode()
-        nodes, (a, b) = encoded.dictionary, encoded.indices.to_numpy().reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes.take(root)})
-
-    node_type = links.schema["a"].dataType.simpleString()
-    return links.coalesce(1).mapInArrow(resolve, f"node {node_type}, component {node_type}")
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root

@@ -1,7 +1,10 @@
 """Working space on shared storage, for results that must outlive the loss of an executor."""
 
+import io
 import tempfile
+import zipfile
 from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +49,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@cache
+def ship_package(spark: SparkSession) -> None:
+    """Let the session's Python workers import this package, unless it came as an archive already.
+
+    The copy lies beside the working folder, because executors that join later still fetch it.
+    """
+    package = Path(__file__).parents[1]
+    if not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    path = f"{_own_folder(spark)}-{uuid4().hex[:8]}.zip"
+    files.write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(files.matching(spark, path)[0])
+
+
 def release(spark: SparkSession) -> None:
     """Remove the working folder that this process made. Results that read from it stop working."""
     file_system, location = files.locate(spark, _own_folder(spark))

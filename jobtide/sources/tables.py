@@ -28,17 +28,8 @@ class Tables:
         return read_declared(self.spark, self.path(name), schemas.TABLES[name])
 
     def spread(self, name: str) -> DataFrame:
-        """Read a table for work that is costly per row, such as parsing or normalising text.
-
-        A table delivered as one file of few row groups would leave most cores idle, so it is
-        repartitioned first. Any other table is read as it lies.
-        """
-        rows = self[name]
-        cores = self.spark.sparkContext.defaultParallelism
-        row_groups = files.row_groups(self.spark, self.path(name))
-        if row_groups is not None and 2 * row_groups <= cores:
-            return rows.repartition(cores, rows.columns[0])
-        return rows
+        """Read a table for work that is costly per row, such as parsing or normalising text."""
+        return spread_over_cores(self[name], self.path(name))
 
     @property
     def postings(self) -> DataFrame:
@@ -66,6 +57,19 @@ def read_declared(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).selectExpr(*_parsed(schema).names)
 
 
+def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Repartition rows read from one file of few row groups, which would leave most cores idle.
+
+    Any other table is left as it lies.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    row_groups = files.row_groups(spark, path)
+    if row_groups is not None and 2 * row_groups <= cores:
+        return rows.repartition(cores, f"`{rows.columns[0]}`")
+    return rows
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of settings or arguments. Going through Arrow spares it the Python workers."""
     struct = _parsed(schema)

@@ -18,15 +18,15 @@ from tests.builders import frame, posting, values
 from tests.compare import run_sql
 
 
-@pytest.mark.parametrize("links_per_task", [10_000, 60])
-def test_components_of_chains_stars_and_strays(spark, links_per_task):
+@pytest.mark.parametrize("links_per_block", [10_000, 60, 1])
+def test_components_of_chains_stars_and_strays(spark, links_per_block):
     nodes = random.Random(3).sample(range(10_000), 420)
     chain, star, strays = nodes[:200], nodes[200:400], nodes[400:]
     couples = list(zip(strays[::2], strays[1::2]))
     links = [*pairwise(chain), *((star[0], leaf) for leaf in star), *couples, *couples, (-1, -1)]
 
     found = {}
-    labels = connected_components(literal_table(spark, links, "a long, b long"), links_per_task)
+    labels = connected_components(literal_table(spark, links, "a long, b long"), links_per_block)
     for node, component in values(labels):
         found.setdefault(component, []).append(node)
     assert sorted(found.values()) == sorted(map(sorted, [chain, star, *couples]))

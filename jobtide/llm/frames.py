@@ -9,7 +9,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from jobtide.llm.texts import blocks
-from jobtide.sources.scratch import materialize, ship_package
+from jobtide.operators.batches import prepare_workers
+from jobtide.sources.scratch import materialize
 from jobtide.sources.tables import spread_over_cores
 
 ROW_KEY = ["id_key", "text_key"]
@@ -59,7 +60,7 @@ def with_results(
 
     Only the texts go to Python, in Arrow batches, and nothing is shuffled.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 

@@ -247,12 +247,12 @@ def _shared_excerpts(texts: DataFrame, min_length: int) -> DataFrame:
     def fetch(batches: Batches) -> Batches:
         for batch in batches:
             wanted, rows = batch["wanted"].flatten(), pc.list_parent_indices(batch["wanted"])
-            buffers = [memoryview(text.as_buffer()) for text in batch["text"]]
+            whole = batch["text"].to_pylist()
             for first in range(0, len(wanted), _BATCH_ROWS):
                 some, row = wanted.slice(first, _BATCH_ROWS), rows.slice(first, _BATCH_ROWS)
                 place = some.field("place").to_numpy().view(PLACE)
                 spans = zip(row.to_numpy().tolist(), place.tolist(), strict=True)
-                data = [buffers[n][start : start + length] for n, (start, length, _) in spans]
+                data = [whole[n][start : start + length] for n, (start, length, _) in spans]
                 yield pa.record_batch(
                     {name: some.field(name) for name in ("anchor", "slice")}
                     | {"data": pa.array(data, pa.binary()), "pivot": place["pivot"].astype("i8")}

@@ -6,8 +6,14 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 MICROS_PER_HOUR = 3_600_000_000
 
-_COMPACT_DATE_TIME = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)"
-_WITHOUT_SECONDS = r"^(\d{4}-\d\d-\d\d[T ]\d\d:\d\d)(?=[Z+-]|\z)"
+# Rewrites that turn the basic format, and times without seconds or minutes, into the full one.
+_TO_FULL_FORMAT = {
+    r"^(\d{4})(\d\d)(\d\d)T": "$1-$2-$3T",
+    r"T(\d\d)(\d\d)(\d\d)": "T$1:$2:$3",
+    r"([T ]\d\d):?(\d\d)(?=[Z+-]|\z)": "$1:$2:00",
+    r"(T\d\d)(?=[Z+-]|\z)": "$1:00:00",
+    ",": ".",
+}
 _LOCAL_DATE_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
 _OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 
@@ -32,8 +38,9 @@ def parse_instant(text: Column) -> Column:
 
     A plain cast would also accept a bare year, a bare time and names of zones.
     """
-    full = F.regexp_replace(text, _COMPACT_DATE_TIME, "$1-$2-$3T$4:$5:$6")
-    full = F.replace(F.regexp_replace(full, _WITHOUT_SECONDS, "$1:00"), F.lit(","), F.lit("."))
+    full = text
+    for pattern, replacement in _TO_FULL_FORMAT.items():
+        full = F.regexp_replace(full, pattern, replacement)
     zoned = (
         F.when(text.rlike(rf"{_LOCAL_DATE_TIME}{_OFFSET}\z"), text)
         .when(full.rlike(rf"{_LOCAL_DATE_TIME}{_OFFSET}\z"), full)

@@ -3,29 +3,36 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.functions.evaluation import evaluated_once
+from jobtide.functions.evaluation import evaluated_once, using
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "troubled",
-}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
-    """Add the text parsed as a struct or map, or null if it is not one whole JSON object.
+def is_json_object(text: Column) -> Column:
+    """Whether the text is one whole JSON object, whatever its members. Names may repeat.
 
-    A member of an unexpected type becomes null and leaves the object valid.
+    from_json ignores what follows the first value. So the text is put into a list, before a seal
+    that it cannot forge because that is its own hash, and the parser must find just these two.
     """
-    # from_json stops after the first value. Inside a wrapper, trailing text is an error too.
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    schema = f"values array<{data_type}>, closed boolean, troubled string"
-    parsed = rows.withColumn(name, evaluated_once(F.from_json(wrapped, schema, _STRICT)))
-
-    wrapper = F.col(name)
-    well_formed = wrapper["troubled"].isNull() | F.try_parse_json(text).isNotNull()
-    is_object = wrapper["closed"] & (F.size(wrapper["values"]) == 1) & well_formed
-    return parsed.withColumn(name, F.when(is_object, F.get(wrapper["values"], 0)))
+    seal = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+
+    def is_sealed(values: Column) -> Column:
+        return (F.size(values) == 2) & (F.get(values, 1)["seal"] == seal)
+
+    parses = using(F.from_json(listed, "array<struct<seal: string>>", _STRICT), is_sealed)
+    return F.coalesce(F.btrim(text, F.lit(" \t\r\n")).startswith("{") & parses, F.lit(False))
+
+
+def json_members(text: Column, data_type: str) -> Column:
+    """A JSON object as a struct or map. A member of an unexpected type becomes null."""
+    return F.coalesce(*(F.from_json(value, data_type, _STRICT) for value in (text, F.lit("{}"))))
+
+
+def with_json_object(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
+    """Add the text's `json_members`, or null if it is not one whole JSON object."""
+    members = F.when(is_json_object(text), json_members(text, data_type))
+    return rows.withColumn(name, evaluated_once(members))
 
 
 def json_type(value: Column) -> Column:

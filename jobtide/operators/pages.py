@@ -3,10 +3,13 @@
 A *run* is the pages of one search, started at one time.
 """
 
+import json
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.functions.evaluation import using
 from jobtide.functions.json_objects import with_json_object
 from jobtide.functions.numbers import total
 from jobtide.operators.scale import lookup_join
@@ -57,19 +60,43 @@ def extract_summary(pages: DataFrame) -> DataFrame:
 def page_payloads(body: Column) -> Column:
     """The elements of a page's results list as one line of JSON each, unknown fields included.
 
-    Reading elements as text is several times faster than reading them as variants, but it takes
-    the quotes off a string and passes numbers through a double. Pages on which either could
-    matter take the slow way.
+    Spark's JSON functions rewrite what they pass on: they round numbers, refuse repeated names or
+    escape emoji. So the elements are cut out of the body as they were sent, and only line breaks
+    and escapes of non-ASCII characters are replaced. The body must be a valid JSON object.
     """
-    variants = F.from_json(body, "results array<variant>")["results"]
-    exact = F.transform(variants, lambda element: F.coalesce(F.to_json(element), F.lit("null")))
-    at_risk = body.contains('"{') | body.rlike(r"\d[\d.]{16}")
-
-    def choose(texts: Column) -> Column:
-        only_objects = F.forall(texts, lambda text: text.startswith("{"))
-        return F.when(only_objects & ~at_risk, texts).otherwise(F.coalesce(exact, texts))
-
-    return using(_element_texts(body), choose)
+    gap = re.compile(r"[\s,:]*")
+    escapes = re.compile(r"\\\\|(?:\\u(?!00[0-7])[0-9a-fA-F]{4})+")
+
+    def unescaped(found: re.Match) -> str:
+        if found[0][1] != "u":
+            return found[0]
+        # Half a surrogate pair has no UTF-8 form and stays escaped.
+        return json.loads(f'"{found[0]}"').encode(errors="backslashreplace").decode()
+
+    def elements(text: str) -> list[str]:
+        read = json.JSONDecoder(parse_int=str, parse_float=str).raw_decode
+        found, at = [], text.index("{") + 1
+        while text[at := gap.match(text, at).end()] != "}":
+            name, at = read(text, at)
+            at = gap.match(text, at).end()
+            if name == "results":
+                found = []
+            if name == "results" and text[at] == "[":
+                at += 1
+                while text[start := gap.match(text, at).end()] != "]":
+                    _, at = read(text, start)
+                    found.append(text[start:at].replace("\n", " ").replace("\r", " "))
+                at = start + 1
+            else:
+                _, at = read(text, at)
+        return [escapes.sub(unescaped, line) for line in found]
+
+    @F.arrow_udf("array<string>")
+    def payloads(bodies: pa.Array) -> pa.Array:
+        lines = [text and elements(text) for text in bodies.to_pylist()]
+        return pa.array(lines, pa.list_(pa.string()))
+
+    return payloads(body)
 
 
 def _element_texts(body: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.dates import parse_instant
 from jobtide.functions.evaluation import evaluated_once
-from jobtide.functions.json_objects import with_json_object
+from jobtide.functions.json_objects import json_members, with_json_object
 from jobtide.functions.text import is_blank
 
 # Each text column of the catalog, and the payload field that it is taken from.
@@ -42,6 +42,7 @@ _DESCRIPTIVE = """
     redirect_url: string, company: struct<display_name: string>,
     location: struct<display_name: string>, category: struct<label: string>
 """
+_ALL_FIELDS = f"{_CHECKED}, {_DESCRIPTIVE}"
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
@@ -64,7 +65,16 @@ def map_lines(lines: DataFrame, source: str) -> DataFrame:
 
     Text is left as it was sent. The country is that of the search, never the payload's.
     """
-    good = _parse(lines, f"{_CHECKED}, {_DESCRIPTIVE}").where(_reason().isNull())
+    return _flattened(_parse(lines, _ALL_FIELDS).where(_reason().isNull()), source)
+
+
+def map_valid_lines(lines: DataFrame, source: str) -> DataFrame:
+    """`map_lines` for lines that have passed validation. None is judged again, or dropped."""
+    payload = json_members(F.col("line_text"), f"struct<{_ALL_FIELDS}>")
+    return _flattened(_typed(lines.withColumn("payload", evaluated_once(payload))), source)
+
+
+def _flattened(good: DataFrame, source: str) -> DataFrame:
     columns = {
         "source": F.lit(source),
         **{column: F.col(f"payload.{path}") for column, path in TEXT_FIELDS.items()},
@@ -81,6 +91,10 @@ def _parse(lines: DataFrame, fields: str) -> DataFrame:
     """Add each line's `payload`, and in `typed` those of its fields that are not kept as text."""
     text = F.col("line_text")
     parsed = with_json_object(lines.where(~is_blank(text)), "payload", text, f"struct<{fields}>")
+    return _typed(parsed)
+
+
+def _typed(parsed: DataFrame) -> DataFrame:
     typed = F.struct(
         _written("salary_min").try_cast("decimal(12,2)").alias("salary_min"),
         _written("salary_max").try_cast("decimal(12,2)").alias("salary_max"),

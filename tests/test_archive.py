@@ -100,7 +100,26 @@ def test_every_element_becomes_one_line_of_equal_json(archive, extract):
     )
     lines = [text for _, _, text in texts(archive)]
     assert list(map(json.loads, lines)) == plain + strange + encoded_twice
-    assert "Köln" in lines[0]
+    assert "Köln" in lines[0] and "🙂" in lines[0]
+
+
+def test_only_escapes_of_non_ascii_characters_are_rewritten(archive, extract):
+    # The payload is made up: half a surrogate pair, a control character, and a literal backslash.
+    title = json.dumps(chr(0xD83D) + "\x01\\" + "u00f6")
+    sent = f'{{"pay": 1e999,\n"a": 1, "a": {json.dumps("🚀")}, "title": {title}}}'
+    extract(page(1, f'{{"results": [7], "note": "results", "results": [ {sent} ]}}'))
+    assert texts(archive) == [("de", 1, f'{{"pay": 1e999, "a": 1, "a": "🚀", "title": {title}}}')]
+
+
+def test_a_page_is_good_exactly_if_its_body_is_an_object(extract):
+    runs = extract(
+        page(1, '{"count":3,"results":[{"id":1}]}],"x":[1', on=1),
+        page(1, '{"count":3,"results":[1,{"id":2}],"a":1,"a":2}', on=2),
+    )
+    assert values(runs, "extract_date", "run_failed", "run_jobs", "reported_count") == [
+        (day(1), True, 0, None),
+        (day(2), False, 2, 3),
+    ]
 
 
 def test_long_numbers_keep_their_digits_and_repeated_names_lose_no_line(archive, extract):
@@ -118,7 +137,7 @@ def test_the_last_good_run_replaces_only_its_own_file(archive, extract):
         page(2, {"results": []}, run_started_at=at(1, 9), http_status=429),
         page(1, "[]", segment=GB),
     )
-    assert texts(archive) == [("de", 1, '{"id":4}'), ("gb", 1, '{"id":2}')]
+    assert texts(archive) == [("de", 1, '{"id": 4}'), ("gb", 1, '{"id": 2}')]
     assert (runs.where("run_failed").count(), runs.where("archived").count()) == (2, 1)
 
 

@@ -92,6 +92,10 @@ def test_instants_are_read_in_any_session_zone(spark, far_from_utc):
         "2026-06-03T23:30:00,5+0530",
         "2026-06-03T23:30Z",
         "20260603T233000Z",
+        "20260101T1030Z",
+        "20260101T10+0130",
+        "2026-01-01T10Z",
+        "2026-01-01T10",
         "1969-12-31T23:59:59.5Z",
     ]
     read = [dt.datetime.fromisoformat(value) for value in inputs]
@@ -124,6 +128,10 @@ def test_only_one_whole_json_object_parses(spark):
         inputs.append(whole[:spot] + draw.choice(['', *'"{}[],:\\\t0x']) + whole[spot + width :])
     inputs += [whole * 2, f"{whole},{whole}", f"[{whole}]", f" {whole}\r", f"{whole} x", "null"]
     inputs += ["{'id': 1}", '{"pay": NaN}', '{"company": "text"}', '{"id": 1, "id": 2}', '"{}"']
+    inputs += ['{"id":2}],"x":[3', '{"id":2},{"seal":"1"}]', '{"seal":[1]}', '{"id":2}]', "[]"]
+    inputs += ['{"id":3,"company":"Acme","x":1,"x":2}', '{"pay":{"a":1,"a":2}}']
+    tokens = [*"{}[],:1 ", '"id"', '"seal"', '{"id":1}', '{"company":', "null"]
+    inputs += ["".join(draw.choices(tokens, k=draw.randrange(7))) for _ in range(6000)]
 
     shape = "struct<id: string, pay: variant, company: struct<name: string>>"
     parsed = with_json_object(numbered(spark, inputs), "object", F.col("value"), shape)

@@ -2,13 +2,14 @@
 
 from datetime import date
 
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import normalize, words
-from jobtide.learning.vectors import with_term_counts
 from jobtide.operators.salaries import stated_pay
+from jobtide.operators.scale import lookup_join
 from jobtide.schemas import POSTING_KEY, SEGMENT
 from jobtide.sources.scratch import materialize
 
@@ -16,16 +17,17 @@ from jobtide.sources.scratch import materialize
 LOWEST_YEARLY_PAY = 10_000
 
 _CODES = [*SEGMENT, "currency", "contract_type", "category"]
-# Few enough terms for the regression to be solved exactly from one pass over the data.
-_TERMS = 400
+# All terms are hashed into this many features.
+_FEATURES = 2**16
 
 
 def estimate_pay(postings: DataFrame, train_before: date) -> DataFrame:
     """Every posting's `stated_pay`, `estimated_pay` and `usage`: train, test or unlabelled.
 
     A ridge regression learns the logarithm of pay from title words, segment and contract terms,
-    using only postings extracted before the date. The outer hundredths of pay are clipped, as
-    they hold typing errors. The estimate is null only if there is nothing to train on.
+    using only postings extracted before the date. In training, the outer hundredths of each
+    currency's pay are clipped, as they hold typing errors. Estimates are not, and they are null
+    only if there is nothing to train on.
     """
     usage = (
         F.when(F.col("stated_pay").isNull(), "unlabelled")
@@ -33,25 +35,25 @@ def estimate_pay(postings: DataFrame, train_before: date) -> DataFrame:
         .otherwise("test")
     )
     rows = postings.withColumn("stated_pay", stated_pay(LOWEST_YEARLY_PAY)).select(
-        *POSTING_KEY, usage.alias("usage"), "stated_pay", _terms().alias("terms")
-    )
-    training = materialize(
-        rows.where(F.col("usage") == "train").select("terms", F.log("stated_pay").alias("log_pay"))
-    )
-    bounds = training.agg(F.percentile_approx("log_pay", [0.01, 0.99])).first()[0]
-    if bounds is None:
-        return rows.drop("terms").withColumn("estimated_pay", F.lit(None).cast("double"))
-
-    def clipped(log_pay: str) -> Column:
-        return F.least(F.greatest(log_pay, F.lit(bounds[0])), F.lit(bounds[1]))
-
-    counts = training.select(F.explode("terms").alias("term")).groupBy("term").count()
-    vocabulary = [row.term for row in counts.orderBy(F.desc("count"), "term").take(_TERMS)]
-    examples = with_term_counts(training, vocabulary).withColumn("label", clipped("log_pay"))
-    model = LinearRegression(solver="normal", regParam=5e-4, standardization=False).fit(examples)
-    return model.transform(with_term_counts(rows, vocabulary)).select(
-        *POSTING_KEY, "usage", "stated_pay", F.exp(clipped("prediction")).alias("estimated_pay")
+        *POSTING_KEY,
+        usage.alias("usage"),
+        "stated_pay",
+        normalize("currency").alias("currency"),
+        _terms().alias("terms"),
     )
+    shown = [*POSTING_KEY, "usage", "stated_pay"]
+    training = materialize(rows.where(F.col("usage") == "train"))
+    if training.isEmpty():
+        return rows.select(*shown, F.lit(None).cast("double").alias("estimated_pay"))
+
+    usual = F.percentile_approx("stated_pay", [0.01, 0.99]).alias("usual")
+    ranges = training.groupBy("currency").agg(usual)
+    ranged = lookup_join(training, ranges, ["currency"], POSTING_KEY)
+    clipped = F.least(F.greatest("stated_pay", F.col("usual")[0]), F.col("usual")[1])
+    hashed = HashingTF(numFeatures=_FEATURES, inputCol="terms", outputCol="features").transform
+    ridge = LinearRegression(solver="l-bfgs", maxIter=50, regParam=5e-4, standardization=False)
+    model = ridge.fit(hashed(ranged.withColumn("label", F.log(clipped))))
+    return model.transform(hashed(rows)).select(*shown, F.exp("prediction").alias("estimated_pay"))
 
 
 def _terms() -> Column:

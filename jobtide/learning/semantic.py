@@ -1,95 +1,88 @@
-"""Searching descriptions by meaning, with latent semantic analysis.
+"""Searching descriptions by meaning, with relevance feedback.
 
-Words that occur in the same descriptions get similar directions, so a search also finds adverts
-that share none of its words. Nothing but the postings is needed to learn this.
+A search first finds the adverts that share its words. The words that set those adverts apart from
+all others are then added to it (Rocchio, 1971), so it also finds adverts that say the same in other
+words. Every word counts, and searches, words and adverts all stay in tables.
 """
 
-import math
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import normalize, words
-from jobtide.learning.vectors import group_terms, with_term_counts, with_unit_vectors
+from jobtide.learning.vectors import group_terms, scaled, unit_vectors
 from jobtide.operators.groups import GROUP, fingerprint
-from jobtide.operators.scale import collect_bounded, top_per_key
+from jobtide.operators.scale import lookup_join, top_per_key, union_all
 from jobtide.sources.scratch import materialize
-from jobtide.sources.tables import literal_table
 
-_MOST_SEARCHES = 100
-_MATCHES = f"search string, row_no bigint, {GROUP} string, similarity double"
+# A search is widened by the most telling words of so many of its best matches.
+FEEDBACK_GROUPS = 20
+ADDED_WORDS = 10
+# The length of the added words' vector, beside the search's own of 1.
+FEEDBACK_WEIGHT = 0.5
 
 
 @dataclass(frozen=True)
 class MeaningIndex:
-    """The stored words of every group, and a direction for each word of the vocabulary."""
+    """Every word with its `share` of the groups and its `weight`, and every group's vector."""
 
-    groups: DataFrame
-    vocabulary: list[str]
-    directions: np.ndarray
+    vocabulary: DataFrame
+    vectors: DataFrame
 
     def search(self, searches: DataFrame, limit: int = 10) -> DataFrame:
-        """The closest groups by cosine for each row of `search`, a name, and `text`.
+        """The closest groups by cosine for each row of `search_id`, `text` and `excluded_words`.
 
-        The text can be a question or a posting's description. One without any word of the
-        vocabulary finds nothing.
+        The text can be a question or a posting's description. One without any word of any
+        description finds nothing. No result holds an excluded word.
         """
-        spark = searches.sparkSession
-        texts = searches.select("search", F.array_distinct(words(normalize("text"))))
-        asked = collect_bounded(texts, "searches", _MOST_SEARCHES)
-        if not (asked and self.vocabulary):
-            return literal_table(spark, [], _MATCHES)
-        targets = [self.directions[np.isin(self.vocabulary, terms)].sum(0) for _, terms in asked]
-
-        word_ids = F.unwrap_udt("features")["indices"]
-        cosines = _cosines(self.directions, np.array(targets))(word_ids).alias("similarity")
-        names = F.lit([name for name, _ in asked]).alias("search")
-        scored = with_term_counts(self.groups, self.vocabulary).select(GROUP, names, cosines)
-        close = scored.select(GROUP, F.inline(F.arrays_zip("search", "similarity")))
-        order = [F.round("similarity", 6).desc(), GROUP]
-        best = top_per_key(close.where(F.col("similarity") > 0), ["search"], order, limit)
-        return best.select("search", "row_no", GROUP, "similarity")
-
-
-def build_index(postings: DataFrame, vocabulary: int = 1024, dimensions: int = 64) -> MeaningIndex:
-    """Learn word directions as the leading singular vectors of the group-by-word matrix.
-
-    The matrix stays distributed. Only its word-by-word product, whose size `vocabulary` fixes, is
-    brought together.
-    """
+
+        def terms(column: str) -> DataFrame:
+            distinct = F.array_distinct(words(normalize(column)))
+            return searches.select("search_id", distinct.alias("terms"))
+
+        asked = materialize(unit_vectors(terms("text"), "search_id", self.vocabulary))
+        added = self._telling_words(self._closest(asked, FEEDBACK_GROUPS))
+        both = union_all([asked, added.withColumn("weight", FEEDBACK_WEIGHT * F.col("weight"))])
+        widened = both.groupBy("search_id", "term").agg(F.sum("weight").alias("weight"))
+        barred = terms("excluded_words").select("search_id", F.explode("terms").alias("term"))
+        return self._closest(union_all([scaled(widened, "search_id"), barred]), limit)
+
+    def _closest(self, asked: DataFrame, limit: int) -> DataFrame:
+        """Rank the groups that share a word with a search. A word without a weight bars them."""
+        askers = asked.groupBy("term").agg(
+            F.collect_list(F.struct("search_id", F.col("weight").alias("wanted"))).alias("askers")
+        )
+        met = lookup_join(self.vectors, askers, ["term"], [GROUP], how="inner")
+        cosine = F.round(F.sum(F.col("weight") * F.col("wanted")), 9).alias("similarity")
+        scored = (
+            met.select(GROUP, "weight", F.inline("askers"))
+            .groupBy("search_id", GROUP)
+            .agg(cosine, F.every(F.col("wanted").isNotNull()).alias("allowed"))
+        )
+        order = [F.desc("similarity"), GROUP]
+        best = top_per_key(scored.where("allowed"), ["search_id"], order, limit)
+        return best.select("search_id", "row_no", GROUP, "similarity")
+
+    def _telling_words(self, matches: DataFrame) -> DataFrame:
+        """The words that several matches share, weighted by how much more often than is usual."""
+        sized = matches.withColumn("matches", F.count("*").over(Window.partitionBy("search_id")))
+        uses = sized.join(self.vectors, GROUP).groupBy("search_id", "matches", "term").count()
+        shared = uses.where(F.col("count") > 1)
+        share = F.col("count") / F.col("matches")
+        telling = lookup_join(shared, self.vocabulary, ["term"], ["search_id"]).withColumn(
+            "weight", share * F.log(share / F.col("share"))
+        )
+        order = [F.desc("weight"), "term"]
+        best = top_per_key(telling.where(F.col("weight") > 0), ["search_id"], order, ADDED_WORDS)
+        return scaled(best, "search_id")
+
+
+def build_index(postings: DataFrame) -> MeaningIndex:
+    """Weight every word of every group by its inverse frequency among the groups."""
     groups = materialize(group_terms(fingerprint(postings)).drop("search_role"))
-    size = groups.count()
+    share = F.col("count") / (groups.count() + 1)
     counts = groups.select(F.explode("terms").alias("term")).groupBy("term").count()
-    commonest = counts.orderBy(F.desc("count"), "term").take(vocabulary)
-    weights = {term: math.log((size + 1) / holders) for term, holders in commonest}
-    if not weights:
-        return MeaningIndex(groups, [], np.empty((0, 0)))
-
-    vectors = with_unit_vectors(groups, weights).select("features")
-    product = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors)).computeGramianMatrix()
-    strengths, axes = np.linalg.eigh(product.toArray())
-    axes = axes[:, strengths > 1e-9][:, -dimensions:]
-    return MeaningIndex(groups, list(weights), axes * np.array(list(weights.values()))[:, None])
-
-
-def _cosines(directions: np.ndarray, targets: np.ndarray):
-    """A function from a text's word ids to the cosines of its direction with all targets."""
-
-    def unit(vectors: np.ndarray) -> np.ndarray:
-        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-
-    @F.arrow_udf("array<double>")
-    def cosines(word_ids: pa.Array) -> pa.Array:
-        present = np.zeros((len(word_ids), len(directions)), np.float32)
-        rows = np.repeat(np.arange(len(word_ids)), word_ids.value_lengths().to_numpy())
-        present[rows, word_ids.flatten().to_numpy()] = 1
-        scores = unit(present @ directions.astype(np.float32)) @ unit(targets).T
-        offsets = np.arange(0, scores.size + 1, len(targets), dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, scores.ravel())
-
-    return cosines
+    vocabulary = counts.select("term", share.alias("share"), (-F.log(share)).alias("weight"))
+    vocabulary = materialize(vocabulary)
+    return MeaningIndex(vocabulary, materialize(unit_vectors(groups, GROUP, vocabulary)))

@@ -1,49 +1,51 @@
 """Specialisations within the searched roles, found by clustering descriptions."""
 
-import math
-
 import numpy as np
-from pyspark.ml.clustering import KMeans
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.dates import week_start
-from jobtide.learning.vectors import group_terms, with_unit_vectors
+from jobtide.learning.vectors import group_terms, unit_vectors
+from jobtide.operators.batches import Batches, map_batches
 from jobtide.operators.groups import GROUP
-from jobtide.operators.scale import lookup_join
+from jobtide.operators.scale import lookup_join, top_per_key
 from jobtide.operators.sightings import sightings_of
 from jobtide.schemas import POSTING_KEY
 from jobtide.sources.scratch import materialize
-from jobtide.sources.tables import literal_table
 
-_TOPICS = f"{GROUP} string, topic_no int, topic string"
+# Words are hashed into this many features, so the centres have a fixed size.
+_FEATURES = 2**18
+# Weights are whole multiples of one in so many, so their sums do not depend on the order.
+_PRECISION = 2**20
+_STARTING_CANDIDATES = 256
 _NAMING_WORDS = 4
 
 
-def assign_topics(fingerprinted: DataFrame, topics: int = 8, vocabulary: int = 64) -> DataFrame:
-    """Each group's topic, by number and by its leading words.
+def assign_topics(fingerprinted: DataFrame, topics: int = 8, iterations: int = 6) -> DataFrame:
+    """The topic of each group that has a word, by number and by its leading words.
 
-    Clustering all words would mostly separate languages and boilerplate. So k-means sees only the
-    words whose use differs most between the roles, which are their tools and methods. A group
-    with none of these words has no topic and no row.
+    Spherical k-means sees all words. Equal weights would mostly separate languages and
+    boilerplate, so a word counts by how much its use differs between the roles. The starting
+    centres follow from hashes of the group ids, and no step depends on the partitioning.
     """
     groups = materialize(group_terms(fingerprinted))
-    weights = _telling_words(groups, vocabulary)
-    if not weights:
-        return literal_table(groups.sparkSession, [], _TOPICS)
+    weighted = unit_vectors(groups, GROUP, _word_weights(groups))
+    weighted = materialize(weighted.withColumn("weight", F.ceil(F.col("weight") * _PRECISION)))
+    entry = F.struct(F.pmod(F.xxhash64("term"), F.lit(_FEATURES)).alias("feature"), "weight")
+    vectors = materialize(weighted.groupBy(GROUP).agg(F.collect_list(entry).alias("entries")))
+
+    centres = _starting_centres(vectors, topics)
+    for _ in range(iterations):
+        centres = _moved(centres, vectors)
 
-    telling = F.filter("terms", lambda term: term.isin(list(weights)))
-    described = groups.select(GROUP, telling.alias("terms")).where(F.size("terms") > 0)
-    vectors = materialize(with_unit_vectors(described, weights).drop("terms"))
-    model = KMeans(k=topics, maxIter=10, seed=1, predictionCol="topic_no").fit(vectors)
+    def assign(batches: Batches) -> Batches:
+        for batch in batches:
+            yield pa.record_batch({GROUP: batch[GROUP], "topic_no": _nearest(centres, batch)})
 
-    terms = np.array(list(weights))
-    names = [
-        ", ".join(terms[np.argsort(-centre)[: min(_NAMING_WORDS, np.count_nonzero(centre))]])
-        for centre in model.clusterCenters()
-    ]
-    topic = F.get(F.lit(names), "topic_no").alias("topic")
-    return model.transform(vectors).select(GROUP, "topic_no", topic)
+    assigned = materialize(map_batches(vectors, assign, f"{GROUP} string, topic_no int"))
+    named = lookup_join(assigned, _names(weighted.join(assigned, GROUP)), ["topic_no"], [GROUP])
+    return named.select(GROUP, "topic_no", "topic")
 
 
 def topic_demand(observations: DataFrame, groups: DataFrame, topics: DataFrame) -> DataFrame:
@@ -62,15 +64,77 @@ def topic_demand(observations: DataFrame, groups: DataFrame, topics: DataFrame)
     )
 
 
-def _telling_words(groups: DataFrame, limit: int) -> dict[str, float]:
-    """The words most tied to some role, by likelihood ratio, with their inverse frequencies."""
-    all_groups = groups.count()
+def _word_weights(groups: DataFrame) -> DataFrame:
+    """Each word's inverse frequency, times what one use of it tells about the role."""
+    all_groups = max(groups.count(), 1)
     roles = groups.groupBy("search_role").agg((F.count("*") / all_groups).alias("role_share"))
     uses = groups.select("search_role", F.explode("terms").alias("term"))
     cells = lookup_join(uses.groupBy(uses.columns).count(), roles, ["search_role"], ["term"])
 
     count, holders = F.col("count"), F.sum("count")
     ratio = F.sum(count * F.log(count / F.col("role_share"))) - holders * F.log(holders)
-    scored = cells.groupBy("term").agg(F.round(ratio, 6).alias("ratio"), holders.alias("holders"))
-    best = scored.orderBy(F.desc("ratio"), F.desc("holders"), "term").take(limit)
-    return {row.term: math.log(1 + all_groups / row.holders) for row in best}
+    # A rare word seems tied to a role by chance, so its evidence is spread over 100 more uses.
+    telling = F.round(ratio, 6) / (holders + 100) + 0.001
+    return cells.groupBy("term").agg((telling * F.log1p(all_groups / holders)).alias("weight"))
+
+
+def _entries(vectors: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, feature and weight of all entries."""
+    entries = vectors["entries"]
+    features, weights = (column.to_numpy() for column in entries.flatten().flatten())
+    return entries.value_parent_indices().to_numpy(), features, weights
+
+
+def _similarities(centre: np.ndarray, vectors: pa.RecordBatch) -> np.ndarray:
+    rows, features, weights = _entries(vectors)
+    return np.bincount(rows, centre[features] * weights, len(vectors))
+
+
+def _nearest(centres: np.ndarray, vectors: pa.RecordBatch) -> np.ndarray:
+    return np.argmax([_similarities(centre, vectors) for centre in centres], 0).astype(np.int32)
+
+
+def _starting_centres(vectors: DataFrame, topics: int) -> np.ndarray:
+    """Of the groups with the smallest hashes, those that are together closest to all of them."""
+    centres = np.zeros((topics, _FEATURES), np.int32)
+    drawn = vectors.orderBy(F.xxhash64(GROUP)).limit(_STARTING_CANDIDATES).toArrow()
+    if not len(drawn):
+        return centres
+    (candidates,) = drawn.combine_chunks().to_batches()
+    rows, features, weights = _entries(candidates)
+
+    def dense(row: int) -> np.ndarray:
+        return np.bincount(features[rows == row], weights[rows == row], _FEATURES)
+
+    similarities = np.array([_similarities(dense(row), candidates) for row in range(len(drawn))])
+    served = np.zeros(len(drawn))
+    for centre in centres:
+        best = np.maximum(similarities, served).sum(1).argmax()
+        centre[:], served = dense(best), np.maximum(similarities[best], served)
+    return centres
+
+
+def _moved(centres: np.ndarray, vectors: DataFrame) -> np.ndarray:
+    """The direction of the sum of each centre's nearest groups. A task sends one sum per cell."""
+
+    def add_up(batches: Batches) -> Batches:
+        totals = np.zeros(centres.shape, np.int64)
+        for batch in batches:
+            rows, features, weights = _entries(batch)
+            np.add.at(totals, (_nearest(centres, batch)[rows], features), weights)
+        cells = np.flatnonzero(totals)
+        yield pa.record_batch({"cell": cells, "total": totals.flat[cells]})
+
+    parts = map_batches(vectors, add_up, "cell long, total long")
+    cells, sums = parts.groupBy("cell").sum("total").toArrow().columns
+    totals = np.zeros(centres.shape)
+    totals.flat[cells.to_numpy()] = sums.to_numpy()
+    lengths = np.maximum(np.linalg.norm(totals, axis=1, keepdims=True), 1)
+    return np.ceil(_PRECISION * totals / lengths).astype(np.int32)
+
+
+def _names(words: DataFrame) -> DataFrame:
+    totals = words.groupBy("topic_no", "term").agg(F.sum("weight").alias("total"))
+    leading = top_per_key(totals, ["topic_no"], [F.desc("total"), "term"], _NAMING_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("row_no", "term")))["term"]
+    return leading.groupBy("topic_no").agg(F.array_join(in_order, ", ").alias("topic"))

@@ -1,15 +1,11 @@
-"""Descriptions as sparse vectors over a vocabulary of bounded size."""
+"""Descriptions as sparse vectors over all their words, with one row per description and word."""
 
-from collections.abc import Mapping
-
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import words
 from jobtide.operators.groups import GROUP
-from jobtide.operators.scale import first_per_key
+from jobtide.operators.scale import first_per_key, lookup_join
 
 
 def group_terms(fingerprinted: DataFrame) -> DataFrame:
@@ -22,15 +18,14 @@ def group_terms(fingerprinted: DataFrame) -> DataFrame:
     return first_per_key(texts, [GROUP], ["id"]).select(GROUP, "search_role", terms)
 
 
-def with_term_counts(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Add `features`: how often each word of the vocabulary is among a row's `terms`."""
-    return CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(rows)
+def unit_vectors(texts: DataFrame, key: str, weights: DataFrame) -> DataFrame:
+    """One row per `key` and each of its `terms` that has a `weight`, scaled to length 1."""
+    terms = texts.select(key, F.explode("terms").alias("term"))
+    return scaled(lookup_join(terms, weights, ["term"], [key], how="inner"), key)
 
 
-def with_unit_vectors(rows: DataFrame, weights: Mapping[str, float]) -> DataFrame:
-    """Add `features`: the weights of a row's `terms`, scaled to length 1 unless it has none."""
-    counted = with_term_counts(rows, list(weights)).withColumnRenamed("features", "counts")
-    scale = Vectors.dense(list(weights.values()))
-    weigh = ElementwiseProduct(scalingVec=scale, inputCol="counts", outputCol="weighted")
-    unit = Normalizer(inputCol="weighted", outputCol="features")
-    return unit.transform(weigh.transform(counted)).drop("counts", "weighted")
+def scaled(vectors: DataFrame, key: str) -> DataFrame:
+    """Divide each `weight` by the length of its key's vector."""
+    weight = F.col("weight")
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
+    return vectors.select(key, "term", (weight / length).alias("weight"))

@@ -8,16 +8,12 @@ from pyspark.sql import functions as F
 
 from jobtide.learning import discovery, pay, roles, semantic, topics
 from jobtide.operators.groups import GROUP, fingerprint
+from jobtide.operators.scale import narrowed
 from jobtide.schemas import POSTING_KEY
 from jobtide.sources.scratch import materialize
 from jobtide.sources.tables import Tables, literal_table
 
 TRAIN_BEFORE = dt.date(2026, 1, 1)
-SAVED_QUESTIONS = (
-    "Who needs signal shaping and Tenzorel?",
-    "Which jobs involve Prisk BI or Tavlo?",
-    "Where can I use Flarn, Kavrik and Windrel?",
-)
 
 
 def role_classifier(
@@ -42,14 +38,20 @@ def skill_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def semantic_posting_search(
-    spark: SparkSession, data_dir: str, questions: Sequence[str] = SAVED_QUESTIONS
+    spark: SparkSession, data_dir: str, searches: Sequence[str] | None = None
 ) -> DataFrame:
-    """The ten opportunities closest in meaning to each question, and to the newest posting."""
-    postings = Tables(spark, data_dir).postings
-    asked = literal_table(spark, [(q, q) for q in questions], "search string, text string")
-    newest = postings.where(F.col("description").rlike(r"\p{Alnum}")).orderBy(F.desc("id")).limit(1)
-    example = newest.select(F.format_string("like %s/%s", *POSTING_KEY), "description")
-    return semantic.build_index(postings).search(asked.union(example))
+    """The ten opportunities closest in meaning to each saved question or example posting."""
+    tables = Tables(spark, data_dir)
+    if searches is None:
+        saved = tables["saved_searches"]
+        examples = narrowed(tables["job_postings"], saved, POSTING_KEY)
+        text = F.concat_ws(" ", "question", "description").alias("text")
+        described = saved.join(examples, POSTING_KEY, "left")
+        asked = described.select("search_id", text, "excluded_words")
+    else:
+        rows = [(number, question, None) for number, question in enumerate(searches, 1)]
+        asked = literal_table(spark, rows, "search_id bigint, text string, excluded_words string")
+    return semantic.build_index(tables.postings).search(materialize(asked))
 
 
 def description_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,10 @@ RULES = """
     accepted_values array<string>, other_model string, other_column string
 """
 
+SAVED_SEARCHES = """
+    search_id bigint, question string, source string, job_id string, excluded_words string
+"""
+
 TABLES = {
     "search_pages": SEARCH_PAGES,
     "archive_lines": ARCHIVE_LINES,
@@ -64,4 +68,5 @@ TABLES = {
     "skill_taxonomy": DICTIONARY,
     "display_labels": LABELS,
     "quality_rules": RULES,
+    "saved_searches": SAVED_SEARCHES,
 }

@@ -3,7 +3,6 @@
 import random
 import statistics
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,34 +115,68 @@ def test_discovery_ranks_every_unknown_word_and_counts_its_postings(spark, odd_d
     assert rows == sorted(rows, key=lambda row: (-row[2], row[1]))
 
 
+@pytest.fixture(scope="module")
+def wordy(spark):
+    """Adverts with five thousand distinct words, each of which only one advert has."""
+    texts = (" ".join(f"w{n}x{k}" for k in range(25)) + " we offer" * (n % 2) for n in range(200))
+    rows = [posting(n, segment=GB if n % 3 else DE, description=t) for n, t in enumerate(texts)]
+    return frame(spark, "job_postings", rows)
+
+
+def search(spark, postings, asked, limit=30):
+    searches = literal_table(spark, asked, "search_id string, text string, excluded_words string")
+    found = build_index(postings).search(searches, limit)
+    return found.join(fingerprint(postings), "posting_group_id").orderBy("row_no").collect()
+
+
 def test_meaning_search_finds_adverts_without_the_search_word(spark, themed):
-    index = build_index(themed, dimensions=2)
-    asked = [("question", "Who uses Kafka?"), ("unknown", "zzz"), ("blank", None)]
-    found = index.search(literal_table(spark, asked, "search string, text string"), limit=30)
-    rows = found.join(fingerprint(themed), "posting_group_id").collect()
+    asked = [("question", "Who uses Kafka?", None), ("barred", "kafka", "Kafka, gym")]
+    found = search(spark, themed, [*asked, ("unknown", "zzz", None), ("blank", None, "tea")])
+    rows, barred = ([row for row in found if row.search_id == name] for name, *_ in asked)
+
+    assert len(rows) == 30 and len(rows) + len(barred) == len(found)
+    assert all(row.job_id.startswith("streams") and 0 < row.similarity <= 1 for row in rows)
+    assert "kafka" in rows[0].description and "kafka" not in rows[-1].description
+    assert barred[0].job_id.startswith("streams")
+    assert not any({"kafka", "gym"} & set(row.description.split()) for row in barred)
+
+
+def test_the_rarest_word_can_be_searched_for(spark, wordy):
+    found = search(spark, wordy, [(str(n), f"W{n}x24", None) for n in range(200)])
+    assert sorted((int(r.search_id), int(r.job_id)) for r in found) == [(n, n) for n in range(200)]
+
 
-    assert len(rows) == 30 and {row.search for row in rows} == {"question"}
-    assert all(row.job_id.startswith("streams") for row in rows)
-    assert any("kafka" not in row.description for row in rows)
+def test_a_saved_example_posting_is_among_its_own_results(spark, sample_dir):
+    tables, found = Tables(spark, sample_dir), learned.semantic_posting_search(spark, sample_dir)
+    examples = tables["saved_searches"].where("question is null and excluded_words is null")
+    own = examples.join(fingerprint(tables.postings), ["source", "job_id"])
+    expected = values(own.where("normalized_description != ''"), "search_id", "description_hash")
+    texts = found.join(fingerprint(tables.postings), "posting_group_id")
+    assert expected and set(expected) <= set(values(texts, "search_id", "description_hash"))
 
-    def direction(text: str) -> np.ndarray:
-        summed = index.directions[np.isin(index.vocabulary, search_words(text))].sum(0)
-        return summed / np.linalg.norm(summed)
 
-    expected = [direction(row.description) @ direction("kafka") for row in rows]
-    assert [row.similarity for row in rows] == pytest.approx(expected, abs=1e-5)
+def test_every_text_has_a_topic_whatever_the_partitioning(spark, wordy):
+    grouped, setting = fingerprint(wordy), "spark.sql.adaptive.coalescePartitions.enabled"
+    in_one_task = values(assign_topics(grouped, topics=4, iterations=2))
+    spark.conf.set(setting, "false")
+    try:
+        assert values(assign_topics(grouped.repartition(5), topics=4, iterations=2)) == in_one_task
+    finally:
+        spark.conf.unset(setting)
+    assert len(in_one_task) == 200 and all(topic for *_, topic in in_one_task)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
-def test_a_posting_is_closest_in_meaning_to_its_own_text(spark, request, tables):
-    found = learned.semantic_posting_search(spark, request.getfixturevalue(tables))
-    best = found.where("search like 'like %' and row_no = 1").first()
-    assert best.similarity == pytest.approx(1, abs=1e-5)
+def test_a_rare_currency_keeps_its_own_level_of_pay(spark):
+    titles = (" ".join(f"a{n // 10}x{k}" for k in range(10)) for n in range(1000))
+    rows = [posting(n, job_title=t, currency="EUR", pay=(5e4,) * 2) for n, t in enumerate(titles)]
+    rows += [posting(f"y{n}", job_title=None, currency="JPY", pay=(8e6,) * 2) for n in range(5)]
+    estimates = estimate_pay(frame(spark, "job_postings", rows), day(2))
+    assert estimates.where("job_id = 'y0'").first().estimated_pay > 1_000_000
 
 
 def test_topics_recover_planted_themes_and_follow_their_demand(spark, themed):
     grouped = fingerprint(themed)
-    topics = assign_topics(grouped, topics=2, vocabulary=10)
+    topics = assign_topics(grouped, topics=2)
     names = dict(values(topics.join(grouped, "posting_group_id"), "job_id", "topic"))
     assert len(names) == 60
     assert all(set(names[job].split(", ")) < set(THEMES[job.split("-")[0]][1]) for job in names)

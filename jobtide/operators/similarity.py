@@ -1,13 +1,15 @@
 """Groups of one employer whose descriptions are almost the same.
 
-Similarity is the Jaccard index of the sets of three-word shingles of the whole texts. The search
-is exact and does not compare all texts of an employer. If the shingles of every text are ranked
-from rare to common, two texts of similarity t or more share one of the rarest (1 - t) of each
-(Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", 2007). Only texts that meet in
-such a shingle are compared, and boilerplate, being common, brings none together.
+Similarity is the Jaccard index of the sets of three-word shingles of the whole texts. Only texts
+that agree in a whole band of MinHash values are compared, and those exactly. Agreeing takes most
+of the text, so adverts that are assembled from the same stock paragraphs rarely meet.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.evaluation import evaluated_once
@@ -16,14 +18,15 @@ from jobtide.operators.groups import GROUP, fingerprint
 from jobtide.operators.scale import first_per_key, lookup_join
 from jobtide.sources.scratch import materialize
 
-# An employer with at most this many groups has its shingles ranked within one task.
-GROUPS_PER_TASK = 10_000
-# The texts that meet in one shingle are compared in slices of about this many.
+# The texts that meet in one bucket are compared in slices of about this many. None is left out.
 TEXTS_PER_SLICE = 256
+# The chance that a pair right at the threshold meets in no bucket. It falls quickly above that.
+MISS_RATE = 0.001
 
+# How often such a pair agrees in one band, at least. Less means longer bands, and more of them.
+_BAND_AGREEMENT = 0.15
+_LONGEST_BAND = 32
 _EMPLOYER = ["source", "search_country", "normalized_company_name"]
-# Keeps the error of a floating-point product from excluding a pair right at the threshold.
-_SLACK = 1e-9
 
 
 def near_duplicate_groups(postings: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -39,13 +42,13 @@ def near_duplicate_groups(postings: DataFrame, threshold: float = 0.8) -> DataFr
         .withColumn("employer", F.xxhash64(*_EMPLOYER))
         .withColumn("words", F.split("normalized_description", " "))
         .withColumn("shingles", _shingles(F.col("employer"), F.col("words")))
-        .select("id", GROUP, "shingles", "employer")
+        .select("id", GROUP, "shingles")
     )
 
     compared = (
-        _candidates(_rare_shingles(sets, threshold), threshold)
-        .join(sets.drop("employer").toDF("a", "one_group", "one_set"), "a")
-        .join(sets.drop("employer").toDF("b", "other_group", "other_set"), "b")
+        candidate_pairs(sets, threshold)
+        .join(sets.toDF("a", "one_group", "one_set"), "a")
+        .join(sets.toDF("b", "other_group", "other_set"), "b")
     )
     overlaps = compared.select(
         F.least("one_group", "other_group").alias("group_a"),
@@ -58,6 +61,23 @@ def near_duplicate_groups(postings: DataFrame, threshold: float = 0.8) -> DataFr
     return pairs.where(F.col("similarity") >= threshold)
 
 
+def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """The ids `a` and `b` of the sets of `shingles` that meet in a bucket."""
+    signed = materialize(sets.select("id", _buckets("shingles", threshold).alias("buckets")))
+    members = signed.select("id", F.explode("buckets").alias("bucket"))
+    shared = members.groupBy("bucket").count().where(F.col("count") > 1)
+    members = lookup_join(members, shared, ["bucket"], spread_by=["id"], how="inner")
+    slices = F.ceil(F.col("count") / TEXTS_PER_SLICE)
+
+    def side(name: str, slice_: Column) -> DataFrame:
+        return members.select("bucket", slice_.alias("slice"), F.col("id").alias(name))
+
+    one_slice = side("a", F.pmod(F.xxhash64("id"), slices))
+    every_slice = side("b", F.explode(F.sequence(F.lit(0), slices - 1)))
+    met = one_slice.join(every_slice, ["bucket", "slice"]).where(F.col("a") < F.col("b"))
+    return met.select("a", "b").distinct()
+
+
 def _shingles(employer: Column, words: Column) -> Column:
     """64-bit hashes of the distinct shingles, which differ from one employer to the next."""
     starts = F.sequence(F.lit(0), F.size(words) - 3)
@@ -65,50 +85,19 @@ def _shingles(employer: Column, words: Column) -> Column:
     return F.array_distinct(hashes)
 
 
-def _rare_shingles(sets: DataFrame, threshold: float) -> DataFrame:
-    """The rarest shingles of each group, leaving out those that no other group has.
-
-    `remaining` counts a shingle and the commoner ones of its group: the most that the group can
-    share with another if this is the rarest shingle that they share.
-    """
-    giants = sets.groupBy("employer").count().where(F.col("count") > GROUPS_PER_TASK)
-    sized = lookup_join(sets, giants, ["employer"], spread_by=["id"])
-    is_shared = F.col("holders") > 1
+def _buckets(shingles: str, threshold: float) -> Column:
+    """One hash for each band of a set's MinHash values."""
+    band = max((n for n in range(1, _LONGEST_BAND) if threshold**n >= _BAND_AGREEMENT), default=1)
+    bands = math.ceil(math.log(MISS_RATE) / math.log(max(1 - threshold**band, MISS_RATE)))
+    odd = np.random.default_rng(0).integers(2**64, size=(bands * band, 1), dtype=np.uint64) | 1
 
-    def members(groups: DataFrame) -> DataFrame:
-        shingle = F.explode("shingles").alias("shingle")
-        return groups.select("id", "employer", F.size("shingles").alias("size"), shingle)
+    def banded(hashes: np.ndarray) -> np.ndarray:
+        parts = np.split(hashes.view(np.uint64), range(1024, len(hashes), 1024))
+        smallest = np.min([(odd * part).min(1) for part in parts], 0)
+        return smallest.reshape(bands, band).sum(1).view(np.int64)
 
-    def rarest(shared: DataFrame) -> DataFrame:
-        commonest_first = Window.partitionBy("id", "employer").orderBy(F.desc("holders"), "shingle")
-        ranked = shared.withColumn("remaining", F.row_number().over(commonest_first))
-        return ranked.where(F.col("remaining") >= threshold * F.col("size") - _SLACK)
+    @F.arrow_udf("array<bigint>")
+    def buckets(sets: pa.Array) -> pa.Array:
+        return pa.array([banded(one.values.to_numpy()) for one in sets], pa.list_(pa.int64()))
 
-    # Most employers are shuffled once, a row per group; both windows then need no shuffle.
-    ordinary = members(sized.where(F.col("count").isNull()).repartition("employer"))
-    holders = F.count("*").over(Window.partitionBy("shingle", "employer"))
-    counted_in_place = ordinary.withColumn("holders", holders).where(is_shared)
-
-    large = members(sized.dropna(subset="count"))
-    counts = large.groupBy("shingle").agg(F.count("*").alias("holders")).where(is_shared)
-    counted_across = lookup_join(large, counts, ["shingle"], spread_by=["id"], how="inner")
-    return materialize(rarest(counted_in_place).unionByName(rarest(counted_across)))
-
-
-def _candidates(rare: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of groups that meet in a rare shingle and could still reach the threshold."""
-    slices = F.ceil(F.col("holders") / TEXTS_PER_SLICE)
-
-    def side(name: str, slice_: Column) -> DataFrame:
-        text = F.struct("id", "size", "remaining")
-        return rare.select("shingle", slice_.alias("slice"), text.alias(name))
-
-    one_slice = side("a", F.pmod(F.xxhash64("id"), slices))
-    every_slice = side("b", F.explode(F.sequence(F.lit(0), slices - 1)))
-    needed = threshold / (1 + threshold) * (F.col("a.size") + F.col("b.size")) - _SLACK
-    return (
-        one_slice.join(every_slice, ["shingle", "slice"])
-        .where((F.col("a.id") < F.col("b.id")) & (F.least("a.remaining", "b.remaining") >= needed))
-        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-        .distinct()
-    )
+    return buckets(shingles)

@@ -49,7 +49,6 @@ def test_pagerank_equals_matrix_iteration(spark):
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_near_duplicates_are_all_found(spark, monkeypatch, threshold):
     monkeypatch.setattr(similarity, "TEXTS_PER_SLICE", 3)
-    monkeypatch.setattr(similarity, "GROUPS_PER_TASK", 50)
     draw = random.Random(5)
     texts = ["a b c d e f", "a b c d e f g", "too short", "too  short!", None]
     for _ in range(6):
@@ -78,6 +77,20 @@ def test_near_duplicates_are_all_found(spark, monkeypatch, threshold):
     assert values(similarity.near_duplicate_groups(postings, threshold)) == expected
 
 
+def test_adverts_of_stock_paragraphs_are_rarely_compared(spark):
+    draw = random.Random(6)
+    stock = [[[draw.getrandbits(63) for _ in range(20)] for _ in range(4)] for _ in range(12)]
+    adverts = [(n, sum(map(draw.choice, stock), [])) for n in range(2000)]
+    sets = literal_table(spark, adverts, "id long, shingles array<long>")
+    assert similarity.candidate_pairs(sets, 0.8).count() < 5000
+
+
+def test_a_long_sorted_chain_is_one_component(spark):
+    chain = spark.range(20_000).selectExpr("id as a", "id + 1 as b").repartition(8)
+    labels = connected_components(chain, links_per_block=2000)
+    assert [size for _, size in values(labels.groupBy("component").count())] == [20_001]
+
+
 def test_quantiles_are_exact(spark):
     draw = random.Random(2)
     samples = {

@@ -33,10 +33,8 @@ class SkillFacts:
 
     def apply(self, batch: int, observations: DataFrame, skill_lists: DataFrame) -> None:
         """Recount the dates that the batch touches; distinct counts cannot just be added to."""
-        log = BatchLog(self.spark, f"{self.folder}/sightings", schemas.SIGHTINGS)
-        # Sorted by date, so that later batches can skip the dates that they do not touch.
-        sightings = observations.select(OBSERVATION_KEY).sortWithinPartitions("extract_date")
-        dates = dates_in(log.write(batch, sightings))
+        log = BatchLog(self.spark, f"{self.folder}/sightings", schemas.SIGHTINGS, by_date=True)
+        dates = dates_in(log.write(batch, observations.select(OBSERVATION_KEY)))
         if not dates:
             return
         touched = log.read().where(F.col("extract_date").isin(dates))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.operators.scale import first_per_key
+from jobtide.operators.scale import first_per_key, with_keys_of
 from jobtide.sources import files
 from jobtide.sources.tables import literal_table, read_declared
 
@@ -52,15 +52,20 @@ class BatchLog:
 
     Writing a batch again replaces it, and readers skip a batch that was not written to its
     end. A job that repeats a batch after a stop therefore neither loses nor doubles rows.
+    With `by_date` a batch has a folder per extract date, so a filter on dates opens no others.
     """
 
     spark: SparkSession
     path: str
     schema: str
+    by_date: bool = False
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store the rows of one batch and read them back."""
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write
+        if self.by_date:
+            writer = rows.hint("rebalance", "extract_date").write.partitionBy("extract_date")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("overwrite").parquet(f"{self.path}/batch={batch}")
         return self.read([batch]).drop("batch")
 
@@ -111,6 +116,10 @@ class UpsertTable:
         """The current row of every key."""
         return self._current(self._since_snapshot())
 
+    def look_up(self, batch: DataFrame, before: int) -> DataFrame:
+        """The rows that the keys of a batch had before a version. Only these are merged."""
+        return self._current(with_keys_of(self._since_snapshot(before), batch, self.key))
+
     def _since_snapshot(self, before: int | None = None) -> DataFrame:
         versions = self.log.batches(before)
         snapshot = max((v for v in versions if v % self.snapshot_every == 0), default=0)

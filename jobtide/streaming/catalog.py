@@ -12,7 +12,13 @@ from jobtide.streaming.lifetimes import LifetimeStream
 STREAMS = ["catalog", "log", "role-demand", "skill-demand", "lifetimes", "gaps"]
 
 
-def open_stream(name: str, data: Tables, folder: str, source: str | None = None) -> StreamJob:
+def open_stream(
+    name: str,
+    data: Tables,
+    folder: str,
+    source: str | None = None,
+    state_partitions: int | None = None,
+) -> StreamJob:
     """The named job on top of a data folder, with its own tables in `folder`.
 
     The demand jobs see the catalog and the dictionary as they are now, until they are reopened.
@@ -28,7 +34,7 @@ def open_stream(name: str, data: Tables, folder: str, source: str | None = None)
         case "skill-demand":
             return SkillDemandStream(data.spark, folder, data.dictionary)
         case "lifetimes":
-            return LifetimeStream(data.spark, folder)
+            return LifetimeStream(data.spark, folder, state_partitions)
         case "gaps":
             return FreshnessGapStream(data.spark, folder)
     raise ValueError(f"unknown stream {name!r}; choose from {', '.join(STREAMS)}")

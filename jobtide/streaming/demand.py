@@ -17,12 +17,16 @@ from jobtide.operators.demand import grouped_sightings
 from jobtide.operators.groups import GROUP, fingerprint
 from jobtide.operators.inflation import with_inflation
 from jobtide.operators.run_dates import dates_in
-from jobtide.operators.scale import narrowed, union_all, with_keys_of
+from jobtide.operators.scale import narrowed, union_all
 from jobtide.operators.tagging import tag
+from jobtide.plans.parallel import run_together
 from jobtide.schemas import POSTING_KEY, RUN
-from jobtide.sources.stored import BatchLog
+from jobtide.sources.stored import BatchLog, UpsertTable
 from jobtide.streaming.job import StreamJob
 
+# A batch of postings opens at most this many versions of what earlier batches stored.
+SNAPSHOT_EVERY = 8
+
 _RUN = "source string, extract_date date, search_country string, search_role string"
 _SKILL_DAY = ["extract_date", "search_country", "skill"]
 
@@ -41,7 +45,7 @@ class RoleDemandStream(StreamJob):
     @cached_property
     def members(self) -> BatchLog:
         """The job ids and group ids that each batch counted for the first time in their run."""
-        return self.log("members", f"{_RUN}, kind string, member string")
+        return self.log("members", f"{_RUN}, kind string, member string", by_date=True)
 
     @cached_property
     def counts(self) -> BatchLog:
@@ -54,9 +58,7 @@ class RoleDemandStream(StreamJob):
         seen = sightings.unpivot(RUN, ["job_id", GROUP], "kind", "member").dropna().distinct()
         earlier = self.members.read(self.members.batches(before=batch))
         counted = earlier.where(F.col("extract_date").isin(dates_in(rows)))
-        uncounted = seen.join(counted, seen.columns, "left_anti")
-        # Sorted by date, so that later batches can skip the dates that they do not touch.
-        new = self.members.write(batch, uncounted.sortWithinPartitions("extract_date"))
+        new = self.members.write(batch, seen.join(counted, seen.columns, "left_anti"))
 
         gains = new.groupBy(RUN).agg(
             F.count_if(F.col("kind") == "job_id").alias("observed_posting_count"),
@@ -86,6 +88,13 @@ class SkillDemandStream(StreamJob):
         columns = "extract_date date, search_country string, skill string, new_postings bigint"
         return self.log("arrivals", f"{GROUP} string, {columns}")
 
+    @cached_property
+    def debuts(self) -> UpsertTable:
+        """One row per group: its earliest date so far, and the skills that it counts for then."""
+        columns = "extract_date date, search_country string, skills array<string>"
+        versions = self.log("debuts", f"{GROUP} string, {columns}")
+        return UpsertTable(versions, [GROUP], SNAPSHOT_EVERY)
+
     @cached_property
     def counts(self) -> BatchLog:
         """All counts, as of each batch."""
@@ -97,11 +106,11 @@ class SkillDemandStream(StreamJob):
         tags = tag(fingerprint(rows), self.dictionary, columns, with_markers=True)
         counted = tags.groupBy(GROUP, *_SKILL_DAY).agg(F.count("*").alias("new_postings"))
         arrived = self.arrivals.write(batch, counted)
-        earlier = self.arrivals.read(self.arrivals.batches(before=batch))
-        touched = union_all([arrived, with_keys_of(earlier, arrived, [GROUP])])
+        earlier = self.debuts.look_up(arrived, before=batch)
+        touched = union_all([arrived, earlier.withColumn("skill", F.explode_outer("skills"))])
 
         # What the touched groups count for now, less what they counted for before this batch.
-        is_earlier, day = F.col("batch").isNotNull(), F.col("extract_date")
+        is_earlier, day = F.col("skills").isNotNull(), F.col("extract_date")
         days = touched.groupBy(GROUP, *_SKILL_DAY).agg(
             F.sum(F.when(~is_earlier, F.col("new_postings"))).alias("new_postings"),
             F.min(F.when(is_earlier, day)).alias("known_day"),
@@ -110,7 +119,13 @@ class SkillDemandStream(StreamJob):
         counted_before = F.col("known_day") == F.min("known_day").over(Window.partitionBy(GROUP))
         change = counts_now.cast("int") - F.coalesce(counted_before.cast("int"), F.lit(0))
         changes = days.withColumn("new_opportunities", change).dropna(subset="skill")
-        _add_to(self.counts, batch, _SKILL_DAY, changes)
+        first_days = days.withColumn("counts_now", counts_now).where("counts_now")
+        debuts = first_days.groupBy(columns).agg(F.collect_list("skill").alias("skills"))
+        writes = [
+            lambda: self.debuts.upsert(batch, debuts),
+            lambda: _add_to(self.counts, batch, _SKILL_DAY, changes),
+        ]
+        run_together(self.spark, writes)
 
     def read(self) -> DataFrame:
         return self.counts.newest()

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide import schemas
-from jobtide.operators.payloads import validate_lines, map_lines
+from jobtide.operators.payloads import map_valid_lines, validate_lines
 from jobtide.operators.run_dates import dates_in
+from jobtide.operators.scale import first_per_key, with_keys_of
 from jobtide.plans.parallel import run_together
+from jobtide.schemas import BY_POSTING
 from jobtide.sources.raw_store import RawStore
+from jobtide.sources.scratch import materialize
 from jobtide.sources.stored import BatchLog
 from jobtide.streaming.job import StreamJob
 
@@ -60,7 +63,10 @@ class CatalogStream(StreamJob):
         if batch in self.inserted.batches():
             pending = self.store.unknown_postings(self.inserted.read([batch]), ["line_id"])
         else:
-            postings = map_lines(self.store.unknown_postings(lines, ["line_id"]), self.source)
+            firsts = self.store.unknown_postings(lines.select(*BY_POSTING, "line_id"), ["line_id"])
+            new_lines = with_keys_of(lines, materialize(firsts), ["line_id", "job_id"])
+            once = first_per_key(new_lines, BY_POSTING, ["line_id"])
+            postings = map_valid_lines(once, self.source)
             stamped = postings.withColumnRenamed("written_at", "loaded_at")
             pending = self.inserted.write(batch, stamped)
         self.store.append_postings(pending)

@@ -54,9 +54,9 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as of its last finished batch."""
 
-    def log(self, name: str, schema: str) -> BatchLog:
+    def log(self, name: str, schema: str, by_date: bool = False) -> BatchLog:
         """One of the job's own tables."""
-        return BatchLog(self.spark, f"{self.folder}/{name}", schema)
+        return BatchLog(self.spark, f"{self.folder}/{name}", schema, by_date)
 
 
 def replay(job: StreamJob, history: DataFrame, order_by: str, batches: int = 3) -> DataFrame:

@@ -85,6 +85,21 @@ def test_skill_demand_in_any_order(tables, check_stream):
     check_stream(SkillDemandStream, [tables.dictionary], "job_postings", ANY_ORDER, statement)
 
 
+def test_skill_demand_opens_no_more_history_as_batches_go_by(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("jobtide.streaming.demand.SNAPSHOT_EVERY", 2)
+    opened, read = [], BatchLog.read
+    monkeypatch.setattr(BatchLog, "read", lambda *args: opened.append(len(args[1])) or read(*args))
+
+    dictionary = frame(spark, "skill_dictionary", [skill("sql")])
+    job = SkillDemandStream(spark, str(tmp_path), dictionary)
+    for batch, on in enumerate([5, 6, 4, 7, 4, 3]):
+        job.apply(frame(spark, "job_postings", [posting(batch, on, description="SQL")]), batch)
+    assert max(opened) == 2
+    assert values(job.read(), "extract_date", "new_postings", "new_opportunities") == [
+        (day(on), 2 if on == 4 else 1, int(on == 3)) for on in range(3, 8)
+    ]
+
+
 def test_lifetimes_in_any_order_without_changing_the_session(spark, check_stream):
     settings, statement = spark.conf.getAll, updates_sql.STREAM_POSTING_LIFETIMES
     check_stream(LifetimeStream, [2], "job_posting_observations", ANY_ORDER, statement)

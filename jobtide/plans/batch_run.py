@@ -47,13 +47,15 @@ def run_batch(
 
     Failed runs, rejected files, stale tables and failed tests are reported in `<output>/reports`
     and stop nothing. The models go to `<output>/models`. Every stage either replaces its output
-    or adds only what is missing, so after a stop the batch is simply run again.
+    or adds only what is missing, so after a stop the batch is simply run again. Archive files
+    that have not changed since a finished load are not opened.
 
     Returns the raw tables, the models and the four reports by name.
     """
     reports = f"{output}/reports"
     runs = archive_pages(pages, archive, reports)
-    load = prepare_load(archive, store, configuration["search_segments"], source, dates).run()
+    segments = configuration["search_segments"]
+    load = prepare_load(archive, store, segments, source, dates, skip_unchanged=True).run()
 
     inputs = {
         CATALOG: store.postings(),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import is_blank
-from jobtide.operators.pages import EXTRACT_RUN, validate_pages, page_payloads, summarize_runs
+from jobtide.operators.pages import EXTRACT_RUN, page_payloads, summarize_runs, validate_pages
 from jobtide.operators.scale import lookup_join, stack
 from jobtide.schemas import ARCHIVE_FILE
 from jobtide.sources.archive import Archive
@@ -19,7 +19,7 @@ class SearchFailed(RuntimeError):
 
 
 def fetch_all(
-    service: SearchService, segments: DataFrame, pages: int, started_at: datetime
+    service: SearchService, segments: DataFrame, pages: int | None, started_at: datetime
 ) -> DataFrame:
     """Fetch every segment's pages, and raise unless all of them came back good.
 

@@ -1,29 +1,36 @@
 """From the archive to the catalog and the observation log.
 
 A load visits files by date and, within a date, in the order of the search segments. A file is
-loaded whole or not at all. Any number of dates is loaded in one pass, with the same result as
-loading them one after another, so catching up reads the catalog's keys only once.
+loaded whole or not at all. One load can cover any number of dates, with the same result as loading
+them one after another, so catching up reads the catalog's keys only once.
 """
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.operators.payloads import bad_lines, validate_lines, map_lines
-from jobtide.operators.scale import collect_bounded
+from jobtide.operators.payloads import bad_lines, map_valid_lines, validate_lines
+from jobtide.operators.scale import collect_bounded, union_all, with_keys_of
+from jobtide.plans.parallel import run_together
 from jobtide.schemas import ARCHIVE_FILE, SEGMENT
 from jobtide.sources.archive import Archive, ArchiveFile
 from jobtide.sources.raw_store import RawStore
 from jobtide.sources.scratch import materialize
-from jobtide.sources.stored import replace_table
+from jobtide.sources.stored import read_or_empty, replace_table
 from jobtide.sources.tables import literal_table
 
 _TICK = dt.timedelta(microseconds=1)
-_REQUESTS = "search_country string, search_role string, extract_date date, present boolean"
-_VISITS = f"{_REQUESTS}, loaded_at timestamp"
+_FILE = "search_country string, search_role string, extract_date date"
+_REQUESTS = f"{_FILE}, present boolean"
+_VISITS = f"""
+    {_FILE}, source string, signature string, loaded_at timestamp, records bigint,
+    bad_lines bigint, status string
+"""
+_ARRIVAL = ["loaded_at", "position"]
 
 
 @dataclass(frozen=True)
@@ -37,48 +44,64 @@ class Load:
     files: DataFrame
     records: DataFrame
 
+    @cached_property
+    def new_postings(self) -> DataFrame:
+        """Where the first version of each unknown posting lies. No payload is shuffled for this."""
+        return materialize(self.store.unknown_postings(self.records.drop("line_text"), _ARRIVAL))
+
+    @cached_property
+    def new_observations(self) -> DataFrame:
+        """Each unknown sighting, also of postings that were known already."""
+        sightings = self.records.withColumn("observed_at", F.col("loaded_at"))
+        return materialize(self.store.unknown_observations(sightings, "loaded_at", self.dates))
+
     def run(self) -> "Load":
         """Store postings, then observations, so that a stop in between leaves no orphan."""
         self.store_postings()
-        self.store_observations()
+        self.finish()
         return self
 
+    def finish(self) -> None:
+        """Store the observations, then enter the files in the store's table `load_reports`."""
+        self.store_observations()
+        self.files.coalesce(1).write.mode("append").parquet(_reports(self.store))
+
     def store_postings(self) -> None:
-        """Add the first version of each unknown posting. Only those lines are mapped in full."""
-        firsts = self.store.unknown_postings(self.records, arrival=["loaded_at", "position"])
-        self.store.append_postings(map_lines(firsts, self.source))
+        """Add the new postings. Only their lines are mapped in full."""
+        firsts = with_keys_of(self.records, self.new_postings, _ARRIVAL)
+        self.store.append_postings(map_valid_lines(firsts, self.source))
 
     def store_observations(self) -> None:
-        """Add each unknown sighting, also of postings that were known already."""
-        sightings = self.records.withColumn("observed_at", F.col("loaded_at"))
-        unknown = self.store.unknown_observations(sightings, "loaded_at", self.dates)
-        self.store.append_observations(unknown)
+        """Add the new observations."""
+        self.store.append_observations(self.new_observations)
 
     def stamped(self, load_time: str) -> Column:
         """Whether a stored row's load time shows that this load inserted it."""
         return F.col(load_time).between(*self.load_times)
 
     def audit(self) -> DataFrame:
-        """Per file: its status, and what was read, inserted and skipped, counted in the store."""
-
-        def inserted(table: DataFrame, load_time: str, name: str) -> DataFrame:
-            own = table.where(F.col("extract_date").isin(self.dates) & self.stamped(load_time))
-            return own.groupBy(ARCHIVE_FILE).agg(F.count("*").alias(name))
-
-        postings = inserted(self.store.postings(), "loaded_at", "postings")
-        observations = inserted(self.store.observations(), "observed_at", "observations")
-        counted = (
-            self.files.join(postings, ARCHIVE_FILE, "left")
-            .join(observations, ARCHIVE_FILE, "left")
-            .fillna(0)
-        )
-        counts = {"read_records": F.col("records")}
-        for table in ("postings", "observations"):
-            counts[f"inserted_{table}"] = F.col(table)
-            counts[f"skipped_{table}"] = F.col("records") - F.col(table)
-        loaded = F.col("status") == "loaded"
-        shown = (F.when(loaded, count).alias(name) for name, count in counts.items())
-        return counted.select("extract_date", *SEGMENT, "status", *shown)
+        """Per file of a load that has run: its status, and what was read, inserted and skipped."""
+        return _audit([self])
+
+
+def load_days(
+    archive: Archive, store: RawStore, segments: DataFrame, source: str, days: Iterable[dt.date]
+) -> DataFrame:
+    """Run each day's load, oldest first, and audit them. A day stops at its first failing file.
+
+    Validating needs nothing from the store, so the days are validated side by side. A day's
+    observations are stored after its postings, while the next day's postings are.
+    """
+    listed, start = _listed(segments), dt.datetime.now(dt.timezone.utc)
+    starts = ((start + n * len(listed) * _TICK, [day]) for n, day in enumerate(sorted(set(days))))
+    prepare = partial(_prepare, archive, store, listed, source, stop_at_failure=True, finished={})
+    steps = [partial(prepare, *run) for run in list(starts) or [(start, [])]]
+    loads, unfinished = run_together(store.spark, steps), []
+    for load in loads:
+        run_together(store.spark, [load.store_postings, *unfinished])
+        unfinished = [load.finish]
+    loads[-1].finish()
+    return _audit(loads)
 
 
 def prepare_load(
@@ -88,30 +111,20 @@ def prepare_load(
     source: str,
     dates: Iterable[dt.date] | None = None,
     stop_at_failure: bool = False,
+    skip_unchanged: bool = False,
 ) -> Load:
     """Read and validate the listed segments' files of some dates, or of all archived dates.
 
     A file's status is 'missing', 'rejected' if it has a bad line, or 'loaded'. With
-    `stop_at_failure` the files after a date's first failure are 'not_reached'. These statuses
-    are kept in the store's `load_reports` folder; the two tables are not written yet.
+    `stop_at_failure` the files after a date's first failure are 'not_reached'. With
+    `skip_unchanged` a file is not opened if it is as a finished load found it: it is 'unchanged',
+    or still 'rejected'. Nothing is written to the store yet.
     """
-    archived = archive.files()
-    dates = sorted({file.extract_date for file in archived} if dates is None else set(dates))
-    requested = _in_load_order(segments, dates)
-
-    # Each file gets a load time of its own: where a posting is seen in several segments on one
-    # date, the segment loaded last counts as its latest.
+    dates = sorted({file.extract_date for file in archive.files()} if dates is None else set(dates))
+    finished = _finished_files(store, source) if skip_unchanged else {}
     start = dt.datetime.now(dt.timezone.utc)
-    visits = [(*file, file in archived, start + n * _TICK) for n, file in enumerate(requested)]
-
-    lines = materialize(validate_lines(archive.read(requested)))
-    outcomes = _file_statuses(literal_table(archive.spark, visits, _VISITS), lines, stop_at_failure)
-    files = replace_table(outcomes, f"{store.folder}/load_reports", f"{start:%Y%m%dT%H%M%S%f}")
-
-    # At most one row per entry of `requested`, so the size of the broadcast is known.
-    loaded = files.where(F.col("status") == "loaded").select(*ARCHIVE_FILE, "loaded_at")
-    records = lines.join(F.broadcast(loaded), ARCHIVE_FILE).withColumn("source", F.lit(source))
-    return Load(store, source, dates, (start, start + len(visits) * _TICK), files, records)
+    listed = _listed(segments)
+    return _prepare(archive, store, listed, source, start, dates, stop_at_failure, finished)
 
 
 def scan_files(archive: Archive, segments: DataFrame, dates: Iterable[dt.date]) -> DataFrame:
@@ -120,7 +133,7 @@ def scan_files(archive: Archive, segments: DataFrame, dates: Iterable[dt.date])
     A file is 'missing', 'malformed' if a line is no JSON object, or 'ok'. One that is ok shows
     its number of records and the ids of the first and the last.
     """
-    requested, archived = _in_load_order(segments, dates), archive.files()
+    requested, archived = _in_load_order(_listed(segments), dates), archive.files()
     requests = literal_table(archive.spark, [(*f, f in archived) for f in requested], _REQUESTS)
     details = {
         "records": F.count("*"),
@@ -143,21 +156,75 @@ def quarantine_bad_lines(lines: DataFrame, folder: str) -> DataFrame:
     return replace_table(bad_lines(lines), folder, "bad_lines")
 
 
-def _in_load_order(segments: DataFrame, dates: Iterable[dt.date]) -> list[ArchiveFile]:
+def _listed(segments: DataFrame) -> list[tuple[str, str]]:
     rows = sorted(collect_bounded(segments.select("load_order", *SEGMENT), "search segments"))
-    listed = dict.fromkeys((row.search_country, row.search_role) for row in rows)
+    return list(dict.fromkeys((row.search_country, row.search_role) for row in rows))
+
+
+def _in_load_order(listed: list[tuple[str, str]], dates: Iterable[dt.date]) -> list[ArchiveFile]:
     return [ArchiveFile(*segment, day) for day in dates for segment in listed]
 
 
-def _file_statuses(visits: DataFrame, lines: DataFrame, stop_at_failure: bool) -> DataFrame:
-    tally = lines.groupBy(ARCHIVE_FILE).agg(
-        F.count("*").alias("records"), F.count("reason").alias("bad_lines")
-    )
-    failure = F.when(~F.col("present"), "missing").when(F.col("bad_lines") > 0, "rejected")
-    status = F.coalesce(failure, F.lit("loaded"))
-    if stop_at_failure:
-        same_day = Window.partitionBy("extract_date").orderBy("loaded_at")
-        failed_before = F.count(failure).over(same_day.rowsBetween(Window.unboundedPreceding, -1))
-        status = F.when(failed_before > 0, "not_reached").otherwise(status)
-    validated = visits.join(tally, ARCHIVE_FILE, "left").fillna(0).withColumn("status", status)
-    return validated.drop("present")
+def _reports(store: RawStore) -> str:
+    return f"{store.folder}/load_reports.parquet"
+
+
+def _finished_files(store: RawStore, source: str) -> dict[tuple, str]:
+    """What finished loads made of each file, by the file and its signature at the time."""
+    reports = read_or_empty(store.spark, _reports(store), _VISITS).where(F.col("source") == source)
+    judged = reports.where(F.col("status").isin("loaded", "rejected"))
+    found = collect_bounded(judged.select(*ARCHIVE_FILE, "signature", "status").distinct(), "files")
+    return {row[:-1]: "unchanged" if row.status == "loaded" else row.status for row in found}
+
+
+def _prepare(
+    archive: Archive,
+    store: RawStore,
+    listed: list[tuple[str, str]],
+    source: str,
+    start: dt.datetime,
+    dates: list[dt.date],
+    stop_at_failure: bool,
+    finished: dict[tuple, str],
+) -> Load:
+    requested = _in_load_order(listed, dates)
+    signatures = {file: archive.signature(file) for file in archive.files(dates) & set(requested)}
+    unread = [file for file, signature in signatures.items() if (*file, signature) not in finished]
+    lines = materialize(validate_lines(archive.read(unread)))
+    tally = lines.groupBy(ARCHIVE_FILE).agg(F.count("*"), F.count("reason"))
+    counts = {row[:3]: row[3:] for row in collect_bounded(tally, "files", len(requested))}
+
+    visits, stopped = [], set()
+    for number, file in enumerate(requested):
+        signature, (records, bad) = signatures.get(file), counts.get(file, (0, 0))
+        status = "missing" if signature is None else "rejected" if bad else "loaded"
+        status = finished.get((*file, signature), status)
+        if file.extract_date in stopped:
+            status = "not_reached"
+        elif stop_at_failure and status in ("missing", "rejected"):
+            stopped.add(file.extract_date)
+        # Each file gets a load time of its own: where a posting is seen in several segments on
+        # one date, the segment loaded last counts as its latest.
+        visits.append((*file, source, signature, start + number * _TICK, records, bad, status))
+    files = literal_table(archive.spark, visits, _VISITS)
+
+    # At most one row per entry of `requested`, so the size of the broadcast is known.
+    loaded = files.where(F.col("status") == "loaded").select(*ARCHIVE_FILE, "source", "loaded_at")
+    records = lines.join(F.broadcast(loaded), ARCHIVE_FILE)
+    return Load(store, source, dates, (start, start + len(visits) * _TICK), files, records)
+
+
+def _audit(loads: Sequence[Load]) -> DataFrame:
+    counted, counts = union_all(load.files for load in loads), {"read_records": F.col("records")}
+    inserts = {
+        "postings": [load.new_postings for load in loads],
+        "observations": [load.new_observations for load in loads],
+    }
+    for table, parts in inserts.items():
+        inserted = union_all(parts).groupBy(ARCHIVE_FILE).agg(F.count("*").alias(table))
+        counted = counted.join(inserted, ARCHIVE_FILE, "left").fillna(0)
+        counts[f"inserted_{table}"] = F.col(table)
+        counts[f"skipped_{table}"] = F.col("records") - F.col(table)
+    loaded = F.col("status") == "loaded"
+    shown = (F.when(loaded, count).alias(name) for name, count in counts.items())
+    return counted.select("extract_date", *SEGMENT, "status", *shown)

@@ -1,9 +1,13 @@
 """Preparing a data folder for the jobs."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobtide import defaults
-from jobtide.operators.run_dates import dates_in
+from jobtide.operators.scale import stack
+from jobtide.plans.merge import merge_observations, merge_postings
 from jobtide.schemas import TABLES
 from jobtide.sources import files
 from jobtide.sources.raw_store import CATALOG, LOG, RawStore
@@ -11,11 +15,12 @@ from jobtide.sources.stored import read_or_empty
 from jobtide.sources.tables import Tables
 
 
-def initialize(spark: SparkSession, folder: str, import_from: str | None = None) -> None:
+def initialize(spark: SparkSession, folder: str, import_from: str | None = None) -> DataFrame:
     """Create the configuration and the raw tables. Nothing that is there already is changed.
 
-    With `import_from`, the tables found in that folder are taken over. The others start out with
-    the default configuration, or empty.
+    With `import_from`, the tables found in that folder are taken over, the raw ones through
+    `import_dumps`, whose report is returned. The others start out with the default configuration,
+    or empty.
     """
     target = Tables(spark, folder)
     origin = Tables(spark, files.existing(spark, import_from)) if import_from else target
@@ -23,7 +28,39 @@ def initialize(spark: SparkSession, folder: str, import_from: str | None = None)
         rows = origin[name] if files.exists(spark, origin.path(name)) else default
         rows.write.mode("ignore").parquet(target.path(name))
 
-    store = RawStore(spark, folder)
-    postings, sightings = (read_or_empty(spark, origin.path(n), TABLES[n]) for n in (CATALOG, LOG))
-    store.append_postings(store.unknown_postings(postings, ["id"]))
-    store.append_observations(store.unknown_observations(sightings, "id", dates_in(sightings)))
+    dumps = {name: read_or_empty(spark, origin.path(name), TABLES[name]) for name in (CATALOG, LOG)}
+    if not import_from:
+        dumps = {name: rows.limit(0) for name, rows in dumps.items()}
+    return import_dumps(dumps, RawStore(spark, folder))
+
+
+def import_dumps(dumps: Mapping[str, DataFrame], store: RawStore) -> DataFrame:
+    """Merge named dumps of postings or observations in turn, trusting none of them.
+
+    Refused rows go to `quarantine/<name>` in the store with their reason. Returns, per dump and
+    outcome, the number of rows, their range of ids, and the size of the table after that dump.
+    """
+    reports = {}
+    for name, dump in dumps.items():
+        is_log = "observed_at" in dump.columns
+        merge = merge_observations if is_log else merge_postings
+        outcomes = merge(dump, store, f"{store.folder}/quarantine/{name}")
+        stored = F.lit((store.observations() if is_log else store.postings()).count())
+        reports[name] = _rows_by_outcome(outcomes).withColumn("stored_rows", stored.cast("long"))
+    return stack("table_name", reports)
+
+
+def _rows_by_outcome(outcomes: DataFrame) -> DataFrame:
+    """Of the rows with an inserted id one was inserted. Every other valid row is a duplicate."""
+    outcome, rows = F.col("outcome"), F.col("row_count")
+    inserted = (outcome == "inserted").cast("long")
+    valid = outcome.isin("inserted", "superseded", "already_present")
+    others = F.when(valid, "duplicate").otherwise(outcome)
+    shares = F.stack(F.lit(2), F.lit("inserted"), inserted, others, rows - inserted)
+    return (
+        outcomes.select("id", shares.alias("outcome", "row_count"))
+        .where(rows > 0)
+        .groupBy("outcome")
+        .agg(F.sum(rows), F.min("id"), F.max("id"))
+        .toDF("outcome", "row_count", "min_id", "max_id")
+    )

@@ -9,12 +9,14 @@ from jobtide.functions.text import is_blank
 from jobtide.operators import pages, payloads, profiles
 from jobtide.plans.dictionary import load_dictionary
 from jobtide.plans.extract import archive_pages, file_changes
-from jobtide.plans.load import Load, prepare_load, quarantine_bad_lines, scan_files
+from jobtide.plans.load import Load, load_days, prepare_load, quarantine_bad_lines, scan_files
 from jobtide.plans.merge import merge_observations, merge_postings
+from jobtide.plans.setup import import_dumps
 from jobtide.queries.workspace import ARCHIVED_SOURCE, restored_archive, store_copy
 from jobtide.schemas import ARCHIVE_FILE
 from jobtide.sources.archive import Archive, number_lines
 from jobtide.sources.dictionary import write_dictionary_csv
+from jobtide.sources.raw_store import CATALOG, LOG, RawStore
 from jobtide.sources.scratch import new_folder
 from jobtide.sources.tables import Tables
 
@@ -77,8 +79,8 @@ def daily_load(spark: SparkSession, data_dir: str, source: str = ARCHIVED_SOURCE
     """Run each archived date's load, which stops at its first failing file, and audit the files."""
     tables = Tables(spark, data_dir)
     archive, store = restored_archive(tables), store_copy(tables)
-    segments = tables["search_segments"]
-    return prepare_load(archive, store, segments, source, stop_at_failure=True).run().audit()
+    days = {file.extract_date for file in archive.files()}
+    return load_days(archive, store, tables["search_segments"], source, days)
 
 
 def backfill_posting_catalog(
@@ -125,6 +127,13 @@ def merge_exported_observations(spark: SparkSession, data_dir: str) -> DataFrame
     return merge_observations(tables["exported_observations"], store, quarantine)
 
 
+def raw_store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a new catalog and log from four unchecked dumps, and count each dump's outcomes."""
+    tables, store = Tables(spark, data_dir), RawStore(spark, new_folder(spark, "store"))
+    names = [CATALOG, LOG, "exported_postings", "exported_observations"]
+    return import_dumps({name: tables[name] for name in names}, store)
+
+
 def skill_dictionary_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the dictionary as CSV, load it again, and flag entries that cannot work."""
     csv_path = new_folder(spark, "dictionary-csv")

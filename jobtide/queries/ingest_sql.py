@@ -208,3 +208,43 @@ SELECT *,
     regexp_full_match(lower(pattern), '[a-z0-9 %_]*') AS pattern_usable
 FROM skill_dictionary
 """
+
+RAW_STORE_SETUP = """
+WITH dumped AS (
+    SELECT 1 AS turn, 'job_postings' AS table_name, * FROM job_postings
+    UNION ALL BY NAME
+    SELECT 2 AS turn, 'job_posting_observations' AS table_name, * FROM job_posting_observations
+    UNION ALL BY NAME
+    SELECT 3 AS turn, 'exported_postings' AS table_name, * FROM exported_postings
+    UNION ALL BY NAME
+    SELECT 4 AS turn, 'exported_observations' AS table_name, * FROM exported_observations
+),
+checked AS (
+    SELECT *, turn % 2 = 0 AS is_log,
+        CASE WHEN (source || job_id || search_country || search_role || extract_date) IS NULL
+                OR (observed_at IS NULL AND (raw_json IS NULL OR loaded_at IS NULL))
+                THEN 'missing_value'
+            WHEN salary_min > salary_max THEN 'salary_range' END AS fault
+    FROM dumped
+),
+catalogued AS (
+    SELECT source, job_id, min(turn) AS since FROM checked
+    WHERE NOT is_log AND fault IS NULL GROUP BY ALL
+),
+refused AS (
+    SELECT *, coalesce(fault, CASE WHEN coalesce(since, 5) > turn THEN 'orphan' END) AS reason
+    FROM checked LEFT JOIN catalogued USING (source, job_id)
+),
+outcomes AS (
+    SELECT *, coalesce(reason, CASE row_number() OVER (
+        PARTITION BY reason, source, job_id,
+            CASE WHEN is_log THEN [search_country, search_role, extract_date::VARCHAR] END
+        ORDER BY turn, id
+    ) WHEN 1 THEN 'inserted' ELSE 'duplicate' END) AS outcome
+    FROM refused
+)
+SELECT table_name, outcome, count(*) AS row_count, min(id) AS min_id, max(id) AS max_id,
+    sum(count(*) FILTER (outcome = 'inserted'))
+        OVER (PARTITION BY is_log ORDER BY turn)::BIGINT AS stored_rows
+FROM outcomes GROUP BY turn, is_log, table_name, outcome
+"""

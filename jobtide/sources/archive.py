@@ -70,11 +70,16 @@ class Archive:
         """Lay out an archive that is held as a table of numbered lines."""
         self.write(archive_lines, ["line_id"], F.array("line_text"))
 
-    def files(self) -> set[ArchiveFile]:
-        """The files that exist, empty ones included. Lists folders and reads no data."""
-        found = files.matching(self.spark, f"{self.root}/country=*/search_role=*/date=*")
+    def files(self, dates: Iterable[dt.date] | None = None) -> set[ArchiveFile]:
+        """The files of some dates or of all, empty ones included. Only lists folders."""
+        days = "*" if dates is None else "{" + ",".join(map(str, set(dates))) + "}"
+        found = files.matching(self.spark, f"{self.root}/country=*/search_role=*/date={days}")
         return {_file_at(folder) for folder in found}
 
+    def signature(self, file: ArchiveFile) -> str:
+        """A value that changes whenever an existing file is written again."""
+        return files.signature(self.spark, self._folder(file))
+
     def read(self, wanted: Iterable[ArchiveFile] | None = None) -> DataFrame:
         """The lines of the wanted files that exist, or of all files. No other folder is opened.
 
@@ -82,7 +87,11 @@ class Archive:
         their written order. Its values depend on how Spark splits the files, so compare them
         only within one pass, or materialise the lines first.
         """
-        chosen = self.files() if wanted is None else self.files().intersection(wanted)
+        if wanted is None:
+            chosen = self.files()
+        else:
+            chosen = set(wanted)
+            chosen &= self.files(file.extract_date for file in chosen)
         if not chosen:
             return literal_table(self.spark, [], _LINES)
         reader = self.spark.read.schema(_STORED).options(basePath=self.root, lineSep="\n")

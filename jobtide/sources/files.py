@@ -1,5 +1,6 @@
 """Folder operations through Hadoop's file system API, so that every Spark path works."""
 
+import hashlib
 import re
 
 from pyspark.sql import SparkSession
@@ -62,6 +63,28 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of one small UTF-8 file; None if it is not there."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def signature(spark: SparkSession, folder: str) -> str:
+    """A digest of the names, sizes and times of a folder's files, which are not opened."""
+    file_system, location = locate(spark, folder)
+    listing = (
+        (status.getPath().getName(), status.getLen(), status.getModificationTime())
+        for status in file_system.listStatus(location)
+    )
+    return hashlib.sha256(repr(sorted(listing)).encode()).hexdigest()
+
+
 def row_groups(spark: SparkSession, path: str) -> int | None:
     """How many tasks can share a Parquet file; None if the path is a folder."""
     file_system, location = locate(spark, path)

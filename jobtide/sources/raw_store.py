@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from jobtide import schemas
 from jobtide.operators.scale import first_per_key, narrowed
 from jobtide.schemas import BY_POSTING, OBSERVATION_KEY
+from jobtide.sources import files
 from jobtide.sources.stored import read_or_empty
 from jobtide.sources.tables import Tables
 
@@ -62,7 +63,7 @@ class RawStore:
     def append_postings(self, unknown: DataFrame) -> None:
         """Store postings that came from `unknown_postings`, under ids above all stored ones."""
         catalog = self.postings()
-        last_id = catalog.agg(F.max("id")).first()[0] or 0
+        last_id = self._last_id(catalog)
         numbered = unknown.withColumn("id", F.monotonically_increasing_id() + (last_id + 1))
         numbered.select(catalog.columns).write.mode("append").parquet(self._path(CATALOG))
 
@@ -80,6 +81,14 @@ class RawStore:
             .parquet(self._path(LOG))
         )
 
+    def _last_id(self, catalog: DataFrame) -> int:
+        """The previous append noted the id it started from, so Parquet skips all older rows."""
+        note = f"{self.folder}/_catalog_id"
+        noted = int(files.read_text(self.spark, note) or 0)
+        last_id = catalog.where(F.col("id") > noted).agg(F.max("id")).first()[0] or noted
+        files.write_text(self.spark, note, str(last_id))
+        return last_id
+
     def _path(self, name: str) -> str:
         return Tables(self.spark, self.folder).path(name)
 

@@ -10,7 +10,7 @@ from urllib.parse import quote, urlencode, urlsplit
 from urllib.request import urlopen
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide import schemas
@@ -61,20 +61,32 @@ class SearchService:
         app_id, app_key = os.getenv(APP_ID_VARIABLE, ""), os.getenv(APP_KEY_VARIABLE, "")
         return cls(base_url, app_id, app_key, **settings)
 
-    def fetch(self, segments: DataFrame, pages: int, started_at: dt.datetime) -> DataFrame:
+    def fetch(self, segments: DataFrame, pages: int | None, started_at: dt.datetime) -> DataFrame:
         """Request pages 1 to `pages` of every segment, and return them shaped like search_pages.
 
+        Without `pages`, each segment gets as many as the match count on its first page calls for.
         At most `connections` requests are open at a time. The responses are stored at once, so
         using the result twice does not ask the service twice.
         """
-        if pages < 1:
+        if pages is not None and pages < 1:
             raise ValueError("at least one page must be fetched")
+        fetched = self._fetch_range(segments, 1, F.lit(pages or 1), started_at)
+        if pages is not None:
+            return fetched
+        count = F.get_json_object("body", "$.count").try_cast("long")
+        needs = fetched.select(*SEGMENT, F.ceil(count / self.results_per_page).alias("last_page"))
+        longer = segments.join(needs.where(F.col("last_page") > 1).distinct(), SEGMENT)
+        return fetched.union(self._fetch_range(longer, 2, F.col("last_page"), started_at))
+
+    def _fetch_range(
+        self, segments: DataFrame, first: int, last: Column, started_at: dt.datetime
+    ) -> DataFrame:
         requests = segments.select(
             *SEGMENT,
             "search_phrase",
             F.lit(started_at.date()).alias("extract_date"),
             F.lit(started_at).alias("run_started_at"),
-            F.explode(F.sequence(F.lit(1), F.lit(pages).cast("long"))).alias("page"),
+            F.explode(F.sequence(F.lit(first), last.cast("long"))).alias("page"),
         ).withColumn("response_id", F.xxhash64(*SEGMENT, "run_started_at", "page"))
         shared = requests.repartition(self.connections, "response_id")
         return materialize(shared.mapInPandas(self._sender(), schemas.SEARCH_PAGES))

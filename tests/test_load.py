@@ -96,6 +96,23 @@ def test_a_reextract_of_a_loaded_file_only_adds(store, prepare):
     assert store.observations().count() == 3
 
 
+def test_a_valid_line_of_unexpected_shape_is_catalogued(store, prepare):
+    prepare(line('{"id":3,"company":"Acme","x":1,"x":2,"title":"kept"}')).run()
+    assert values(store.postings(), "job_id", "job_title") == [("3", "kept")]
+
+
+def test_only_changed_files_are_opened_again(store, prepare, monkeypatch):
+    prepare(*VERSIONS, line("cut off", 3, DE)).run()
+    opened, read = [], Archive.read
+    monkeypatch.setattr(Archive, "read", lambda *args: opened.extend(args[1]) or read(*args))
+
+    again = prepare(line({"id": 9}, 2, DE), skip_unchanged=True).run()
+    assert opened == [(*DE.values(), day(2))]
+    statuses = dict(values(again.files.groupBy("status").count()))
+    assert statuses == {"loaded": 1, "unchanged": 3, "rejected": 1, "missing": 1}
+    assert values(store.postings(), "job_id") == [("1",), ("2",), ("9",)]
+
+
 def test_a_daily_load_opens_only_its_own_date_of_the_log(spark, store, prepare):
     prepare(*VERSIONS).run()
     sightings = frame(spark, "job_posting_observations", [seen(3, on=2)])

@@ -15,16 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.operators import checks
+from jobtide.operators.browse import Search
+from jobtide.operators.leaderboard import ALL_TIME, RECENT
 from jobtide.operators.profiles import row_counts
 from jobtide.operators.rules import quality_report, read_rules
 from jobtide.plans.batch_run import raw_freshness, run_batch
-from jobtide.plans.dashboard import publish_dashboard
+from jobtide.plans.dashboard import Choice, answer, publish_dashboard
 from jobtide.plans.dictionary import load_dictionary
 from jobtide.plans.extract import archive_pages
 from jobtide.plans.gated_build import OUTCOMES, build_with_test_gate
-from jobtide.plans.load import prepare_load, quarantine_bad_lines
+from jobtide.plans.load import load_days, prepare_load, quarantine_bad_lines
 from jobtide.plans.merge import merge_observations, merge_postings
-from jobtide.plans.models import READS, build_models, model_inputs
+from jobtide.plans.models import READS, build_models, model_inputs, open_models
 from jobtide.plans.setup import initialize
 from jobtide.queries.catalog import QUERIES
 from jobtide.queries.market import weekly_market_report
@@ -56,19 +58,30 @@ def _show(rows: DataFrame, trouble: str | None = None) -> bool:
     return trouble is not None and not rows.where(trouble).isEmpty()
 
 
-def _fetch(data: Tables, url: str | None, pages: int) -> DataFrame:
+def _fetch(data: Tables, url: str | None, pages: int | None) -> DataFrame:
     if url is None:
         return data["search_pages"]
     return SearchService.from_environment(url).fetch(data["search_segments"], pages, _now())
 
 
+def _show_runs(runs: DataFrame, pages: int | None) -> bool:
+    """A run needs attention if it failed, or if a limit on the pages left matches unfetched."""
+    cut = F.lit(pages is not None) & (F.col("run_jobs") < F.col("reported_count"))
+    return _show(runs.withColumn("cut_short", cut), "run_failed or cut_short")
+
+
+def _models(data: Tables, output: str, stored: bool) -> dict[str, DataFrame]:
+    return (open_models if stored else build_models)(model_inputs(data), f"{output}/models")
+
+
 def _existing_archive(data: Tables, root: str) -> Archive:
     return Archive(data.spark, files.existing(data.spark, root))
 
 
-def init(data: Tables, import_from: str | None = None) -> None:
-    """Create the configuration and the raw tables."""
-    initialize(data.spark, data.folder, import_from)
+def init(data: Tables, import_from: str | None = None) -> bool:
+    """Create the configuration and the raw tables, refusing imported rows that break a rule."""
+    outcomes = initialize(data.spark, data.folder, import_from)
+    return bool(import_from) and _show(outcomes, "outcome not in ('inserted', 'duplicate')")
 
 
 def dictionary(data: Tables, csv: str) -> bool:
@@ -78,12 +91,12 @@ def dictionary(data: Tables, csv: str) -> bool:
 
 
 def extract(
-    data: Tables, archive: str, output: str, url: str | None = None, pages: int = 3
+    data: Tables, archive: str, output: str, url: str | None = None, pages: int | None = None
 ) -> bool:
     """Fetch every segment's result pages and write them to the archive."""
     fetched = _fetch(data, url, pages)
     runs = archive_pages(fetched, Archive(data.spark, archive), f"{output}/reports")
-    return _show(runs, "run_failed")
+    return _show_runs(runs, pages)
 
 
 def validate(data: Tables, archive: str, output: str) -> bool:
@@ -94,15 +107,10 @@ def validate(data: Tables, archive: str, output: str) -> bool:
 
 def load(data: Tables, archive: str, source: str, date: dt.date | None = None) -> bool:
     """Load one date's archive files in order, stopping at the first that is missing or bad."""
-    prepared = prepare_load(
-        _existing_archive(data, archive),
-        RawStore(data.spark, data.folder),
-        data["search_segments"],
-        source,
-        dates=[date or _now().date()],
-        stop_at_failure=True,
-    )
-    return _show(prepared.run().audit(), "status != 'loaded'")
+    store, segments = RawStore(data.spark, data.folder), data["search_segments"]
+    days = [date or _now().date()]
+    audit = load_days(_existing_archive(data, archive), store, segments, source, days)
+    return _show(audit, "status != 'loaded'")
 
 
 def backfill(data: Tables, archive: str, source: str) -> bool:
@@ -136,16 +144,15 @@ def freshness(
 
 def build(data: Tables, output: str) -> None:
     """Rebuild the nine models."""
-    built = build_models(model_inputs(data), f"{output}/models")
+    built = _models(data, output, stored=False)
     _show(row_counts("model_name", {name: built[name] for name in READS}))
 
 
-def check(data: Tables, output: str) -> bool:
-    """Rebuild the models, run all data tests, and show those that do not pass."""
-    built = build_models(model_inputs(data), f"{output}/models")
-    report = quality_report(data["quality_rules"], built)
-    stored = replace_table(report, f"{output}/reports", "quality_report")
-    return _show(stored.where("status != 'pass'"), "true")
+def check(data: Tables, output: str, stored: bool = False) -> bool:
+    """Rebuild or reopen the models, run all data tests, and show those that do not pass."""
+    report = quality_report(data["quality_rules"], _models(data, output, stored))
+    written = replace_table(report, f"{output}/reports", "quality_report")
+    return _show(written.where("status != 'pass'"), "true")
 
 
 def gated_build(data: Tables, output: str) -> bool:
@@ -155,9 +162,26 @@ def gated_build(data: Tables, output: str) -> bool:
     return _show(literal_table(data.spark, outcomes, OUTCOMES), "status = 'failed'")
 
 
-def dashboard(data: Tables, output: str) -> None:
-    """Rebuild the models and publish the dashboard's eight tables."""
-    built = build_models(model_inputs(data), f"{output}/models")
+def browse(
+    data: Tables,
+    output: str,
+    country: str | None = None,
+    role: str | None = None,
+    window: str = RECENT,
+    skill: str | None = None,
+    text: str = "",
+    day: dt.date | None = None,
+) -> None:
+    """Show skills, a trend, postings and a day's volume from the last build, for any filters."""
+    choice = Choice(country, role, window, skill, text, day or _now().date())
+    reports = scratch.materialize(answer(_models(data, output, stored=True), data.labels, choice))
+    for name in ("skills", "trend", "postings", "volume"):
+        _show(reports.where(F.col("report_name") == name))
+
+
+def dashboard(data: Tables, output: str, stored: bool = False) -> None:
+    """Rebuild or reopen the models, and publish the dashboard's eight tables."""
+    built = _models(data, output, stored)
     _show(row_counts("report_name", publish_dashboard(built, data.labels, f"{output}/dashboard")))
 
 
@@ -172,7 +196,7 @@ def batch(
     source: str,
     output: str,
     url: str | None = None,
-    pages: int = 3,
+    pages: int | None = None,
     date: dt.date | None = None,
 ) -> bool:
     """Run the whole recurring batch: extract, load, check freshness, build and test."""
@@ -186,7 +210,7 @@ def batch(
         dates=[date] if date else None,
     )
     troubles = [
-        _show(results["extract_runs"], "run_failed"),
+        _show_runs(results["extract_runs"], pages),
         _show(results["load_counts"], "status = 'rejected'"),
         _show(results["freshness"], "status = 'error'"),
         _show(results["quality_report"].where("status != 'pass'"), "true"),
@@ -201,17 +225,35 @@ def stream(
     output: str,
     source: str | None = None,
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Run a streaming job on the Parquet files of a landing folder, resuming where it stopped."""
-    streaming = open_stream(job, data, f"{output}/streams/{job}", source)
+    streaming = open_stream(job, data, f"{output}/streams/{job}", source, state_partitions)
     trigger = {"processingTime": every} if every else {}
     streaming.start(landing, **trigger).awaitTermination()
     streaming.read().show(_SHOWN_ROWS, _SHOWN_WIDTH)
 
 
-def query(data: Tables, name: str, output: str | None = None) -> None:
+def query(
+    data: Tables,
+    name: str,
+    output: str | None = None,
+    country: str | None = None,
+    role: str | None = None,
+    text: str = "",
+    day: dt.date | None = None,
+) -> None:
     """Run a ready-made query, show its first rows, and store all of them if asked to."""
-    rows = QUERIES[name](data.spark, data.folder)
+    filters = {"day": day} if day else {}
+    if name == "search_postings" and (country or role or text):
+        filters["searches"] = [Search(country, role, text)]
+    elif country or role:
+        raise ValueError(f"{name} takes no country or role; the browse command does")
+    elif text:
+        filters["searches"] = [text]
+    if unknown := filters.keys() - inspect.signature(QUERIES[name]).parameters:
+        raise ValueError(f"{name} takes no {' or '.join(sorted(unknown))}")
+    rows = QUERIES[name](data.spark, data.folder, **filters)
     if output is not None:
         rows = replace_table(rows, f"{output}/queries", name)
     rows.show(_SHOWN_ROWS, _SHOWN_WIDTH)
@@ -229,6 +271,7 @@ COMMANDS: list[Callable[..., bool | None]] = [
     build,
     check,
     gated_build,
+    browse,
     dashboard,
     weekly_report,
     batch,
@@ -247,7 +290,7 @@ _OPTIONS = {
         "help": "the extract date to load; without it, load takes today (UTC) and batch all dates",
     },
     "url": {"help": "the search service; without it, the recorded search_pages table is used"},
-    "pages": {"type": int, "help": "pages to fetch per segment (default: %(default)s)"},
+    "pages": {"type": int, "help": "pages to fetch per segment (default: all that match)"},
     "import_from": {"help": "a folder of existing tables to take over"},
     "csv": {"help": "a file with the header skill,category,pattern"},
     "exports": {"help": "the folder with exported_postings and exported_observations"},
@@ -257,6 +300,14 @@ _OPTIONS = {
     "job": {"choices": STREAMS, "help": "what to keep current"},
     "landing": {"help": "the folder in which new files arrive"},
     "every": {"help": "keep running, at an interval like '1 minute' (default: stop when done)"},
+    "state_partitions": {"type": int, "help": "for lifetimes, fixed by the first start"},
+    "stored": {"action": "store_true", "help": "use the finished build in the output folder"},
+    "country": {"help": "a country's code (default: any)"},
+    "role": {"help": "a role's code (default: any)"},
+    "window": {"choices": [RECENT, ALL_TIME], "help": "the dates to count (default: %(default)s)"},
+    "skill": {"help": "the label of the skill whose trend is shown"},
+    "text": {"help": "the text to search for"},
+    "day": {"type": dt.date.fromisoformat, "help": "the date whose volume is shown"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of %(choices)s"},
 }
 

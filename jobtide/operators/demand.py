@@ -26,8 +26,12 @@ def grouped_sightings(observations: DataFrame, groups: DataFrame) -> DataFrame:
 
 def role_demand_daily(observations: DataFrame, groups: DataFrame) -> DataFrame:
     """Distinct postings and distinct groups per source, date and observed segment."""
-    runs = grouped_sightings(observations, groups).groupBy(RUN)
-    counts = runs.agg(
+    return count_roles(grouped_sightings(observations, groups))
+
+
+def count_roles(sightings: DataFrame) -> DataFrame:
+    """`role_demand_daily`, from distinct sightings that have their group already."""
+    counts = sightings.groupBy(RUN).agg(
         F.count("*").alias("observed_posting_count"),
         F.count_distinct(GROUP).alias("deduped_posting_group_count"),
     )
@@ -39,14 +43,20 @@ def skill_lists(tags: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     Joining observations to these lists gives one row per sighting, where joining them to the tags
     would give one per sighting and skill. The dictionary bounds the length of a list.
-
-    A skill that may differ within a group gets a list of its own. Any two lists of a group are
-    therefore equal or disjoint, and counting distinct lists counts a group once per skill.
     """
     lists = tags.groupBy(BY_POSTING).agg(
         F.min(GROUP).alias(GROUP),
         F.sort_array(F.collect_set(F.struct("skill", "category"))).alias("skills"),
     )
+    return countable_lists(lists, dictionary)
+
+
+def countable_lists(lists: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Give each of the `skills` that may differ within a group a row and a list of its own.
+
+    Any two lists of a group are then equal or disjoint, so counting distinct lists counts a group
+    once per skill.
+    """
     unsteady = dictionary.where(~pattern_follows_group("pattern")).select("skill")
     apart = [row.skill for row in collect_bounded(unsteady, "patterns with open ends")]
     if not apart:
@@ -67,7 +77,11 @@ def skill_demand_daily(
     carried = [F.max(name).alias(name) for name in greatest]
     if carried:
         observations = observations.groupBy(OBSERVATION_KEY).agg(*carried)
-    sightings = sightings_of(lists, observations, per=[*ARCHIVE_FILE, *greatest])
+    return count_skills(sightings_of(lists, observations, per=[*ARCHIVE_FILE, *greatest]), *carried)
+
+
+def count_skills(sightings: DataFrame, *carried: Column) -> DataFrame:
+    """`skill_demand_daily`, from distinct sightings that have their countable lists already."""
     adverts = sightings.groupBy(GROUP, *RUN, "skills").agg(F.count("*").alias("postings"), *carried)
     counts = (
         adverts.select("*", F.inline("skills"))

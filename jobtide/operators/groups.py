@@ -50,4 +50,9 @@ def fingerprint(postings: DataFrame) -> DataFrame:
 
 def posting_groups(staged_postings: DataFrame) -> DataFrame:
     """Every posting with its group, and without its long texts."""
-    return fingerprint(staged_postings).select(GROUP, *POSTING_KEY, *GROUP_DETAILS)
+    return groups_of(fingerprint(staged_postings))
+
+
+def groups_of(fingerprinted: DataFrame) -> DataFrame:
+    """`posting_groups`, from postings that have their group already."""
+    return fingerprinted.select(GROUP, *POSTING_KEY, *GROUP_DETAILS)

@@ -45,12 +45,20 @@ def skill_trend(
     """Groups per date for each skill on the leaderboard. A date without the skill has no row."""
     days = _skill_days(_chosen(facts, country, role, time_window), labels)
     leaders = _totals(days).orderBy(_ranking()).limit(limit)
-    return (
-        days.join(leaders, "skill_label", "left_semi")
-        .groupBy("skill_label", "extract_date")
-        .agg(F.sum("mentions").alias("deduped_posting_groups"))
-        .orderBy("skill_label", "extract_date")
-    )
+    return _trend(days.join(leaders, "skill_label", "left_semi"))
+
+
+def trend_of(
+    facts: DataFrame,
+    labels: DataFrame,
+    skill_label: str,
+    country: str | None = None,
+    role: str | None = None,
+    time_window: str = RECENT,
+) -> DataFrame:
+    """Groups per date for one skill, whether it is on the leaderboard or not."""
+    days = _skill_days(_chosen(facts, country, role, time_window), labels)
+    return _trend(days.where(F.col("skill_label") == skill_label))
 
 
 def top_skills_by_filter(facts: DataFrame, labels: DataFrame, limit: int = 10) -> DataFrame:
@@ -112,5 +120,10 @@ def _totals(days: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _trend(days: DataFrame) -> DataFrame:
+    key = ["skill_label", "extract_date"]
+    return days.groupBy(key).agg(F.sum("mentions").alias("deduped_posting_groups")).orderBy(key)
+
+
 def _ranking() -> list[Column | str]:
     return [F.desc("total_skill_mentions"), *_NAMES]

@@ -58,7 +58,12 @@ def latest_postings(observations: DataFrame, grouped_postings: DataFrame) -> Dat
     `country` is where the posting was first seen, `search_country` where it was last seen.
     """
     seen = lifetimes(summarize_sightings(observations))
-    return seen.join(grouped_postings.drop(*SEGMENT), BY_POSTING).select(
+    return as_latest_postings(seen.join(grouped_postings.drop(*SEGMENT), BY_POSTING))
+
+
+def as_latest_postings(described_lifetimes: DataFrame) -> DataFrame:
+    """`latest_postings`, from lifetimes that have their posting's columns already."""
+    return described_lifetimes.select(
         digest_key(*POSTING_KEY).alias("latest_posting_id"),
         *POSTING_KEY,
         GROUP,

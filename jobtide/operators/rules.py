@@ -5,6 +5,7 @@ evidence per rule that it concerns, and a single aggregation by rule and value t
 into failure counts. There is no join, and repeated values are combined before the shuffle.
 """
 
+import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
@@ -17,6 +18,9 @@ from jobtide.operators.scale import collect_bounded, union_all
 
 Relations = Mapping[str, DataFrame]
 
+# The slot of evidence that comes from a parent. The rules of a family have the slots from 0.
+_PARENT = -1
+
 
 class Rule(NamedTuple):
     """One test of one column. The tests, and what each counts as failures:
@@ -72,10 +76,17 @@ def count_failures(
     Relationships look for their parents in `relations`, unless `parents` is given. With `within`,
     every combination of these columns is tested as if it were alone.
     """
-    evidence = _evidence(rules, relations, parents or relations, within)
-    values = evidence.groupBy(*within, "rule_id", "value").agg(
-        F.count_if(~F.col("is_parent")).alias("rows"), F.max("is_parent").alias("has_parent")
+    families = _families(rules)
+    evidence = _evidence(families, relations, parents or relations, within)
+    slots = range(max(map(len, families), default=1))
+    values = evidence.groupBy(*within, "family", "value").agg(
+        F.array(*(F.count_if(F.col("slot") == slot) for slot in slots)).alias("rows"),
+        F.max(F.col("slot") == _PARENT).alias("has_parent"),
     )
+    ids = json.dumps([[rule.rule_id for rule in family] for family in families])
+    rule_ids = F.from_json(F.lit(ids), "array<array<bigint>>")[F.col("family")].alias("rule_id")
+    counted = values.where(~F.col("has_parent")).select(*within, rule_ids, "rows")
+    counted = counted.select(*within, F.inline(F.arrays_zip("rule_id", "rows")))
 
     def tests(name: str) -> Column:
         return F.col("rule_id").isin([rule.rule_id for rule in rules if rule.test_name == name])
@@ -83,9 +94,9 @@ def count_failures(
     failures = (
         F.when(tests("unique"), (F.col("rows") > 1).cast("long"))
         .when(tests("accepted_values"), 1)
-        .when(~F.col("has_parent"), F.col("rows"))
+        .otherwise(F.col("rows"))
     )
-    failing = values.withColumn("failures", failures).where(F.col("failures") > 0)
+    failing = counted.withColumn("failures", failures).where(F.col("failures") > 0)
     return failing.groupBy(*within, "rule_id").agg(F.sum("failures").alias("failures"))
 
 
@@ -106,21 +117,31 @@ def quality_report(rules: DataFrame, relations: Relations) -> DataFrame:
     )
 
 
+def _families(rules: Sequence[Rule]) -> list[list[Rule]]:
+    """Relationships to one parent column share its evidence. Any other rule is on its own."""
+    families = defaultdict(list)
+    for number, rule in enumerate(rules):
+        related = rule.test_name == "relationships"
+        families[(rule.other_model, rule.other_column) if related else number].append(rule)
+    return list(families.values())
+
+
 def _evidence(
-    rules: Sequence[Rule], relations: Relations, parents: Relations, within: Sequence[str]
+    families: list[list[Rule]], relations: Relations, parents: Relations, within: Sequence[str]
 ) -> DataFrame:
     """What the rows say about the rules that test them or point at them."""
     pieces = defaultdict(list)
-    for rule in rules:
-        pieces[relations[rule.model_name]].append(_piece(rule, *_suspects(rule), is_parent=False))
-        if rule.test_name == "relationships":
-            key = F.col(rule.other_column)
-            pieces[parents[rule.other_model]].append(_piece(rule, key.isNotNull(), key, True))
+    for family, rules in enumerate(families):
+        for slot, rule in enumerate(rules):
+            pieces[relations[rule.model_name]].append(_piece(family, slot, *_suspects(rule)))
+        if rules[0].test_name == "relationships":
+            parent, key = parents[rules[0].other_model], F.col(rules[0].other_column)
+            pieces[parent].append(_piece(family, _PARENT, key.isNotNull(), key))
     if not pieces:
-        nothing = F.lit(None).cast("struct<rule_id: bigint, value: string, is_parent: boolean>")
+        nothing = F.lit(None).cast("struct<family: int, slot: int, value: string>")
         pieces[next(iter(relations.values())).limit(0)].append(nothing)
     scans = (rows.select(*within, F.inline(F.array(*own))) for rows, own in pieces.items())
-    return union_all(scans).dropna(subset="rule_id")
+    return union_all(scans).dropna(subset="family")
 
 
 def _suspects(rule: Rule) -> tuple[Column, Column]:
@@ -137,13 +158,9 @@ def _suspects(rule: Rule) -> tuple[Column, Column]:
     return column.isNotNull(), column
 
 
-def _piece(rule: Rule, applies: Column, value: Column, is_parent: bool) -> Column:
-    fields = F.struct(
-        F.lit(rule.rule_id).cast("long").alias("rule_id"),
-        value.cast("string").alias("value"),
-        F.lit(is_parent).alias("is_parent"),
-    )
-    return F.when(applies, fields)
+def _piece(family: int, slot: int, applies: Column, value: Column) -> Column:
+    fields = F.lit(family).alias("family"), F.lit(slot).alias("slot")
+    return F.when(applies, F.struct(*fields, value.cast("string").alias("value")))
 
 
 def _column_type(relations: Relations, model: str | None, column: str | None) -> DataType | None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from jobtide.functions.keys import digest_key
 from jobtide.operators.groups import GROUP, GROUP_DETAILS, fingerprint
 from jobtide.operators.scale import fits_broadcast
-from jobtide.schemas import POSTING_KEY, SEGMENT
+from jobtide.schemas import BY_POSTING, POSTING_KEY, SEGMENT
 from jobtide.sources.scratch import materialize
 
 # Splitting a padded text always yields the empty word. It anchors the patterns in which every
@@ -76,14 +76,17 @@ def posting_skills(staged_postings: DataFrame, dictionary: DataFrame) -> DataFra
     return _as_posting_skills(tag(fingerprint(staged_postings), dictionary, _SKILL_DETAILS))
 
 
-def groups_and_skills(
-    staged_postings: DataFrame, dictionary: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """`posting_groups` and `posting_skills` from a single pass over the descriptions."""
-    columns = [GROUP, *GROUP_DETAILS]
-    marked = materialize(tag(fingerprint(staged_postings), dictionary, columns, with_markers=True))
-    groups = marked.where(F.col("skill").isNull()).select(GROUP, *POSTING_KEY, *GROUP_DETAILS)
-    return groups, _as_posting_skills(marked.dropna(subset="skill"))
+def tagged_postings(staged_postings: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """One row per posting with all that the models need of it, and its tags as sorted `skills`."""
+    columns = [GROUP, *GROUP_DETAILS, "country", "redirect_url"]
+    marked = tag(fingerprint(staged_postings), dictionary, columns, with_markers=True)
+    found = F.collect_list(F.when(F.col("skill").isNotNull(), F.struct("skill", "category")))
+    return marked.groupBy(*BY_POSTING, *columns).agg(F.sort_array(found).alias("skills"))
+
+
+def skills_of(tagged: DataFrame) -> DataFrame:
+    """`posting_skills`, from `tagged_postings`."""
+    return _as_posting_skills(tagged.select("*", F.inline("skills")))
 
 
 def distinct_patterns(taxonomy: DataFrame) -> DataFrame:

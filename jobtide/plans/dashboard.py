@@ -1,17 +1,61 @@
 """The tables behind the dashboard, all taken from one build of the models."""
 
+import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from jobtide.operators import browse, inflation, leaderboard
+from jobtide.operators import browse, inflation, leaderboard, profiles
 from jobtide.operators.browse import Search
 from jobtide.operators.run_dates import complete_dates, on_dates, on_latest_date
+from jobtide.operators.scale import stack
 from jobtide.plans.parallel import run_together
+from jobtide.schemas import POSTING_KEY, SEGMENT
 from jobtide.sources.stored import replace_table
 
 
+class Choice(NamedTuple):
+    """What a reader has picked. None admits any country or role, and picks no skill or day."""
+
+    country: str | None = None
+    role: str | None = None
+    window: str = leaderboard.RECENT
+    skill_label: str | None = None
+    text: str = ""
+    day: dt.date | None = None
+
+
+def answer(models: Mapping[str, DataFrame], labels: DataFrame, choice: Choice) -> DataFrame:
+    """Four reports from built models, as rows of `report_name`, `row_no`, `item` and `amount`.
+
+    They are the leading `skills`, the chosen skill's `trend`, the matching `postings`, and the
+    chosen day's `volume` per segment.
+    """
+    facts = on_dates(models["skill_demand_daily"], complete_dates(models["role_demand_daily"]))
+    filters = choice.country, choice.role, choice.window
+    skills = leaderboard.top_skills(facts, labels, *filters)
+    trend = leaderboard.trend_of(facts, labels, choice.skill_label, *filters)
+    search = Search(choice.country, choice.role, choice.text)
+    postings = browse.search_postings(models["latest_postings"], [search])
+    volume = profiles.segment_volume(models["stage_observations"], choice.day)
+
+    def by_item(rows: DataFrame, item: Column, amount: str) -> DataFrame:
+        """These have one row per date or segment, so one task can number them."""
+        return rows.select(F.row_number().over(Window.orderBy(item)).cast("long"), item, amount)
+
+    reports = {
+        "skills": skills.select("row_no", "skill_label", "total_skill_mentions"),
+        "trend": by_item(trend, F.col("extract_date").cast("string"), "deduped_posting_groups"),
+        "postings": postings.select("row_no", F.concat_ws("|", *POSTING_KEY), "times_observed"),
+        "volume": by_item(volume, F.concat_ws("|", *SEGMENT), "observation_count"),
+    }
+    columns = ["row_no", "item", "amount"]
+    return stack("report_name", {name: rows.toDF(*columns) for name, rows in reports.items()})
+
+
 def publish_dashboard(
     models: Mapping[str, DataFrame],
     labels: DataFrame,

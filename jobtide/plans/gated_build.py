@@ -11,11 +11,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.operators import demand, lifetimes, tagging
+from jobtide.operators.groups import GROUP, groups_of
 from jobtide.operators.rules import Relations, Rule, count_failures
 from jobtide.operators.scale import collect_bounded, stack, union_all
-from jobtide.plans.models import LAYERS, READS, VIEWS
+from jobtide.plans.models import READS, VIEWS, staged
 from jobtide.plans.parallel import run_together
+from jobtide.schemas import BY_POSTING
 from jobtide.sources.raw_store import CATALOG, LOG
+from jobtide.sources.scratch import materialize
 from jobtide.sources.stored import replace_partitions
 
 OUTCOMES = "source string, model_name string, status string, failed_rules bigint, row_count bigint"
@@ -31,6 +35,36 @@ class Outcome(NamedTuple):
     row_count: int | None = None
 
 
+def _from_texts(built: Relations) -> Relations:
+    tagged = tagging.tagged_postings(built["stage_postings"], built["skill_dictionary"])
+    tagged = materialize(tagged)
+    return {"posting_groups": groups_of(tagged), "posting_skills": tagging.skills_of(tagged)}
+
+
+def _from_sightings(built: Relations) -> Relations:
+    seen, groups = built["stage_observations"], built["posting_groups"]
+    tags = built["posting_skills"].join(groups.select(*BY_POSTING, GROUP), BY_POSTING)
+    lists = demand.skill_lists(tags, built["skill_dictionary"])
+    details = built["stage_postings"].select(*BY_POSTING, "country", "redirect_url")
+    return {
+        "role_demand_daily": demand.role_demand_daily(seen, groups),
+        "skill_demand_daily": demand.skill_demand_daily(seen, lists),
+        "latest_postings": lifetimes.latest_postings(seen, groups.join(details, BY_POSTING)),
+    }
+
+
+def _summed(built: Relations) -> Relations:
+    return {"segment_skill_demand": demand.segment_skill_demand(built["skill_demand_daily"])}
+
+
+def _published(built: Relations) -> Relations:
+    return {"deduped_skill_demand": demand.deduped_skill_demand(built["segment_skill_demand"])}
+
+
+# Each layer defines some models on top of the tested models before it, and of nothing else.
+LAYERS = (staged, _from_texts, _from_sightings, _summed, _published)
+
+
 def build_with_test_gate(inputs: Relations, rules: Sequence[Rule], folder: str) -> list[Outcome]:
     """Build each model for the sources that passed in everything it reads, then test it.
 

@@ -3,12 +3,15 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobtide.operators import demand, lifetimes, staging, tagging
-from jobtide.operators.groups import GROUP
+from jobtide.operators.groups import GROUP, groups_of
 from jobtide.operators.rules import Relations
 from jobtide.plans.parallel import run_together
-from jobtide.schemas import BY_POSTING
+from jobtide.schemas import ARCHIVE_FILE, BY_POSTING
+from jobtide.sources import files
+from jobtide.sources.scratch import materialize
 from jobtide.sources.stored import replace_table
 from jobtide.sources.tables import Tables
 
@@ -24,44 +27,11 @@ READS = {
     "segment_skill_demand": ["skill_demand_daily"],
     "deduped_skill_demand": ["segment_skill_demand"],
 }
-# These end with the session. The other models are stored tables.
+# These are defined over the raw tables and the tagged postings. The others are stored tables.
 VIEWS = ["stage_postings", "stage_observations", "posting_skills"]
 
-
-def _staged(built: Relations) -> Relations:
-    return {
-        "stage_postings": staging.stage_postings(built["job_postings"]),
-        "stage_observations": staging.stage_observations(built["job_posting_observations"]),
-    }
-
-
-def _from_texts(built: Relations) -> Relations:
-    groups, skills = tagging.groups_and_skills(built["stage_postings"], built["skill_dictionary"])
-    return {"posting_groups": groups, "posting_skills": skills}
-
-
-def _from_sightings(built: Relations) -> Relations:
-    seen, groups = built["stage_observations"], built["posting_groups"]
-    tags = built["posting_skills"].join(groups.select(*BY_POSTING, GROUP), BY_POSTING)
-    lists = demand.skill_lists(tags, built["skill_dictionary"])
-    details = built["stage_postings"].select(*BY_POSTING, "country", "redirect_url")
-    return {
-        "role_demand_daily": demand.role_demand_daily(seen, groups),
-        "skill_demand_daily": demand.skill_demand_daily(seen, lists),
-        "latest_postings": lifetimes.latest_postings(seen, groups.join(details, BY_POSTING)),
-    }
-
-
-def _summed(built: Relations) -> Relations:
-    return {"segment_skill_demand": demand.segment_skill_demand(built["skill_demand_daily"])}
-
-
-def _published(built: Relations) -> Relations:
-    return {"deduped_skill_demand": demand.deduped_skill_demand(built["segment_skill_demand"])}
-
-
-# Each layer defines some models on top of the inputs and the layers before it.
-LAYERS = (_staged, _from_texts, _from_sightings, _summed, _published)
+_TAGGED = "tagged_postings"
+_STATE = "_build_state"
 
 
 def model_inputs(tables: Tables) -> dict[str, DataFrame]:
@@ -73,21 +43,70 @@ def model_inputs(tables: Tables) -> dict[str, DataFrame]:
     }
 
 
+def staged(inputs: Relations) -> dict[str, DataFrame]:
+    """The two views that clean the raw tables."""
+    return {
+        "stage_postings": staging.stage_postings(inputs["job_postings"]),
+        "stage_observations": staging.stage_observations(inputs["job_posting_observations"]),
+    }
+
+
 def build_models(inputs: Relations, folder: str) -> dict[str, DataFrame]:
     """Define the views and replace the tables in `folder`; return inputs and models by name.
 
-    Descriptions are read once, and later models read the stored earlier ones. Afterwards
-    `spark.sql` knows every model by its name.
+    Descriptions are read once, into one stored row per posting. The log is condensed once and
+    joined to that once, and later models read the stored earlier ones. Afterwards `spark.sql`
+    knows every model by its name.
     """
-
-    def publish(name: str, rows: DataFrame) -> DataFrame:
-        model = rows if name in VIEWS else replace_table(rows, folder, name)
-        model.createOrReplaceTempView(name)
-        return model
-
-    spark, built = inputs["job_postings"].sparkSession, dict(inputs)
-    for layer in LAYERS:
-        defined = layer(built)
-        writes = [partial(publish, name, rows) for name, rows in defined.items()]
-        built.update(zip(defined, run_together(spark, writes), strict=True))
-    return built
+    spark, dictionary = inputs["job_postings"].sparkSession, inputs["skill_dictionary"]
+    built = {**inputs, **staged(inputs)}
+
+    def store(**models: DataFrame) -> None:
+        writes = [partial(replace_table, rows, folder, name) for name, rows in models.items()]
+        built.update(zip(models, run_together(spark, writes), strict=True))
+
+    files.write_text(spark, f"{folder}/{_STATE}", "begun")
+    tagged = tagging.tagged_postings(built["stage_postings"], dictionary)
+    tagged = replace_table(tagged, folder, _TAGGED)
+    steps = [
+        lambda: materialize(_observed(built["stage_observations"], tagged)),
+        lambda: store(posting_groups=groups_of(tagged)),
+    ]
+    observed, _ = run_together(spark, steps)
+
+    sighting = ["source", GROUP, "skills", F.inline("seen")]
+    lists = demand.countable_lists(observed.where(F.size("skills") > 0), dictionary)
+    catalogued = observed.dropna(subset=GROUP)
+    store(
+        role_demand_daily=demand.count_roles(observed.select(sighting)),
+        skill_demand_daily=demand.count_skills(lists.select(sighting)),
+        latest_postings=lifetimes.as_latest_postings(lifetimes.lifetimes(catalogued)),
+    )
+    store(segment_skill_demand=demand.segment_skill_demand(built["skill_demand_daily"]))
+    store(deduped_skill_demand=demand.deduped_skill_demand(built["segment_skill_demand"]))
+    files.write_text(spark, f"{folder}/{_STATE}", "finished")
+    return _named({**built, "posting_skills": tagging.skills_of(tagged)})
+
+
+def open_models(inputs: Relations, folder: str) -> dict[str, DataFrame]:
+    """What `build_models` returned, in any later session and without computing anything."""
+    spark = inputs["job_postings"].sparkSession
+    if files.read_text(spark, f"{folder}/{_STATE}") != "finished":
+        raise FileNotFoundError(f"no finished build in {folder}")
+    names = [_TAGGED, *(name for name in READS if name not in VIEWS)]
+    stored = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in names}
+    skills = tagging.skills_of(stored.pop(_TAGGED))
+    return _named({**inputs, **staged(inputs), **stored, "posting_skills": skills})
+
+
+def _observed(observations: DataFrame, tagged: DataFrame) -> DataFrame:
+    """Each observed posting, catalogued or not, with its summary and the files it was `seen` in."""
+    seen = F.collect_set(F.struct(*ARCHIVE_FILE)).alias("seen")
+    details = tagged.drop(*ARCHIVE_FILE, "description_hash")
+    return lifetimes.summarize_sightings(observations, seen).join(details, BY_POSTING, "left")
+
+
+def _named(relations: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    for name in READS:
+        relations[name].createOrReplaceTempView(name)
+    return relations

@@ -1,5 +1,6 @@
 """The dashboard's reports, each computed straight from the raw tables, and their joint refresh."""
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 from jobtide.operators import browse, demand, inflation, leaderboard
 from jobtide.operators.browse import Search
 from jobtide.operators.groups import fingerprint
+from jobtide.operators.leaderboard import ALL_TIME, RECENT
 from jobtide.operators.profiles import row_counts
 from jobtide.operators.run_dates import complete_dates, dates_in, on_dates, on_latest_date
-from jobtide.operators.scale import narrowed
+from jobtide.operators.scale import narrowed, union_all
 from jobtide.operators.staging import stage_postings
-from jobtide.plans.dashboard import publish_dashboard
-from jobtide.plans.models import build_models, model_inputs
+from jobtide.plans.dashboard import Choice, answer, publish_dashboard
+from jobtide.plans.models import build_models, model_inputs, open_models
 from jobtide.queries import models
 from jobtide.queries.workspace import catalog_skill_lists
 from jobtide.schemas import POSTING_KEY
@@ -27,6 +29,11 @@ SAVED_SEARCHES = (
     Search(text="100%"),
     Search(role="ai_engineer", text="(m/w/d)"),
 )
+SAVED_CHOICES = (
+    Choice(None, None, RECENT, "Pyrrel", "", dt.date(2026, 1, 28)),
+    Choice("de", "analytics_engineer", ALL_TIME, "Prisk BI", "senior", dt.date(2025, 12, 17)),
+    Choice("gb", None, RECENT, "ZQL", " remote ", dt.date(2025, 12, 25)),
+)
 
 
 def overview_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +100,19 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_counts("report_name", reports).withColumn("data_through", last_date)
 
 
+def browse_stored_build(
+    spark: SparkSession, data_dir: str, choices: Sequence[Choice] = SAVED_CHOICES
+) -> DataFrame:
+    """Build the models, reopen them, and answer each choice of filters from what is stored."""
+    tables, folder = Tables(spark, data_dir), new_folder(spark, "models")
+    build_models(model_inputs(tables), folder)
+    reopened = open_models(model_inputs(tables), folder)
+    return union_all(
+        answer(reopened, tables.labels, choice).select(F.lit(number).alias("choice_no"), "*")
+        for number, choice in enumerate(choices, 1)
+    )
+
+
 def _latest_run(tables: Tables) -> tuple[DataFrame, DataFrame]:
     """The observations of the latest date, and the groups of at least their postings."""
     observations = on_latest_date(tables.observations)

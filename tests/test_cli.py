@@ -8,16 +8,16 @@ from jobtide import cli
 from jobtide.defaults import COUNTRIES, ROLES
 from jobtide.queries.catalog import QUERIES
 from jobtide.sources.tables import Tables
-from tests.builders import frame, line, page, posting, seen, values, write_tables
+from tests.builders import GB, frame, label, line, page, posting, seen, skill, values, write_tables
 
 SEGMENTS = [{"search_country": c, "search_role": role} for c in COUNTRIES for role in ROLES]
 
 
 @pytest.fixture
 def run(spark, tmp_path):
-    def exit_code(command: str) -> int:
+    def exit_code(command: str, session=spark) -> int:
         line = f"{command} --data ./data".replace("./", f"{tmp_path}/")
-        return cli.run(spark, **cli.parse(line.split()))
+        return cli.run(session, **cli.parse(line.split()))
 
     return exit_code
 
@@ -79,12 +79,49 @@ def test_streams_fill_the_raw_tables_and_count_them(spark, run, data, tmp_path,
     assert "|feed|2026-01-01|de|data_engineer|2|1|1|" in capsys.readouterr().out.replace(" ", "")
 
 
-def test_init_takes_over_existing_tables_once(spark, run, odd_dir, tmp_path):
+def test_init_takes_over_valid_rows_once_and_refuses_the_others(spark, run, tmp_path):
+    postings = [posting(1), posting(2, pay=(2, 1)), posting(3, raw_json=None)]
+    log = [seen(1), seen(2)]
+    write_tables(tmp_path / "old", job_postings=postings, job_posting_observations=log)
     for _ in range(2):
-        assert run(f"init --import-from {odd_dir}") == 0
-    for name in ("job_postings", "job_posting_observations", "skill_dictionary"):
-        taken, original = Tables(spark, f"{tmp_path}/data")[name], Tables(spark, odd_dir)[name]
-        assert values(taken.drop("id")) == values(original.drop("id"))
+        assert run("init --import-from ./old") == 1
+    taken, original = (Tables(spark, f"{tmp_path}/{name}") for name in ("data", "old"))
+    for name in ("job_postings", "job_posting_observations"):
+        assert values(taken[name].drop("id")) == values(original[name].drop("id").limit(1))
+    refused = spark.read.parquet(f"{tmp_path}/data/quarantine/*/*.parquet")
+    assert values(refused, "reason") == [("missing_value",), ("orphan",), ("salary_range",)]
+
+
+def test_a_finished_build_is_browsed_from_a_new_session(spark, run, tmp_path, capsys):
+    write_tables(
+        tmp_path / "data",
+        job_postings=[posting(n, description="Python", job_title=f"Job {n}") for n in (1, 2, 3)],
+        job_posting_observations=[seen(1), seen(2), seen(3, 1, GB), seen(1, 2), seen(3, 2, GB)],
+        skill_dictionary=[skill("python")],
+        display_labels=[label("category", "programming", "Programming")],
+    )
+    browse = "browse --output ./out --country de --skill Python --text 1 --day 2026-01-01"
+    assert run(browse) == 2
+    assert run("build --output ./out") == 0
+    built = {path: path.stat().st_mtime_ns for path in (tmp_path / "out/models").rglob("*")}
+
+    capsys.readouterr()
+    assert run(browse, spark.newSession()) == 0
+    shown = capsys.readouterr().out.replace(" ", "").splitlines()
+    assert [row for row in shown if row.startswith("|") and "row_no" not in row] == [
+        "|skills|1|Python|3|",
+        "|trend|1|2026-01-01|2|",
+        "|trend|2|2026-01-02|1|",
+        "|postings|1|feed_a|1|2|",
+        "|volume|1|de|data_engineer|2|",
+        "|volume|2|gb|ai_engineer|1|",
+    ]
+    assert run("check --stored --output ./out") == 0
+    assert built == {path: path.stat().st_mtime_ns for path in built}
+
+    assert run("query --name segment_volume --day 2026-01-02") == 0
+    assert "|de|data_engineer|2026-01-02|1|" in capsys.readouterr().out.replace(" ", "")
+    assert run("query --name raw_table_counts --day 2026-01-02") == 2
 
 
 @pytest.mark.parametrize(

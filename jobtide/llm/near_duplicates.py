@@ -93,7 +93,7 @@ def _members(
 def _classes(texts: DataFrame, signed: DataFrame, method: OrderMinHash) -> DataFrame:
     """The `component` of each `node` that is linked to another."""
     neighbours = materialize(_neighbourhoods(signed))
-    words = materialize(_words(texts, signed.join(neighbours, "node", "semi")))
+    words = materialize(_words(texts, signed, neighbours))
 
     crowds = neighbours.groupBy("hub").agg(_blocks(F.sum("weight")).alias("blocks"))
     sized = lookup_join(neighbours, crowds.where(F.col("blocks") > 1), ["hub"], ["node"])
@@ -102,7 +102,7 @@ def _classes(texts: DataFrame, signed: DataFrame, method: OrderMinHash) -> DataF
     own = F.when(F.col("node") == F.col("hub"), F.sequence(F.lit(0), blocks - 1))
     placed = sized.withColumn("block", F.explode(own.otherwise(F.array(_block_among(blocks)))))
     cells = placed.withColumns({"cell": F.xxhash64("hub", "block"), "label": F.col("node")})
-    classes = materialize(connected_components(_links(cells, words, method)))
+    classes = materialize(connected_components(materialize(_links(cells, words, method))))
 
     crowded = sized.where(F.col("blocks") > 1).drop("blocks")
     if crowded.isEmpty():
@@ -123,9 +123,10 @@ def _neighbourhoods(signed: DataFrame) -> DataFrame:
     return entries.join(shared, "sketch").drop("sketch").distinct()
 
 
-def _words(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+def _words(texts: DataFrame, signed: DataFrame, wanted: DataFrame) -> DataFrame:
     """The `words` of each wanted `node`, from one of its documents."""
-    sources = materialize(wanted.select("node", *ROW_KEY).dropDuplicates(["node"]))
+    sources = signed.select("node", *ROW_KEY).dropDuplicates(["node"])
+    sources = materialize(sources.join(wanted, "node", "semi"))
     found = narrowed(texts, sources, ROW_KEY).join(sources, ROW_KEY).select("node", "text")
     words = with_results(
         found, "text", lambda block: [[*map(packed, word_hashes(block))]], "words binary"

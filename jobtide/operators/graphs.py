@@ -29,9 +29,9 @@ def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOC
     hash for every two passes thus shrinks any graph by a constant factor (Bögeholz, Brand and
     Todor, "In-database connected component analysis", 2020).
     """
-    merges = []
+    links, merges = links.select("a", "b").where(F.col("a") != F.col("b")), []
     for done in count():
-        members = _merge_blocks(_simplified(links), done // 2, links_per_block)
+        members = _merge_blocks(links, done // 2, links_per_block)
         by_draw = Window.partitionBy("node").orderBy("draw", "root")
         choice = {"hub": F.first("root").over(by_draw), "row_no": F.row_number().over(by_draw)}
         members = materialize(members.withColumns(choice).drop("draw"))
@@ -76,11 +76,6 @@ def pagerank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
     return ranks
 
 
-def _simplified(links: DataFrame) -> DataFrame:
-    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
-
-
 def _both_ways(links: DataFrame, *columns: str) -> DataFrame:
     def arc(node: str, neighbour: str) -> Column:
         return F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))

@@ -100,6 +100,17 @@ def test_groups_are_equal_strings_that_cover_all_repeated_bytes(spark, monkeypat
     assert all(map(np.array_equal, marked, masks))
 
 
+def test_a_hot_passage_costs_rows_in_proportion_to_its_occurrences(spark, monkeypatch):
+    stages, run = [], repeats.map_batches
+    monkeypatch.setattr(repeats, "map_batches", lambda *a: stages.append(run(*a)) or stages[-1])
+    passage, per_document = prose("hot", 60), []
+    for size in (1500, 6000):
+        rows = [(n, f"{prose(n, 40)} {passage} {prose(n + size, 40)}") for n in range(size)]
+        repeat_groups(documents(spark, rows))
+        per_document.append(stages[-1].where("status > 0").count() / size)
+    assert 0 < per_document[1] < 1.1 * per_document[0] < 2 * 151
+
+
 def test_a_group_lists_all_occurrences(spark):
     passage = prose(1, 60, "abcdefgh")[:200]
     rows = [(n, f"{str(n) * n}{passage}{n}") for n in range(1, 6)]

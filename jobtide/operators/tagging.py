@@ -17,7 +17,6 @@ from jobtide.functions.keys import digest_key
 from jobtide.operators.groups import GROUP, GROUP_DETAILS, fingerprint
 from jobtide.operators.scale import fits_broadcast
 from jobtide.schemas import BY_POSTING, POSTING_KEY, SEGMENT
-from jobtide.sources.scratch import materialize
 
 # Splitting a padded text always yields the empty word. It anchors the patterns in which every
 # word has a wildcard, and these are therefore tried on all texts.

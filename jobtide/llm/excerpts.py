@@ -4,6 +4,10 @@ Every window of `min_length` bytes chooses an *anchor*: the short string in it w
 hash, the leftmost in a tie. The choice depends on the window's bytes alone, so equal windows have
 equal anchors at equal offsets. Neighbouring windows mostly choose alike, and an *excerpt* spans
 all that chose one occurrence of an anchor. So each window lies in exactly one excerpt.
+
+Strings can be marked as *common*, and a window takes one of those only if it has no other. Windows
+that reach out of a widespread passage then go by the text around it, and so spread out. Any marks
+give right results, as long as all texts are cut with the same.
 """
 
 from collections.abc import Iterator
@@ -11,12 +15,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from jobtide.llm.texts import BLOCK_BYTES, BLOCK_ROWS, Joined, sliding_hashes
+from jobtide.llm.texts import BLOCK_BYTES, BLOCK_ROWS, Joined, ranges, sliding_hashes
 
 # Where an excerpt lies in its text, and where its anchor lies in it. This fits one long column.
 PLACE = np.dtype([("start", "<u4"), ("length", "<u2"), ("pivot", "<u2")])
 MIN_LENGTHS = range(32, 2**15)
 
+# Common strings are marked in a table of this fixed size, in the slot that their hash ends with.
+SLOTS = 2**22
+
 # An ordinary block is one stride, so excerpts do not depend on which texts share a block.
 _STRIDE = BLOCK_BYTES + BLOCK_ROWS
 _POSITION_BITS = (_STRIDE + MIN_LENGTHS[-1]).bit_length()
@@ -31,12 +38,12 @@ class Excerpts(NamedTuple):
     copies: np.ndarray
 
 
-def find_excerpts(texts: list[bytes], min_length: int) -> Iterator[Excerpts]:
-    """The excerpts of a block of texts, a stride of windows at a time."""
-    joined, anchor_length = Joined(texts), min_length // 4
+def find_excerpts(texts: list[bytes], min_length: int, common: np.ndarray) -> Iterator[Excerpts]:
+    """The excerpts of a block of texts, a stride at a time. `common` has a flag for each slot."""
+    joined, anchor_length = Joined(texts), _anchor_length(min_length)
     for first in range(0, len(joined.raw) - min_length + 1, _STRIDE):
         hashes = sliding_hashes(joined.raw[first : first + _STRIDE + min_length - 1], anchor_length)
-        chosen = _sliding_argmin(hashes, min_length - anchor_length + 1)
+        chosen = _sliding_argmin(hashes, common[_slots(hashes)], min_length - anchor_length + 1)
         changes = np.append(0, np.flatnonzero(chosen[1:] != chosen[:-1]) + 1)
         anchors = chosen[changes].astype(np.int64)
 
@@ -56,9 +63,26 @@ def find_excerpts(texts: list[bytes], min_length: int) -> Iterator[Excerpts]:
         yield Excerpts(text[firsts], hashes[anchors[firsts]], places[firsts], copies)
 
 
-def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
+def recurring_slots(excerpts: list[bytes], min_length: int) -> np.ndarray:
+    """The slots of the possible anchors that these excerpts hold more than once."""
+    joined, anchor_length = Joined(excerpts), _anchor_length(min_length)
+    inside = ranges(joined.bounds[:-1], np.diff(joined.bounds) - anchor_length)
+    hashes, times = np.unique(sliding_hashes(joined.raw, anchor_length)[inside], return_counts=True)
+    return _slots(hashes[times > 1])
+
+
+def _anchor_length(min_length: int) -> int:
+    return min_length // 4
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return hashes.view(np.int64) & (SLOTS - 1)
+
+
+def _sliding_argmin(hashes: np.ndarray, last_resort: np.ndarray, width: int) -> np.ndarray:
     """Where the smallest of every `width` consecutive hashes is, going by their leading bits."""
-    ranks = (hashes >> (32 + _POSITION_BITS)).astype(np.uint32) << _POSITION_BITS
+    ranks = (hashes >> (33 + _POSITION_BITS)).astype(np.uint32) << _POSITION_BITS
+    ranks |= last_resort.astype(np.uint32) << 31
     ranks |= np.arange(len(hashes), dtype=np.uint32)
     covered = 1
     while covered < width:

@@ -5,8 +5,10 @@ since an excerpt whose anchor occurs once repeats nothing. The others are fetche
 together by anchor, and each such bucket is one stretch of the corpus's suffix array, which a task
 sorts and scans (see `suffix_array`).
 
-The bucket of a hot anchor is cut into slices. A window could then be alone in its slice and yet
-recur in another, so slices also compare 128-bit fingerprints of their distinct windows.
+Windows avoid the strings of widespread passages as anchors wherever they can. The bucket of an
+anchor that stays hot is cut into slices. A window could then be alone in its slice and yet recur in
+another, so slices also compare 128-bit fingerprints of their distinct windows. Those are few, since
+they consist of common strings alone.
 """
 
 import hashlib
@@ -24,17 +26,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from jobtide.llm.excerpts import MIN_LENGTHS, PLACE, find_excerpts
+from jobtide.llm.excerpts import MIN_LENGTHS, PLACE, SLOTS, find_excerpts, recurring_slots
 from jobtide.llm.frames import ROW_KEY, all_but, hot_keys, row_key, utf8
 from jobtide.llm.suffix_array import Repeat, maximal_repeats
 from jobtide.llm.texts import Joined, blocks, owners, ranges, sliding_hashes
 from jobtide.operators.batches import Batches, map_batches, records
+from jobtide.operators.scale import top_per_key
+from jobtide.sources.scratch import materialize
 
 MIN_LENGTH = 200
 
 # Hot anchors are recognised in one of so many documents. That steers the work, never its result.
 _SAMPLE_EVERY = 16
 MIN_SAMPLED_PER_SLICE = 8
+# So many excerpts of a hot anchor show which strings around it are common.
+_WITNESSES = 256
 
 _BATCH_ROWS = 50_000
 _FOUND = ["print_high", "print_low", "status", *ROW_KEY, "start", "length", "period", "copies"]
@@ -231,18 +237,46 @@ def _occurrences(
 
 def _shared_excerpts(texts: DataFrame, min_length: int) -> DataFrame:
     """The bytes of the excerpts whose anchor recurs. `slice` is 0 unless the anchor is hot."""
-    sample = texts.where(F.pmod(F.xxhash64(*ROW_KEY), F.lit(_SAMPLE_EVERY)) == 0)
-    hot = hot_keys(_anchors(sample, min_length), "anchor", MIN_SAMPLED_PER_SLICE)
+    sampled = F.pmod(F.xxhash64(*ROW_KEY), F.lit(_SAMPLE_EVERY)) == 0
+    sample = materialize(texts.drop("document").where(sampled))
+    common = _common_strings(sample, min_length)
+    hot = hot_keys(_anchors(sample, min_length, common), "anchor", MIN_SAMPLED_PER_SLICE)
     slice_no = F.coalesce(1 + F.pmod(F.xxhash64(*ROW_KEY, "place"), F.col("slices")), F.lit(0))
     places = (
-        _anchors(texts, min_length)
+        _anchors(texts, min_length, common)
         .join(hot, "anchor", "left")
         .withColumn("slice", slice_no)
         .withColumn("times", F.sum("copies").over(Window.partitionBy("anchor", "slice")))
         .where((F.col("times") > 1) | (F.col("slice") > 0))
-        .groupBy(*ROW_KEY)
-        .agg(F.collect_set(F.struct("anchor", "slice", "place", "copies")).alias("wanted"))
     )
+    return _with_bytes(places, texts)
+
+
+def _common_strings(sample: DataFrame, min_length: int) -> np.ndarray:
+    """One bit for each of the `SLOTS`, set for the strings that recur around hot anchors."""
+    common = np.zeros(SLOTS, bool)
+    anchors = _anchors(sample, min_length, np.packbits(common))
+    hot = anchors.join(hot_keys(anchors, "anchor", MIN_SAMPLED_PER_SLICE), "anchor")
+    witnesses = top_per_key(hot, ["anchor"], [F.xxhash64(*ROW_KEY, "place")], _WITNESSES)
+    by_anchor = (
+        _with_bytes(witnesses.withColumn("slice", F.lit(0).cast("long")), sample)
+        .groupBy("anchor")
+        .agg(F.collect_list("data").alias("excerpts"))
+    )
+
+    def mark(batches: Batches) -> Batches:
+        for _, excerpts in records(batches):
+            yield pa.record_batch({"slot": recurring_slots(excerpts, min_length)})
+
+    slots = map_batches(by_anchor, mark, "slot long").distinct()
+    common[slots.toArrow()["slot"].to_numpy()] = True
+    return np.packbits(common)
+
+
+def _with_bytes(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """The excerpts at these places, each with its `data`, `start` and the anchor's `pivot`."""
+    excerpt = F.struct("anchor", "slice", "place", "copies")
+    by_text = places.groupBy(*ROW_KEY).agg(F.collect_set(excerpt).alias("wanted"))
 
     def fetch(batches: Batches) -> Batches:
         for batch in batches:
@@ -261,19 +295,20 @@ def _shared_excerpts(texts: DataFrame, min_length: int) -> DataFrame:
                 )
 
     return map_batches(
-        texts.join(places, ROW_KEY),
+        texts.join(by_text, ROW_KEY),
         fetch,
         "anchor long, slice long, data binary, pivot long, id_key long, text_key long, start long,"
         " copies long",
     )
 
 
-def _anchors(texts: DataFrame, min_length: int) -> DataFrame:
+def _anchors(texts: DataFrame, min_length: int, common_bits: np.ndarray) -> DataFrame:
     def locate(batches: Batches) -> Batches:
+        common = np.unpackbits(common_bits).view(bool)
         for batch in batches:
             done = 0
             for block in blocks(batch["text"]):
-                for text, anchor, place, copies in find_excerpts(block, min_length):
+                for text, anchor, place, copies in find_excerpts(block, min_length, common):
                     yield pa.record_batch(
                         {name: batch[name].take(done + text) for name in ROW_KEY}
                         | {"anchor": anchor.view("i8"), "place": place.view("i8"), "copies": copies}

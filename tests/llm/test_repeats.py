@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from jobtide.llm import repeats
-from jobtide.llm.excerpts import find_excerpts
+from jobtide.llm.excerpts import SLOTS, find_excerpts
 from jobtide.llm.repeats import remove_repeats, repeat_groups
 from jobtide.llm.suffix_array import maximal_repeats
 from tests.llm import corpus
@@ -63,11 +63,28 @@ def test_the_scan_finds_each_maximal_repeat_once_with_all_occurrences(contexts,
 
 
 def test_periodic_text_has_few_excerpts_which_hold_every_window():
-    (found,) = find_excerpts([b"la la " * 20_000, b"short"], 200)
+    (found,) = find_excerpts([b"la la " * 20_000, b"short"], 200, np.zeros(SLOTS, bool))
     assert len(found.copies) < 5
     assert ((found.place["length"] - 199) * found.copies).sum() == 120_000 - 199
 
 
+@pytest.mark.parametrize("marked_share", [0, 0.5, 0.98, 1])
+def test_equal_windows_choose_alike_whichever_strings_are_common(marked_share):
+    common = np.random.default_rng(1).random(SLOTS) < marked_share
+    texts = [(text or "").encode() for _, text in tangled_rows(40)]
+    (found,) = find_excerpts(texts, 40, common)
+    choices, seen = defaultdict(set), []
+    for n, anchor, place, copies in zip(*(column.tolist() for column in found), strict=True):
+        start, length, pivot = place
+        for step in range((length - 39) * copies):
+            at = start + step
+            choices[texts[n][at : at + 40]].add((anchor, pivot - step % (length - 39)))
+            seen.append((n, at))
+
+    assert seen == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - 39)]
+    assert all(len(chosen) == 1 for chosen in choices.values())
+
+
 @pytest.mark.parametrize(("width", "sample_every"), [(200, 10**9), (200, 1), (32, 1)])
 def test_exactly_the_repeated_bytes_go_however_anchors_are_sliced(
     spark, monkeypatch, width, sample_every
@@ -100,15 +117,15 @@ def test_groups_are_equal_strings_that_cover_all_repeated_bytes(spark, monkeypat
     assert all(map(np.array_equal, marked, masks))
 
 
-def test_a_hot_passage_costs_rows_in_proportion_to_its_occurrences(spark, monkeypatch):
+@pytest.mark.parametrize("words", [20, 60])
+def test_a_hot_line_or_passage_costs_few_fingerprints_per_occurrence(spark, monkeypatch, words):
     stages, run = [], repeats.map_batches
     monkeypatch.setattr(repeats, "map_batches", lambda *a: stages.append(run(*a)) or stages[-1])
-    passage, per_document = prose("hot", 60), []
+    passage = prose("hot", words)
     for size in (1500, 6000):
         rows = [(n, f"{prose(n, 40)} {passage} {prose(n + size, 40)}") for n in range(size)]
         repeat_groups(documents(spark, rows))
-        per_document.append(stages[-1].where("status > 0").count() / size)
-    assert 0 < per_document[1] < 1.1 * per_document[0] < 2 * 151
+        assert stages[-1].where("status > 0").count() < 8 * size
 
 
 def test_a_group_lists_all_occurrences(spark):

@@ -15,7 +15,7 @@ from jobtide.queries import updates_sql
 from jobtide.queries.workspace import store_copy
 from jobtide.sources.stored import BatchLog, UpsertTable
 from jobtide.sources.tables import Tables, literal_table
-from jobtide.streaming.demand import RoleDemandStream, SkillDemandStream
+from jobtide.streaming.demand import SNAPSHOT_EVERY, RoleDemandStream, SkillDemandStream
 from jobtide.streaming.freshness import FreshnessGapStream
 from jobtide.streaming.ingest import CatalogStream, ObservationStream
 from jobtide.streaming.lifetimes import LifetimeStream
@@ -100,6 +100,26 @@ def test_skill_demand_opens_no_more_history_as_batches_go_by(spark, tmp_path, mo
     ]
 
 
+def test_skill_demand_reads_bounded_state_over_twenty_batches(spark, tmp_path, monkeypatch):
+    opened, read = [], BatchLog.read
+
+    def counting_read(log, batches):
+        opened[-1] += len(batches)
+        return read(log, batches)
+
+    monkeypatch.setattr(BatchLog, "read", counting_read)
+    job = SkillDemandStream(spark, str(tmp_path), frame(spark, "skill_dictionary", [skill("sql")]))
+    for batch in range(20):
+        opened.append(0)
+        earlier_listing = posting(batch, 20 - batch, description="SQL")
+        job.apply(frame(spark, "job_postings", [earlier_listing]), batch)
+
+    assert opened[1 + SNAPSHOT_EVERY :] == opened[1:-SNAPSHOT_EVERY] != []
+    assert values(job.read(), "extract_date", "new_postings", "new_opportunities") == [
+        (day(on), 1, int(on == 1)) for on in range(1, 21)
+    ]
+
+
 def test_lifetimes_in_any_order_without_changing_the_session(spark, check_stream):
     settings, statement = spark.conf.getAll, updates_sql.STREAM_POSTING_LIFETIMES
     check_stream(LifetimeStream, [2], "job_posting_observations", ANY_ORDER, statement)

@@ -75,25 +75,35 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `text`; other columns are ignored.
 
-    Returns `conv_id`, `section`, `part`, `formatted` and `loss_spans`, the start and end in code
-    points of each stretch to train on. An ordinary conversation is one row. A longer one is
-    spread over tasks in sections of `turns_per_part` turn numbers, and no part of a section holds
-    more rows than that. Its parts, in that order, concatenate to the whole.
+    Returns `conv_id`, `section`, `part`, `whole`, `formatted` and `loss_spans`, the start and end
+    in code points of each stretch to train on. Conversations are spread over tasks in sections of
+    `turns_per_part` turn numbers, and no part of a section holds more rows than that. The parts,
+    in that order, concatenate to the conversation. An ordinary one lies entirely in the first part
+    of section 0, which is then marked `whole`.
 
     A null text or role is empty, null turns come last, and null ids are one conversation. Rows
     with equal turn numbers all stay, ordered by role and text. No rows give no rows.
     """
     section = F.coalesce(F.expr(f"turn div {turns_per_part}"), F.lit(np.iinfo(np.int64).max))
     in_order = [F.col("turn").asc_nulls_last(), F.asc_nulls_last("role"), F.asc_nulls_last("text")]
-    position = F.row_number().over(Window.partitionBy("conv_id", "section").orderBy(*in_order)) - 1
+    placed = turns.select("conv_id", section.alias("section"), "turn", "role", "text")
+    # A note that sorts after its turns tells section 0 of other sections, which spares a join.
+    notes = placed.where(F.col("section") != 0).select("conv_id").distinct()
+    notes = notes.withColumns({"section": F.lit(0), "note": F.lit(True)})
+    of_section = Window.partitionBy("conv_id", "section").orderBy("note", *in_order)
+    all_rows = of_section.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    alone = (F.col("section") == 0) & (F.count("note").over(all_rows) == 0)
+    whole = alone & (F.count("*").over(all_rows) <= turns_per_part)
     prepared = (
-        turns.select("conv_id", section.alias("section"), "turn", "role", "text")
-        .withColumn("position", position)
-        .sortWithinPartitions("conv_id", "section", "position")
+        placed.unionByName(notes, allowMissingColumns=True)
+        .withColumns({"position": F.row_number().over(of_section) - 1, "whole": whole})
+        .where(F.col("note").isNull())
+        .sortWithinPartitions("conv_id", "section", "note", *in_order)
         .select(
             "conv_id",
             "section",
             F.expr(f"position div {turns_per_part}").alias("part"),
+            "whole",
             (F.col("position") % turns_per_part == 0).alias("opens"),
             F.col("role").isin(*template.trained_roles).eqNullSafe(True).alias("trained"),
             template.escape(F.col("role")).alias("role"),
@@ -107,7 +117,7 @@ def format_conversations(
     return map_batches(
         prepared,
         assemble,
-        f"conv_id {_id_type(turns)}, section long, part long, formatted string,"
+        f"conv_id {_id_type(turns)}, section long, part long, whole boolean, formatted string,"
         " loss_spans array<struct<start: long, end: long>>",
     )
 
@@ -116,8 +126,8 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     """Parse formatted conversations again and digest what they hold, to audit a template.
 
     `turns_sha256` covers role, line break, text, line break of each turn. `loss_chars` and
-    `loss_sha256` cover the unescaped text under the mask. A digest is sequential, so the parts of
-    a conversation stream through one task, one at a time.
+    `loss_sha256` cover the unescaped text under the mask. Whole conversations are digested where
+    they lie. A digest is sequential, so the parts of any other stream through one task.
     """
 
     def digest(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -134,9 +144,10 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
                 formatted_chars += len(text)
             yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    gathered = formatted.where(~F.col("whole")).repartition("conv_id")
+    in_order = gathered.sortWithinPartitions("conv_id", "section", "part")
     return map_records(
-        in_order.select("conv_id", "formatted", "loss_spans"),
+        formatted.where("whole").union(in_order).select("conv_id", "formatted", "loss_spans"),
         digest,
         f"conv_id {_id_type(formatted)}, n_turns long, turns_sha256 string, loss_chars long,"
         " loss_sha256 string, formatted_chars long",
@@ -195,7 +206,7 @@ def _assemble(turns: pa.RecordBatch, template: ChatTemplate) -> pa.RecordBatch:
         np.searchsorted(trained, bounds), pa.StructArray.from_arrays(spans, ["start", "end"])
     )
     return (
-        turns.select(["conv_id", "section", "part"])
+        turns.select(["conv_id", "section", "part", "whole"])
         .take(opening)
         .append_column("formatted", formatted.cast(pa.string()))
         .append_column("loss_spans", loss_spans)

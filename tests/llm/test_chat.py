@@ -55,6 +55,15 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark, turns_per_part):
     assert max(row.formatted.count("</s>") for row in formatted.collect()) == turns_per_part
 
 
+def test_only_a_part_that_holds_all_turns_is_marked_whole(spark):
+    turn_numbers = {1: [0, 1, 2], 2: [0, 3], 3: [0, None], 4: [1, 1, 1, 1], None: [-3, 0], 5: [0]}
+    rows = [(conv_id, n, "user", "hi") for conv_id, own in turn_numbers.items() for n in own]
+    formatted = format_conversations(literal_table(spark, rows, TURNS), turns_per_part=3)
+
+    in_parts = [(conv_id, False) for conv_id in (2, 3, 4, None)] * 2
+    assert bag(formatted.select("conv_id", "whole")) == bag([(1, True), (5, True), *in_parts])
+
+
 def test_no_turns_give_no_rows(spark):
     assert read_back(format_conversations(literal_table(spark, [], TURNS))).collect() == []
 

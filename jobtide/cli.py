@@ -20,6 +20,7 @@ from jobtide.operators.leaderboard import ALL_TIME, RECENT
 from jobtide.operators.profiles import row_counts
 from jobtide.operators.rules import quality_report, read_rules
 from jobtide.plans.batch_run import raw_freshness, run_batch
+from jobtide.plans.compaction import TARGET_BYTES, compact_store
 from jobtide.plans.dashboard import Choice, answer, publish_dashboard
 from jobtide.plans.dictionary import load_dictionary
 from jobtide.plans.extract import archive_pages
@@ -41,6 +42,7 @@ from jobtide.streaming.catalog import STREAMS, open_stream
 
 _SHOWN_ROWS = 200
 _SHOWN_WIDTH = 60
+_MEGABYTE = 1024 * 1024
 
 
 def _now() -> dt.datetime:
@@ -131,6 +133,11 @@ def merge(data: Tables, exports: str, output: str) -> bool:
     return refused
 
 
+def compact(data: Tables, target_mb: int = TARGET_BYTES // _MEGABYTE) -> None:
+    """Merge the small files of the catalog and the log, without changing a row."""
+    _show(compact_store(data, target_mb * _MEGABYTE))
+
+
 def freshness(
     data: Tables,
     as_of: dt.datetime | None = None,
@@ -267,6 +274,7 @@ COMMANDS: list[Callable[..., bool | None]] = [
     load,
     backfill,
     merge,
+    compact,
     freshness,
     build,
     check,
@@ -294,6 +302,7 @@ _OPTIONS = {
     "import_from": {"help": "a folder of existing tables to take over"},
     "csv": {"help": "a file with the header skill,category,pattern"},
     "exports": {"help": "the folder with exported_postings and exported_observations"},
+    "target_mb": {"type": int, "help": "the file size to aim for (default: %(default)s)"},
     "as_of": {"type": _instant, "help": "the time of the check, ISO 8601 (default: now)"},
     "warn_hours": {"type": float, "help": "warn above this age (default: %(default)s)"},
     "error_hours": {"type": float, "help": "fail above this age (default: %(default)s)"},

@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from jobtide import defaults
 from jobtide.operators.scale import stack
 from jobtide.plans.merge import merge_observations, merge_postings
-from jobtide.schemas import TABLES
 from jobtide.sources import files
 from jobtide.sources.raw_store import CATALOG, LOG, RawStore
-from jobtide.sources.stored import read_or_empty
 from jobtide.sources.tables import Tables
 
 
@@ -28,7 +26,7 @@ def initialize(spark: SparkSession, folder: str, import_from: str | None = None)
         rows = origin[name] if files.exists(spark, origin.path(name)) else default
         rows.write.mode("ignore").parquet(target.path(name))
 
-    dumps = {name: read_or_empty(spark, origin.path(name), TABLES[name]) for name in (CATALOG, LOG)}
+    dumps = {name: origin.or_empty(name) for name in (CATALOG, LOG)}
     if not import_from:
         dumps = {name: rows.limit(0) for name, rows in dumps.items()}
     return import_dumps(dumps, RawStore(spark, folder))

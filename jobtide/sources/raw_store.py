@@ -10,11 +10,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide import schemas
 from jobtide.operators.scale import first_per_key, narrowed
 from jobtide.schemas import BY_POSTING, OBSERVATION_KEY
 from jobtide.sources import files
-from jobtide.sources.stored import read_or_empty
 from jobtide.sources.tables import Tables
 
 CATALOG = "job_postings"
@@ -93,7 +91,7 @@ class RawStore:
         return Tables(self.spark, self.folder).path(name)
 
     def _read(self, name: str) -> DataFrame:
-        own = read_or_empty(self.spark, self._path(name), schemas.TABLES[name])
+        own = Tables(self.spark, self.folder).or_empty(name)
         if self.copy_of is None:
             return own
         return own.unionByName(Tables(self.spark, self.copy_of)[name])

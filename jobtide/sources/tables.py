@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from jobtide import schemas
 from jobtide.sources import files
+from jobtide.sources.appended import AppendedTable
 
 
 @dataclass(frozen=True)
@@ -24,8 +25,18 @@ class Tables:
         """Where a table is kept."""
         return f"{self.folder}/{name}.parquet"
 
+    def appended(self, name: str) -> AppendedTable:
+        """A table's files."""
+        return AppendedTable(self.spark, self.folder, name, schemas.TABLES[name])
+
     def __getitem__(self, name: str) -> DataFrame:
-        return read_declared(self.spark, self.path(name), schemas.TABLES[name])
+        return self.appended(name).select(*_parsed(schemas.TABLES[name]).names)
+
+    def or_empty(self, name: str) -> DataFrame:
+        """Read a table; one that was never written has no rows."""
+        if not files.exists(self.spark, self.path(name)):
+            return literal_table(self.spark, [], schemas.TABLES[name])
+        return self[name]
 
     def spread(self, name: str) -> DataFrame:
         """Read a table for work that is costly per row, such as parsing or normalising text."""

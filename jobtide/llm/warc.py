@@ -43,9 +43,12 @@ _RECORD_END = b"\r\n\r\n"
 
 
 def page_records(
-    pages: DataFrame, min_revisit_bytes: int = 1000, captured_at: datetime | None = None
+    pages: DataFrame,
+    min_revisit_bytes: int = 1000,
+    captured_at: datetime | None = None,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """One record for each row of `page_id`, `url` and `html`, as a table of chunks.
+    """One record for each row of `page_id`, `url` and `html`, in chunks of `chunk_bytes` at most.
 
     Of the pages with one payload of `min_revisit_bytes` or more, that with the largest id is the
     `response` and the others are `revisit` records without a payload. Rows that tie for the
@@ -91,14 +94,13 @@ def page_records(
             "Content-Length": F.length(http_head).cast("long") + F.length(data),
         },
     )
-    return joined.select(
+    records = joined.select(
         _record_id("page_id").alias("record_id"),
         warc_head.alias("warc_head"),
         http_head.cast("binary").alias("http_head"),
-        F.lit(0).cast("long").alias("chunk_no"),
-        F.lit(True).alias("is_last"),
         data.alias("data"),
     )
+    return _in_chunks(records, chunk_bytes)
 
 
 def write_archives(chunks: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
@@ -162,6 +164,17 @@ def header(name: str, head: str = "warc_head") -> Column:
     return F.nullif(value, F.lit(""))
 
 
+def _in_chunks(records: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Cut each `data` into rows, so that no Python worker receives an oversized payload whole."""
+    last = F.greatest(F.ceil(F.length("data") / chunk_bytes) - 1, F.lit(0))
+    start = (F.col("chunk_no") * chunk_bytes + 1).cast("int")
+    return records.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last))).select(
+        *("record_id", "warc_head", "http_head", "chunk_no"),
+        (F.col("chunk_no") == last).alias("is_last"),
+        F.substring("data", start, chunk_bytes).alias("data"),
+    )
+
+
 def _field_pattern(name: str) -> str:
     return rf"(?i)\n{re.escape(name)}:[ \t]*([^\r\n]*)"
 
@@ -193,8 +206,7 @@ def _write_records(chunks: Iterator[tuple], target: pa.NativeFile, archive_bytes
         if chunk_no == 0:
             member = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=16 + zlib.MAX_WBITS)
             target.write(member.compress(warc_head.encode() + http_head))
-        for start in range(0, len(data), CHUNK_BYTES):
-            target.write(member.compress(memoryview(data)[start : start + CHUNK_BYTES]))
+        target.write(member.compress(data))
         expected += 1
         if is_last:
             target.write(member.compress(_RECORD_END) + member.flush())

@@ -44,6 +44,26 @@ def payloads(chunks):
     return sorted((key[2], payload) for key, payload in records.items())
 
 
+def joined(chunks):
+    """Each record's id and payload, from chunks that follow each other."""
+    records, held = [], []
+    for chunk in chunks.collect():
+        assert chunk.chunk_no == len(held)
+        held.append(chunk.data)
+        if chunk.is_last:
+            records.append((chunk.record_id, b"".join(held)))
+            held = []
+    assert not held
+    return sorted(records)
+
+
+def test_an_oversized_page_is_cut_before_it_is_written(spark):
+    pages = [(1, "u", None), (2, "u", "abc"), (3, "u", "abéfghi")]
+    chunks = warc.page_records(literal_table(spark, pages, corpus.TABLES["pages"]), chunk_bytes=3)
+    assert sorted(len(chunk.data) for chunk in chunks.collect()) == [0, 2, 3, 3, 3]
+    assert sorted(payload.decode() for _, payload in joined(chunks)) == ["", "abc", "abéfghi"]
+
+
 def test_odd_pages_are_read_back_as_responses_and_revisits(spark, tmp_path):
     expected = []
     for page_id, _, html in PAGES:
@@ -61,7 +81,7 @@ def test_chunks_survive_being_archived_again(spark, tmp_path):
     chunks = warc.read_chunks(first, chunk_bytes=100_000)
     second = warc.write_archives(chunks, (tmp_path / "second").as_uri(), archive_bytes=1)
 
-    written = sorted((row.record_id, row.data) for row in records.collect())
+    written = joined(records)
     assert payloads(chunks) == payloads(warc.read_chunks(second)) == written
     assert chunks.selectExpr("max(length(data))").first()[0] == 100_000
     assert [row.records for row in second.collect()] == [1] * len(PAGES)

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from jobtide.operators.scale import lookup_join
 from jobtide.schemas import ARCHIVE_FILE
 from jobtide.sources import files
-from jobtide.sources.scratch import materialize
 from jobtide.sources.tables import literal_table
 
 _STORED = "value string, country string, search_role string, date date"
 _SPLIT = ["part", "chunk", "part_name", "split_start"]
+_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 _LINES = """
     search_country string, search_role string, extract_date date,
     position struct<part: int, chunk: int, part_name: string, split_start: bigint, row: bigint>,
@@ -114,8 +114,14 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
     Lines are numbered within each input split, and the sizes of the earlier splits are added,
     so no task has to see a whole file. Pass in the lines as they were read, unfiltered.
+
+    One pass counts and another numbers, and nothing is copied. Both must split the files alike,
+    even if executors come and go, so the session's least number of splits is fixed if it is unset.
     """
-    lines = materialize(lines.select("*", "position.*").drop("position"))
+    spark = lines.sparkSession
+    if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
+        spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    lines = lines.select("*", "position.*").drop("position")
     split = [*ARCHIVE_FILE, *_SPLIT]
     earlier = Window.partitionBy(*ARCHIVE_FILE).orderBy(*_SPLIT)
     sizes = lines.groupBy(*split).agg(F.count("*").alias("size"), F.min("row").alias("first_row"))

@@ -48,6 +48,11 @@ def test_line_order_survives_many_parts_and_splits(spark, archive, tiny_parts_an
     assert texts(archive) == [("de", n, text) for n, text in enumerate(written, 1)]
 
 
+def test_numbered_lines_come_from_the_archive_and_not_from_a_copy(spark, archive):
+    archive.restore(frame(spark, "archive_lines", [line("{}")]))
+    assert set(archive.read().inputFiles()) <= set(number_lines(archive.read()).inputFiles())
+
+
 def test_line_order_survives_constant_folder_columns(spark, archive):
     lines = spark.range(50).selectExpr(
         "-id as line_id",

@@ -11,13 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.operators import demand, lifetimes, tagging
-from jobtide.operators.groups import GROUP, groups_of
+from jobtide.operators import demand, tagging
+from jobtide.operators.groups import groups_of
 from jobtide.operators.rules import Relations, Rule, count_failures
 from jobtide.operators.scale import collect_bounded, stack, union_all
-from jobtide.plans.models import READS, VIEWS, staged
+from jobtide.plans.models import READS, TAGGED, VIEWS, sighting_models, staged, with_sightings
 from jobtide.plans.parallel import run_together
-from jobtide.schemas import BY_POSTING
 from jobtide.sources.raw_store import CATALOG, LOG
 from jobtide.sources.scratch import materialize
 from jobtide.sources.stored import replace_partitions
@@ -38,19 +37,16 @@ class Outcome(NamedTuple):
 def _from_texts(built: Relations) -> Relations:
     tagged = tagging.tagged_postings(built["stage_postings"], built["skill_dictionary"])
     tagged = materialize(tagged)
-    return {"posting_groups": groups_of(tagged), "posting_skills": tagging.skills_of(tagged)}
+    return {
+        TAGGED: tagged,
+        "posting_groups": groups_of(tagged),
+        "posting_skills": tagging.skills_of(tagged),
+    }
 
 
 def _from_sightings(built: Relations) -> Relations:
-    seen, groups = built["stage_observations"], built["posting_groups"]
-    tags = built["posting_skills"].join(groups.select(*BY_POSTING, GROUP), BY_POSTING)
-    lists = demand.skill_lists(tags, built["skill_dictionary"])
-    details = built["stage_postings"].select(*BY_POSTING, "country", "redirect_url")
-    return {
-        "role_demand_daily": demand.role_demand_daily(seen, groups),
-        "skill_demand_daily": demand.skill_demand_daily(seen, lists),
-        "latest_postings": lifetimes.latest_postings(seen, groups.join(details, BY_POSTING)),
-    }
+    observed = materialize(with_sightings(built["stage_observations"], built[TAGGED]))
+    return sighting_models(observed, built["skill_dictionary"])
 
 
 def _summed(built: Relations) -> Relations:
@@ -61,7 +57,8 @@ def _published(built: Relations) -> Relations:
     return {"deduped_skill_demand": demand.deduped_skill_demand(built["segment_skill_demand"])}
 
 
-# Each layer defines some models on top of the tested models before it, and of nothing else.
+# Each layer defines some models on top of the tested ones before it. The tagged postings are the
+# rows behind `posting_groups` and `posting_skills`, and are tested through those.
 LAYERS = (staged, _from_texts, _from_sightings, _summed, _published)
 
 
@@ -82,12 +79,14 @@ def build_with_test_gate(inputs: Relations, rules: Sequence[Rule], folder: str)
 
     built = dict(inputs)
     for layer in LAYERS:
-        defined = layer({name: _of_sources(rows, passing(name)) for name, rows in built.items()})
-        ready = {name: passing(*READS[name]) for name in defined}
-        writes = [partial(_store, name, defined[name], ready[name], folder) for name in defined]
-        built.update(zip(defined, run_together(spark, writes), strict=True))
+        passed = {name: _of_sources(built[name], passing(name)) for name in built.keys() - {TAGGED}}
+        defined = layer(built | passed)
+        ready = {name: passing(*READS[name]) for name in defined if name != TAGGED}
+        writes = [partial(_store, name, defined[name], ready[name], folder) for name in ready]
+        built.update(defined)
+        built.update(zip(ready, run_together(spark, writes), strict=True))
         outcomes += _test(built, ready, rules, parents)
-        for name in defined:
+        for name in ready:
             outcomes += [Outcome(s, name, "skipped") for s in sources if s not in ready[name]]
     return outcomes
 

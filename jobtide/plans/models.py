@@ -30,7 +30,7 @@ READS = {
 # These are defined over the raw tables and the tagged postings. The others are stored tables.
 VIEWS = ["stage_postings", "stage_observations", "posting_skills"]
 
-_TAGGED = "tagged_postings"
+TAGGED = "tagged_postings"
 _STATE = "_build_state"
 
 
@@ -67,21 +67,14 @@ def build_models(inputs: Relations, folder: str) -> dict[str, DataFrame]:
 
     files.write_text(spark, f"{folder}/{_STATE}", "begun")
     tagged = tagging.tagged_postings(built["stage_postings"], dictionary)
-    tagged = replace_table(tagged, folder, _TAGGED)
+    tagged = replace_table(tagged, folder, TAGGED)
     steps = [
-        lambda: materialize(_observed(built["stage_observations"], tagged)),
+        lambda: materialize(with_sightings(built["stage_observations"], tagged)),
         lambda: store(posting_groups=groups_of(tagged)),
     ]
     observed, _ = run_together(spark, steps)
 
-    sighting = ["source", GROUP, "skills", F.inline("seen")]
-    lists = demand.countable_lists(observed.where(F.size("skills") > 0), dictionary)
-    catalogued = observed.dropna(subset=GROUP)
-    store(
-        role_demand_daily=demand.count_roles(observed.select(sighting)),
-        skill_demand_daily=demand.count_skills(lists.select(sighting)),
-        latest_postings=lifetimes.as_latest_postings(lifetimes.lifetimes(catalogued)),
-    )
+    store(**sighting_models(observed, dictionary))
     store(segment_skill_demand=demand.segment_skill_demand(built["skill_demand_daily"]))
     store(deduped_skill_demand=demand.deduped_skill_demand(built["segment_skill_demand"]))
     files.write_text(spark, f"{folder}/{_STATE}", "finished")
@@ -93,19 +86,31 @@ def open_models(inputs: Relations, folder: str) -> dict[str, DataFrame]:
     spark = inputs["job_postings"].sparkSession
     if files.read_text(spark, f"{folder}/{_STATE}") != "finished":
         raise FileNotFoundError(f"no finished build in {folder}")
-    names = [_TAGGED, *(name for name in READS if name not in VIEWS)]
+    names = [TAGGED, *(name for name in READS if name not in VIEWS)]
     stored = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in names}
-    skills = tagging.skills_of(stored.pop(_TAGGED))
+    skills = tagging.skills_of(stored.pop(TAGGED))
     return _named({**inputs, **staged(inputs), **stored, "posting_skills": skills})
 
 
-def _observed(observations: DataFrame, tagged: DataFrame) -> DataFrame:
+def with_sightings(observations: DataFrame, tagged: DataFrame) -> DataFrame:
     """Each observed posting, catalogued or not, with its summary and the files it was `seen` in."""
     seen = F.collect_set(F.struct(*ARCHIVE_FILE)).alias("seen")
     details = tagged.drop(*ARCHIVE_FILE, "description_hash")
     return lifetimes.summarize_sightings(observations, seen).join(details, BY_POSTING, "left")
 
 
+def sighting_models(observed: DataFrame, dictionary: DataFrame) -> dict[str, DataFrame]:
+    """The three models that come from `with_sightings`. Each reads it, so store it first."""
+    sighting = ["source", GROUP, "skills", F.inline("seen")]
+    lists = demand.countable_lists(observed.where(F.size("skills") > 0), dictionary)
+    catalogued = observed.dropna(subset=GROUP)
+    return {
+        "role_demand_daily": demand.count_roles(observed.select(sighting)),
+        "skill_demand_daily": demand.count_skills(lists.select(sighting)),
+        "latest_postings": lifetimes.as_latest_postings(lifetimes.lifetimes(catalogued)),
+    }
+
+
 def _named(relations: dict[str, DataFrame]) -> dict[str, DataFrame]:
     for name in READS:
         relations[name].createOrReplaceTempView(name)

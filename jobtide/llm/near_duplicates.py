@@ -13,7 +13,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.llm.frames import ROW_KEY, row_key, with_results
@@ -45,9 +45,7 @@ def near_duplicate_classes(
     different documents, whose classes may then share a name. Other columns are ignored.
     """
     members = _members(documents, method, id_column, text_column)
-    first = F.row_number().over(Window.partitionBy(*ROW_KEY).orderBy("id")) == 1
-    kept = (F.col("leads") & first).alias("kept")
-    return members.select(F.col("id").alias(id_column), "class_id", "class_size", kept)
+    return members.select(F.col("id").alias(id_column), "class_id", "class_size", "kept")
 
 
 def drop_near_duplicates(
@@ -57,7 +55,7 @@ def drop_near_duplicates(
     text_column: str = "text",
 ) -> DataFrame:
     """The documents that `near_duplicate_classes` keeps, with their columns unchanged."""
-    leaders = _members(documents, method, id_column, text_column).where("leads")
+    leaders = _members(documents, method, id_column, text_column).where("kept")
     keyed = documents.select(*row_key(id_column, text_column), F.struct("*").alias("document"))
     kept = first_per_key(keyed, ROW_KEY, ROW_KEY).join(leaders, ROW_KEY, "semi")
     return kept.select("document.*")
@@ -66,7 +64,7 @@ def drop_near_duplicates(
 def _members(
     documents: DataFrame, method: OrderMinHash, id_column: str, text_column: str
 ) -> DataFrame:
-    """Each row's key, `id`, `class_id` and `class_size`, and whether its key `leads` the class."""
+    """Each row's key, `id`, `class_id` and `class_size`, and whether it is the one `kept`."""
     texts = documents.select(
         *row_key(id_column, text_column),
         F.col(id_column).alias("id"),
@@ -74,19 +72,21 @@ def _members(
     )
     # A node is the digest of a text's words, so any number of exact copies are one node.
     signature = "node long, shingles long, sketches array<long>"
-    signed = materialize(with_results(texts, "text", method.sign, signature).drop("text"))
+    signed = with_results(texts, "text", method.sign, signature).drop("text")
+    # Once stored, a serial number tells repeated rows apart, so they never have to meet in a task.
+    signed = materialize(signed.withColumn("serial", F.monotonically_increasing_id()))
     classes = _classes(texts, signed, method)
-    members = _classified(signed.select(*ROW_KEY, "id", "node"), classes, ROW_KEY)
+    members = _classified(signed.select(*ROW_KEY, "id", "node", "serial"), classes, ["serial"])
 
-    rank = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key")
+    rank = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key", "serial")
     heads = members.groupBy("label").agg(F.min(rank).alias("head"), F.count("*").alias("rows"))
     head = F.coalesce("head", rank)
-    return lookup_join(members, heads.where(F.col("rows") > 1), ["label"], ROW_KEY).select(
+    return lookup_join(members, heads.where(F.col("rows") > 1), ["label"], ["serial"]).select(
         *ROW_KEY,
         "id",
         head["id"].alias("class_id"),
         F.coalesce("rows", F.lit(1)).alias("class_size"),
-        (head == rank).alias("leads"),
+        (head == rank).alias("kept"),
     )
 
 

@@ -94,3 +94,10 @@ def test_odd_rows_have_defined_classes(spark):
     assert kept.dtypes == given_rows.dtypes
     assert Counter(row.doc_id for row in found if row.kept) == expected
     assert Counter(row.doc_id for row in kept.collect()) == expected
+
+
+def test_a_much_repeated_row_is_kept_once_and_stays_spread(spark):
+    rows = spark.range(4000, numPartitions=8).selectExpr("7L AS doc_id", "'the same text' AS text")
+    found = near_duplicate_classes(rows).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert bag(row[:4] for row in found) == {(7, 7, 4000, True): 1, (7, 7, 4000, False): 3999}
+    assert len({row.task for row in found}) > 1

@@ -5,15 +5,22 @@ all others are then added to it (Rocchio, 1971), so it also finds adverts that s
 words. Every word counts, and searches, words and adverts all stay in tables.
 """
 
+import math
 from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobtide.functions.text import normalize, words
-from jobtide.learning.vectors import group_terms, scaled, unit_vectors
+from jobtide.learning.vectors import group_terms, scaled, unit_vectors, with_lengths
+from jobtide.operators.batches import prepare_workers
 from jobtide.operators.groups import GROUP, fingerprint
-from jobtide.operators.scale import lookup_join, top_per_key, union_all
+from jobtide.operators.scale import lookup_join, narrowed, top_per_key, union_all
 from jobtide.sources.scratch import materialize
 
 # A search is widened by the most telling words of so many of its best matches.
@@ -21,11 +28,16 @@ FEEDBACK_GROUPS = 20
 ADDED_WORDS = 10
 # The length of the added words' vector, beside the search's own of 1.
 FEEDBACK_WEIGHT = 0.5
+# A task compares groups of about so many words with searches of about so many words at a time.
+BLOCK_WORDS = 500_000
 
 
 @dataclass(frozen=True)
 class MeaningIndex:
-    """Every word with its `share` of the groups and its `weight`, and every group's vector."""
+    """Every word with its `share` of the groups and its `weight`, and every group's vector.
+
+    A vector is one row: the group's `terms`, and the `length` that their weights are divided by.
+    """
 
     vocabulary: DataFrame
     vectors: DataFrame
@@ -42,33 +54,47 @@ class MeaningIndex:
             return searches.select("search_id", distinct.alias("terms"))
 
         asked = materialize(unit_vectors(terms("text"), "search_id", self.vocabulary))
-        added = self._telling_words(self._closest(asked, FEEDBACK_GROUPS))
+        added = self._telling_words(materialize(self._closest(asked, FEEDBACK_GROUPS)))
         both = union_all([asked, added.withColumn("weight", FEEDBACK_WEIGHT * F.col("weight"))])
         widened = both.groupBy("search_id", "term").agg(F.sum("weight").alias("weight"))
         barred = terms("excluded_words").select("search_id", F.explode("terms").alias("term"))
-        return self._closest(union_all([scaled(widened, "search_id"), barred]), limit)
+        return self._closest(materialize(union_all([scaled(widened, "search_id"), barred])), limit)
 
     def _closest(self, asked: DataFrame, limit: int) -> DataFrame:
-        """Rank the groups that share a word with a search. A word without a weight bars them."""
-        askers = asked.groupBy("term").agg(
-            F.collect_list(F.struct("search_id", F.col("weight").alias("wanted"))).alias("askers")
-        )
-        met = lookup_join(self.vectors, askers, ["term"], [GROUP], how="inner")
-        cosine = F.round(F.sum(F.col("weight") * F.col("wanted")), 9).alias("similarity")
-        scored = (
-            met.select(GROUP, "weight", F.inline("askers"))
-            .groupBy("search_id", GROUP)
-            .agg(cosine, F.every(F.col("wanted").isNotNull()).alias("allowed"))
+        """Rank the groups that share a word with a search. A word without a weight bars them.
+
+        A common word links a search to most groups, so these pairs never become rows. Every block
+        of groups meets every block of searches, and passes on only each search's best groups.
+        """
+        wanted = asked.withColumnRenamed("weight", "wanted")
+        known = lookup_join(wanted, self.vocabulary, ["term"], ["search_id"], how="inner")
+        gain = F.struct("term", (F.col("wanted") * F.col("weight")).alias("gain"))
+        searches = materialize(known.groupBy("search_id").agg(F.collect_list(gain).alias("gains")))
+
+        group_block, all_group_blocks = _blocks(self.vectors, GROUP, F.size("terms"))
+        words_and_results = F.size("gains").cast("long") + limit
+        search_block, all_search_blocks = _blocks(searches, "search_id", words_and_results)
+        # In a shuffle, words take half the room as one text that they take as an array.
+        packed = self.vectors.withColumn("terms", F.array_join("terms", " "))
+        left = packed.withColumns({"groups": group_block, "searches": all_search_blocks})
+        right = searches.withColumns({"groups": all_group_blocks, "searches": search_block})
+        met = left.groupBy("groups", "searches").cogroup(right.groupBy("groups", "searches"))
+
+        prepare_workers(asked.sparkSession)
+        found = StructType.fromDDL(f"{GROUP} string, similarity double")
+        leading = met.applyInArrow(
+            lambda groups, searches: _best_of_block(groups, searches, limit),
+            StructType([searches.schema["search_id"], *found]),
         )
-        order = [F.desc("similarity"), GROUP]
-        best = top_per_key(scored.where("allowed"), ["search_id"], order, limit)
+        best = top_per_key(leading, ["search_id"], [F.desc("similarity"), GROUP], limit)
         return best.select("search_id", "row_no", GROUP, "similarity")
 
     def _telling_words(self, matches: DataFrame) -> DataFrame:
         """The words that several matches share, weighted by how much more often than is usual."""
         sized = matches.withColumn("matches", F.count("*").over(Window.partitionBy("search_id")))
-        uses = sized.join(self.vectors, GROUP).groupBy("search_id", "matches", "term").count()
-        shared = uses.where(F.col("count") > 1)
+        described = sized.join(narrowed(self.vectors, matches, [GROUP]), GROUP)
+        uses = described.select("search_id", "matches", F.explode("terms").alias("term"))
+        shared = uses.groupBy(uses.columns).count().where(F.col("count") > 1)
         share = F.col("count") / F.col("matches")
         telling = lookup_join(shared, self.vocabulary, ["term"], ["search_id"]).withColumn(
             "weight", share * F.log(share / F.col("share"))
@@ -85,4 +111,47 @@ def build_index(postings: DataFrame) -> MeaningIndex:
     counts = groups.select(F.explode("terms").alias("term")).groupBy("term").count()
     vocabulary = counts.select("term", share.alias("share"), (-F.log(share)).alias("weight"))
     vocabulary = materialize(vocabulary)
-    return MeaningIndex(vocabulary, materialize(unit_vectors(groups, GROUP, vocabulary)))
+    return MeaningIndex(vocabulary, materialize(with_lengths(groups, GROUP, vocabulary)))
+
+
+def _blocks(rows: DataFrame, key: str, size: Column) -> tuple[Column, Column]:
+    """Deal the rows into blocks: a row's own block, and a generator that copies a row to all."""
+    count, total = rows.agg(F.count("*"), F.sum(size)).first()
+    blocks = max(min(math.ceil((total or 0) / BLOCK_WORDS), count), 1)
+    own = F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+    return own, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+
+def _best_of_block(groups: pa.Table, searches: pa.Table, limit: int) -> pa.Table:
+    """Each search's closest groups among these. Of equally close ones, the smaller id wins."""
+    groups = groups.sort_by(GROUP)
+    terms = pc.split_pattern(groups["terms"].combine_chunks(), " ")
+    lengths = groups["length"].to_numpy()
+    asked = searches["gains"].combine_chunks()
+    asked_terms, gains = asked.flatten().flatten()
+    numbered = asked_terms.dictionary_encode()
+
+    numbers = pc.index_in(terms.flatten(), numbered.dictionary).fill_null(-1).to_numpy()
+    order = np.argsort(numbers)
+    holders = terms.value_parent_indices().to_numpy()[order]
+    starts = np.searchsorted(numbers[order], np.arange(len(numbered.dictionary) + 1))
+
+    entries = zip(numbered.indices.to_numpy(), gains.fill_null(-np.inf).to_numpy(), strict=True)
+    askers, found, similarities = [], [], []
+    for search, size in enumerate(asked.value_lengths().to_pylist()):
+        products = np.zeros(len(groups))
+        for term, gain in islice(entries, size):
+            products[holders[starts[term] : starts[term + 1]]] += gain
+        allowed = np.flatnonzero(products > 0)
+        cosines = np.round(products[allowed] / lengths[allowed], 9)
+        best = np.argsort(-cosines, kind="stable")[:limit]
+        askers += [search] * len(best)
+        found += allowed[best].tolist()
+        similarities += cosines[best].tolist()
+    return pa.table(
+        {
+            "search_id": searches["search_id"].take(pa.array(askers, pa.int64())),
+            GROUP: groups[GROUP].take(pa.array(found, pa.int64())),
+            "similarity": pa.array(similarities, pa.float64()),
+        }
+    )

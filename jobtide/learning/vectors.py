@@ -1,11 +1,15 @@
-"""Descriptions as sparse vectors over all their words, with one row per description and word."""
+"""Descriptions as sparse vectors over all their words."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import words
 from jobtide.operators.groups import GROUP
-from jobtide.operators.scale import first_per_key, lookup_join
+from jobtide.operators.scale import BROADCAST_BYTES, first_per_key, fits_broadcast, union_all
+from jobtide.sources.scratch import materialize
+
+# What a broadcast word takes besides its letters.
+_ENTRY_BYTES = 48
 
 
 def group_terms(fingerprinted: DataFrame) -> DataFrame:
@@ -20,8 +24,26 @@ def group_terms(fingerprinted: DataFrame) -> DataFrame:
 
 def unit_vectors(texts: DataFrame, key: str, weights: DataFrame) -> DataFrame:
     """One row per `key` and each of its `terms` that has a `weight`, scaled to length 1."""
-    terms = texts.select(key, F.explode("terms").alias("term"))
-    return scaled(lookup_join(terms, weights, ["term"], [key], how="inner"), key)
+    weights = materialize(weights)
+    terms = _weighted_terms(materialize(with_lengths(texts, key, weights)), weights)
+    return terms.select(key, "term", (F.col("weight") / F.col("length")).alias("weight"))
+
+
+def with_lengths(texts: DataFrame, key: str, weights: DataFrame) -> DataFrame:
+    """The `key` and `terms` of each text whose key has a vector, and that vector's `length`.
+
+    The squares are added up before the shuffle, so it moves texts and not their single words.
+    Both tables are read more than once, so materialise them first if they are costly.
+    """
+    texts, weight = texts.select(key, "terms"), F.col("weight")
+    lengths = (
+        _weighted_terms(texts, weights)
+        .groupBy(F.col(key).alias("measured"))
+        .agg(F.sqrt(F.sum(weight * weight)).alias("length"))
+    )
+    same_key = F.col(key).eqNullSafe(F.col("measured"))
+    # Stored words compress so well that Spark would take the texts for small enough to broadcast.
+    return texts.join(lengths.hint("merge"), same_key).drop("measured")
 
 
 def scaled(vectors: DataFrame, key: str) -> DataFrame:
@@ -29,3 +51,21 @@ def scaled(vectors: DataFrame, key: str) -> DataFrame:
     weight = F.col("weight")
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
     return vectors.select(key, "term", (weight / length).alias("weight"))
+
+
+def _weighted_terms(texts: DataFrame, weights: DataFrame) -> DataFrame:
+    """One row for each of a text's `terms` that is among the weights, with its `weight`.
+
+    If the weights are too many to broadcast, those of the common words still are: a word is common
+    if its share of all uses is at least its share of the room. Only the other words' uses are
+    shuffled, and each of these words is too rare to overload a task.
+    """
+    uses = texts.withColumn("term", F.explode("terms")).drop("terms")
+    weights = weights.select("term", "weight")
+    if fits_broadcast(weights):
+        return uses.join(F.broadcast(weights), "term")
+    counts = materialize(uses.groupBy("term").count())
+    room = BROADCAST_BYTES * F.col("count") / counts.agg(F.sum("count")).scalar()
+    common = F.broadcast(counts.where(room >= F.octet_length("term") + _ENTRY_BYTES).select("term"))
+    in_place = uses.join(F.broadcast(weights.join(common, "term", "left_semi")), "term")
+    return union_all([in_place, uses.join(common, "term", "left_anti").join(weights, "term")])
